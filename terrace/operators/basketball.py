@@ -17,19 +17,34 @@ from terrace.schemas import BASKETBALL_STANDINGS_COLUMNS
 
 TEAM_SEASON_KEY = ["team_id", "fran_id", "year_id"]
 
-_WIN = F.col("game_result") == "W"
-_LOSS = F.col("game_result") == "L"
-_HOME = F.col("game_location") == "H"
-_AWAY = F.col("game_location") == "A"
-_PLAYOFF = F.col("is_playoffs") == 1
+
+
+def _win():
+    return F.col("game_result") == "W"
+
+
+def _loss():
+    return F.col("game_result") == "L"
+
+
+def _home():
+    return F.col("game_location") == "H"
+
+
+def _away():
+    return F.col("game_location") == "A"
+
+
+def _playoff():
+    return F.col("is_playoffs") == 1
 
 
 def team_season_aggregates(games: DataFrame) -> DataFrame:
     """All per (team_id, fran_id, year_id) aggregates; a null fran_id is its own group."""
     return games.groupBy(*TEAM_SEASON_KEY).agg(
         F.count("game_id").alias("games_played"),
-        F.count_if(_WIN).alias("wins"),
-        F.count_if(_LOSS).alias("losses"),
+        F.count_if(_win()).alias("wins"),
+        F.count_if(_loss()).alias("losses"),
         F.sum("pts").alias("total_points_scored"),
         F.sum("opp_pts").alias("total_points_conceded"),
         F.avg("pts").alias("avg_points_scored"),
@@ -37,12 +52,12 @@ def team_season_aggregates(games: DataFrame) -> DataFrame:
         F.max("pts").alias("highest_score"),
         F.min("pts").alias("lowest_score"),
         F.avg("elo_n").alias("avg_elo_rating"),
-        F.count_if(_HOME).alias("home_games"),
-        F.count_if(_HOME & _WIN).alias("home_wins"),
-        F.count_if(_AWAY).alias("away_games"),
-        F.count_if(_AWAY & _WIN).alias("away_wins"),
-        F.count_if(_PLAYOFF).alias("playoff_games"),
-        F.count_if(_PLAYOFF & _WIN).alias("playoff_wins"),
+        F.count_if(_home()).alias("home_games"),
+        F.count_if(_home() & _win()).alias("home_wins"),
+        F.count_if(_away()).alias("away_games"),
+        F.count_if(_away() & _win()).alias("away_wins"),
+        F.count_if(_playoff()).alias("playoff_games"),
+        F.count_if(_playoff() & _win()).alias("playoff_wins"),
     )
 
 
@@ -121,10 +136,10 @@ def franchise_history(games: DataFrame) -> DataFrame:
     history = games.groupBy("fran_id").agg(
         F.count_distinct("year_id").alias("seasons_played"),
         F.avg("win_equiv").alias("avg_win_equivalent"),
-        F.count_if(_WIN).alias("total_wins"),
-        F.count_if(_LOSS).alias("total_losses"),
+        F.count_if(_win()).alias("total_wins"),
+        F.count_if(_loss()).alias("total_losses"),
         F.count("game_id").alias("total_games"),
-        F.count_if(_PLAYOFF).alias("total_playoff_appearances"),
+        F.count_if(_playoff()).alias("total_playoff_appearances"),
     )
     return history.withColumn("overall_win_percentage",
                               percentage(F.col("total_wins"), F.col("total_games")))

@@ -159,7 +159,7 @@ def team_profiles(standings: DataFrame, signals: DataFrame, rules: SportRules, a
 
 
 def _search_hit(name: Column, q: str) -> Column:
-    return name.ilike(F.concat(F.lit("%"), F.lit(q), F.lit("%")))
+    return F.ilike(name, F.lit(f"%{q}%"))
 
 
 def team_search(standings: DataFrame, signals: DataFrame, rules: SportRules, aliases: DataFrame,
