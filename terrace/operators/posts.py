@@ -89,16 +89,20 @@ def stamp_provenance(posts: DataFrame, producer_id: str = "sentiment-api",
     return posts.withColumns({"produced_at": produced, "producer_id": F.lit(producer_id)})
 
 
-def decode_envelopes(records: DataFrame) -> DataFrame:
-    """Delivery envelopes from scored topics.
+ENVELOPE_COLUMNS = ["topic", "original_topic", "partition", "offset", "message", "key", "timestamp",
+                    "received_at"]
 
-    topic is the team topic (one leading 'cleaned_' removed), original_topic the topic as read,
-    message the value text (values that are not JSON objects are dropped), key the record key as
-    text, timestamp the log time in epoch milliseconds and received_at the processing time.
+
+def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Delivery envelopes of scored-topic records, plus ``log_time``, the log timestamp at full
+    precision (the envelope's own ``timestamp`` is in epoch milliseconds).
+
+    With ``dedupe`` off, redeliveries are kept (a stream removes them with its own state).
     """
-    value_text = utf8_text(F.col("value"))
-    decoded = (drop_redeliveries(scored_topics(records))
-               .withColumn("message", value_text)
+    scored = scored_topics(records)
+    if dedupe:
+        scored = drop_redeliveries(scored)
+    decoded = (scored.withColumn("message", utf8_text(F.col("value")))
                .filter(is_json_object(F.col("message"), parse_json(F.col("message")))))
     return decoded.select(
         strip_scored_prefix(F.col("topic")).alias("topic"),
@@ -107,9 +111,20 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         utf8_text(F.col("key")).alias("key"),
         F.unix_millis("timestamp").alias("timestamp"),
         F.current_timestamp().alias("received_at"),
+        F.col("timestamp").alias("log_time"),
     )
 
 
+def decode_envelopes(records: DataFrame) -> DataFrame:
+    """Delivery envelopes from scored topics.
+
+    topic is the team topic (one leading 'cleaned_' removed), original_topic the topic as read,
+    message the value text (values that are not JSON objects are dropped), key the record key as
+    text, timestamp the log time in epoch milliseconds and received_at the processing time.
+    """
+    return envelopes(records).select(*ENVELOPE_COLUMNS)
+
+
 def _polarity(doc: Column, label: Column, score: Column) -> Column:
     signed = (F.when(label == "positive", score).when(label == "negative", -score).otherwise(F.lit(0.0)))
     return F.coalesce(json_number(doc, "$.sentiment"), signed)
@@ -128,9 +143,10 @@ def feed_rows(envelopes: DataFrame, as_of: datetime | str) -> DataFrame:
     text = json_string_only(doc, "$.text")
     label = first_non_empty(json_string(doc, "$.sentiment_label"), default="")
     score = F.coalesce(json_number(doc, "$.sentiment_score"), F.lit(0.0))
+    log_time = F.col("log_time") if "log_time" in envelopes.columns else F.timestamp_millis(F.col("timestamp"))
     rows = with_doc.select(
         F.col("topic").alias("team"), "partition", "offset",
-        F.timestamp_millis(F.col("timestamp")).alias("timestamp"),
+        log_time.alias("timestamp"),
         text.alias("text"),
         first_non_empty(json_string_only(doc, "$.screenname"), json_string_only(doc, "$.user"),
                         json_string_only(doc, "$.username"), default="Anonymous").alias("user"),

@@ -129,7 +129,7 @@ def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_feed_rows(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
     """Scored posts shaped into live-feed rows per team."""
-    return ops.feed_rows(decode_envelopes(spark, tables_dir), as_of)
+    return ops.feed_rows(ops.envelopes(records(spark, tables_dir)), as_of)
 
 
 def tracked_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
