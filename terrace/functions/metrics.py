@@ -1,7 +1,8 @@
 """Arithmetic shared by standings and reports.
 
-Two rounding rules are used on purpose. Stored standings round half away from zero (``round``);
-report figures round half to even (``bround``). Both round the decimal form of the double.
+Two rounding rules are used on purpose. Stored standings round half away from zero (``round``,
+on the decimal form of the double). Report figures round half to even on the binary value:
+``rint(x * 10^d) / 10^d``, so 81.25 shows as 81.2.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def match_result(scored: Column, conceded: Column) -> Column:
 
 def report_round(value: Column, places: int) -> Column:
     """Round half to even, as report figures are shown."""
-    return F.bround(value, places)
+    scale = float(10 ** places)
+    return F.rint(value * F.lit(scale)) / F.lit(scale)
 
 
 def signed_percent(change: Column) -> Column:
