@@ -10,7 +10,8 @@ from terrace.operators import reports as rp
 from terrace.operators import social
 from terrace.operators.posts import parse_post_records as parse_records
 from terrace.plans.posts import REPORT_AS_OF, decode_envelopes, records
-from terrace.plans.standings import basketball_standings, football_standings
+from terrace.plans.standings import stored_basketball_standings as basketball_standings
+from terrace.plans.standings import stored_football_standings as football_standings
 from terrace.sources.tables import read_table
 
 

@@ -20,6 +20,10 @@ HISTORY_TABLE = "football_stats_history"
 
 log = logging.getLogger(__name__)
 
+# Stored tables written by this process, per (application id, location): report jobs read a
+# table stored earlier in the same application instead of storing it again.
+_stored_in_session: set[tuple[str, str]] = set()
+
 
 def match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "match_files")
@@ -72,7 +76,17 @@ def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the football season table, replacing the previous one; read it back."""
-    return spark.read.parquet(store_football_standings(spark, tables_dir))
+    location = store_football_standings(spark, tables_dir)
+    _stored_in_session.add((spark.sparkContext.applicationId, location))
+    return spark.read.parquet(location)
+
+
+def stored_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored football standings; stored first if this application has not yet done so."""
+    location = table_location(spark, tables_dir, FOOTBALL_TABLE)
+    if (spark.sparkContext.applicationId, location) in _stored_in_session:
+        return spark.read.parquet(location)
+    return football_standings(spark, tables_dir)
 
 
 def store_basketball_standings(spark: SparkSession, tables_dir: str) -> str:
@@ -83,7 +97,17 @@ def store_basketball_standings(spark: SparkSession, tables_dir: str) -> str:
 
 def basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the basketball team-season table, replacing the previous one; read it back."""
-    return spark.read.parquet(store_basketball_standings(spark, tables_dir))
+    location = store_basketball_standings(spark, tables_dir)
+    _stored_in_session.add((spark.sparkContext.applicationId, location))
+    return spark.read.parquet(location)
+
+
+def stored_basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored basketball standings; stored first if this application has not yet done so."""
+    location = table_location(spark, tables_dir, BASKETBALL_TABLE)
+    if (spark.sparkContext.applicationId, location) in _stored_in_session:
+        return spark.read.parquet(location)
+    return basketball_standings(spark, tables_dir)
 
 
 def football_league_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,9 +75,10 @@ def table_location(spark: SparkSession, tables_dir: str, table: str) -> str:
     Each input folder gets its own namespace so that runs over different inputs never read each
     other's stored tables.
     """
-    namespace = os.path.basename(os.path.normpath(tables_dir)) or "default"
-    namespace = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in namespace)
-    return f"{output_root(spark)}/{namespace}/{table}"
+    folder = os.path.normpath(tables_dir)
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(folder)) or "default"
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
+    return f"{output_root(spark)}/{name}-{digest}/{table}"
 
 
 def fresh_state_location(spark: SparkSession, name: str) -> str:
