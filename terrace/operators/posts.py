@@ -35,10 +35,14 @@ def scored_topics(records: DataFrame) -> DataFrame:
     return records.filter(F.col("topic").startswith("cleaned_"))
 
 
-def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset). The shuffle is on the full record key, so a topic
-    holding a large share of the log still spreads evenly over tasks."""
-    return records.dropDuplicates(RECORD_KEY)
+def drop_redeliveries(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset), keeping ``columns`` (by default all).
+
+    A redelivered record is an exact copy, so this is a ``distinct``: a hash aggregate that drops
+    copies inside each map task first, then shuffles on every column of the record, which spreads
+    a topic holding a large share of the log evenly over tasks.
+    """
+    return (records.select(*columns) if columns else records).distinct()
 
 
 def decode_posts(records: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def decode_posts(records: DataFrame) -> DataFrame:
 
 def parse_post_records(records: DataFrame) -> DataFrame:
     """Typed post rows from every raw topic, one per record; ``is_object`` marks decodable values."""
-    parsed = decode_posts(drop_redeliveries(raw_topics(records)))
+    parsed = decode_posts(drop_redeliveries(raw_topics(records), [*RECORD_KEY, "timestamp", "value"]))
     return parsed.select(*RECORD_KEY, "timestamp", *POST_FIELDS, "is_object")
 
 
@@ -101,7 +105,7 @@ def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     scored = scored_topics(records)
     if dedupe:
-        scored = drop_redeliveries(scored)
+        scored = drop_redeliveries(scored, [*RECORD_KEY, "timestamp", "key", "value"])
     decoded = (scored.withColumn("message", utf8_text(F.col("value")))
                .filter(is_json_object(F.col("message"), parse_json(F.col("message")))))
     return decoded.select(
