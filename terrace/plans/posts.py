@@ -154,3 +154,21 @@ def recent_sentiment_mix(spark: SparkSession, tables_dir: str, as_of: datetime |
                          n: int = 50) -> DataFrame:
     """Per team, the polarity-band mix of its n newest feed rows."""
     return ops.recent_sentiment_mix(team_feed_rows(spark, tables_dir, as_of), n)
+
+
+def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canonical team, how often the learned scorer's label equals the majority human label.
+
+    Only records with a majority label count (ties are left out); summing ``agreed`` and
+    ``labelled`` over the teams gives the overall agreement.
+    """
+    from terrace.operators.aliases import resolve_names
+
+    labels = majority_labels(read_table(spark, tables_dir, "post_labels"), KEY)
+    scored = score_posts_sentiment(spark, tables_dir).join(labels, KEY)
+    resolved = resolve_names(scored, "topic", read_table(spark, tables_dir, "team_aliases"),
+                             read_table(spark, tables_dir, "teams"))
+    per_team = resolved.groupBy("canonical_team").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if(F.col("sentiment_label") == F.col("label")).alias("agreed"))
+    return per_team.withColumn("agreement", F.round(F.col("agreed") / F.col("labelled"), 4))
