@@ -156,6 +156,19 @@ def football_standings(files: DataFrame, observation: Observation | None = None)
     return standings.select(*FOOTBALL_STANDINGS_COLUMNS)
 
 
+def union_matches(*frames: DataFrame) -> DataFrame:
+    """All rows of match frames read from separate sources (UNION ALL, by column name)."""
+    combined = frames[0]
+    for other in frames[1:]:
+        combined = combined.unionByName(other)
+    return combined
+
+
+def sort_standings(standings: DataFrame) -> DataFrame:
+    """Standings in presentation order: season, league, team ascending."""
+    return standings.orderBy("season", "league", "team")
+
+
 def football_league_balance(standings: DataFrame) -> DataFrame:
     """Per (season, league): team count, summed results and goals, and whether they balance."""
     sums = standings.groupBy("season", "league").agg(

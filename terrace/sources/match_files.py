@@ -16,7 +16,7 @@ def read_match_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Paths are kept as Spark lists them; season and league are taken from the last two path parts.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root))
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("body"),

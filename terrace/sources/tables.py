@@ -8,3 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet at ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a database table over JDBC.
+
+    With a numeric ``partition_column`` and its bounds, the read is split into ``num_partitions``
+    range queries that run in parallel; filters and projections on the result are pushed into them.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -39,7 +39,7 @@ def feed_stream(spark: SparkSession, source: str, settings: StreamSettings, as_o
                 teams: list[str] | None = None) -> DataFrame:
     """Live-feed rows of the scored topics (all, or those of ``teams``) as a stream."""
     topics = None if teams is None else [f"cleaned_{team}" for team in teams]
-    records = record_stream(spark, source, settings, topics)
+    records = record_stream(spark, source, settings, topics, pattern="cleaned_.*" if teams is None else None)
     return ops.feed_rows(ops.envelopes(records, dedupe=False), as_of)
 
 
@@ -135,13 +135,6 @@ def stream_dedupe_posts(spark: SparkSession, tables_dir: str, horizon: str = "20
     return spark.read.parquet(path).select("team", "user", "text", "partition", "offset", "timestamp")
 
 
-def all_scored_teams(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Every team with a scored topic: the distinct scored topics less their 'cleaned_' prefix."""
-    topics = (read_table(spark, tables_dir, "post_records").select("topic")
-              .filter(F.col("topic").startswith("cleaned_")).distinct())
-    return sorted(r[0][len("cleaned_"):] for r in topics.collect())
-
-
 FIRST_COPY_REST = ["location", "sentiment_label", "sentiment_score", "polarity", "age"]
 
 
@@ -163,8 +156,7 @@ def live_team_feed(spark: SparkSession, tables_dir: str, teams: list[str] | None
     first copy changed, and the feed is the n newest first copies of each team.
     """
     settings = prepare(spark, tables_dir, "live_team_feed", settings)
-    requested = teams if teams is not None else all_scored_teams(spark, tables_dir)
-    firsts = first_copies(feed_stream(spark, tables_dir, settings, as_of, requested))
+    firsts = first_copies(feed_stream(spark, tables_dir, settings, as_of, teams))
     path = f"{settings.output}/first_copies"
 
     def write(batch: DataFrame, batch_id: int) -> None:
