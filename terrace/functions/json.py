@@ -1,8 +1,9 @@
-"""Decoding JSON payloads with Spark's variant type.
+"""Decoding JSON payloads.
 
-``try_parse_json`` gives null for text that is not JSON, so undecodable payloads never fail a job.
-Fields are read from the parsed value with typed lookups; a lookup of a missing field, or into a
-value that is not an object, gives null.
+Fixed text fields are read with ``from_json`` and a corrupt-record column: one streaming parse that
+also tells whether the value is a JSON object. Where the type of a value matters (is it a string,
+is it a number), the payload is parsed into Spark's variant type instead; ``try_parse_json`` gives
+null for text that is not JSON, so undecodable payloads never fail a job.
 """
 
 from __future__ import annotations
@@ -13,6 +14,24 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+_CORRUPT = "_not_an_object"
+
+
+def object_fields(text: Column, names: list[str]) -> Column:
+    """A struct of the named top-level fields of a JSON object, as text, plus a marker field.
+
+    A JSON-null or missing field is null; a number, boolean, array or object gives its JSON text.
+    Use :func:`is_object` on the result to tell objects from anything else.
+    """
+    schema = ", ".join(f"`{name}` string" for name in [*names, _CORRUPT])
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def is_object(fields: Column) -> Column:
+    """True when the value read by :func:`object_fields` was a JSON object."""
+    return fields.isNotNull() & fields[_CORRUPT].isNull()
+
+
 def parse_json(text: Column) -> Column:
     """The parsed value of ``text``, or null when it is not JSON."""
     return F.try_parse_json(text)

@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.json import (is_json_object, json_fields, json_number, json_string,
-                                    json_string_only, parse_json)
+from terrace.functions.json import (is_object, json_number, json_string, json_string_only, object_fields,
+                                    parse_json)
 from terrace.functions.metrics import first_non_empty, whole_share
 from terrace.functions.text import clean_text, scored_topic, strip_scored_prefix, topic_name, utf8_text
 from terrace.functions.time import iso_utc, relative_age
@@ -52,11 +52,9 @@ def decode_posts(records: DataFrame) -> DataFrame:
     six nulls and ``is_object = false``. A JSON-null field is null; a non-string scalar gives its
     JSON text; other fields are ignored.
     """
-    value_text = utf8_text(F.col("value"))
-    with_doc = records.withColumns({"_text": value_text, "_doc": parse_json(value_text)})
-    obj = is_json_object(F.col("_text"), F.col("_doc"))
-    fields = [F.when(obj, c).alias(name) for name, c in
-              zip(POST_FIELDS, json_fields(F.col("_doc"), POST_FIELDS))]
+    with_doc = records.withColumn("_doc", object_fields(utf8_text(F.col("value")), POST_FIELDS))
+    obj = is_object(F.col("_doc"))
+    fields = [F.when(obj, F.col("_doc")[name]).alias(name) for name in POST_FIELDS]
     keep = [c for c in records.columns if c not in ("key", "value")]
     return with_doc.select(*keep, *fields, obj.alias("is_object"))
 
@@ -107,7 +105,7 @@ def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         scored = drop_redeliveries(scored, [*RECORD_KEY, "timestamp", "key", "value"])
     decoded = (scored.withColumn("message", utf8_text(F.col("value")))
-               .filter(is_json_object(F.col("message"), parse_json(F.col("message")))))
+               .filter(is_object(object_fields(F.col("message"), []))))
     return decoded.select(
         strip_scored_prefix(F.col("topic")).alias("topic"),
         F.col("topic").alias("original_topic"),
