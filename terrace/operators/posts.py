@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.json import (is_object, json_number, json_string, json_string_only, object_fields,
-                                    parse_json)
+from terrace.functions.json import (is_json_object, is_object, json_number, json_string, json_string_only,
+                                    object_fields, parse_json)
 from terrace.functions.metrics import first_non_empty, whole_share
 from terrace.functions.text import clean_text, scored_topic, strip_scored_prefix, topic_name, utf8_text
 from terrace.functions.time import iso_utc, relative_age
@@ -97,7 +97,8 @@ ENVELOPE_COLUMNS = ["topic", "original_topic", "partition", "offset", "message",
 
 def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Delivery envelopes of scored-topic records, plus ``log_time``, the log timestamp at full
-    precision (the envelope's own ``timestamp`` is in epoch milliseconds).
+    precision (the envelope's own ``timestamp`` is in epoch milliseconds), and ``doc``, the message
+    parsed once into a variant for the steps that read its fields.
 
     With ``dedupe`` off, redeliveries are kept (a stream removes them with its own state).
     """
@@ -105,7 +106,8 @@ def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         scored = drop_redeliveries(scored, [*RECORD_KEY, "timestamp", "key", "value"])
     decoded = (scored.withColumn("message", utf8_text(F.col("value")))
-               .filter(is_object(object_fields(F.col("message"), []))))
+               .withColumn("doc", parse_json(F.col("message")))
+               .filter(is_json_object(F.col("message"), F.col("doc"))))
     return decoded.select(
         strip_scored_prefix(F.col("topic")).alias("topic"),
         F.col("topic").alias("original_topic"),
@@ -114,6 +116,7 @@ def envelopes(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.unix_millis("timestamp").alias("timestamp"),
         F.current_timestamp().alias("received_at"),
         F.col("timestamp").alias("log_time"),
+        "doc",
     )
 
 
@@ -141,7 +144,7 @@ def feed_rows(envelopes: DataFrame, as_of: datetime | str) -> DataFrame:
     age is relative to ``as_of``.
     """
     doc = F.col("_doc")
-    with_doc = envelopes.withColumn("_doc", parse_json(F.col("message")))
+    with_doc = envelopes.withColumn("_doc", F.col("doc") if "doc" in envelopes.columns else parse_json(F.col("message")))
     text = json_string_only(doc, "$.text")
     label = first_non_empty(json_string(doc, "$.sentiment_label"), default="")
     score = F.coalesce(json_number(doc, "$.sentiment_score"), F.lit(0.0))

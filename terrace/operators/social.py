@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.json import object_fields
+from terrace.functions.json import json_string, parse_json
 from terrace.functions.metrics import whole_share
 from terrace.functions.time import at_literal, day_start, utc_day, week_start_day
 from terrace.operators.aliases import resolve_names
@@ -33,11 +33,11 @@ def retweets(count_text: Column) -> Column:
 
 def envelope_facts(envelopes: DataFrame) -> DataFrame:
     """Per envelope: topic, sentiment_label, retweets and the UTC day of the log time."""
-    doc = object_fields(F.col("message"), ["sentiment_label", "retweet_count"])
+    doc = F.col("doc") if "doc" in envelopes.columns else parse_json(F.col("message"))
     return envelopes.select(
         "topic",
-        doc["sentiment_label"].alias("sentiment_label"),
-        retweets(doc["retweet_count"]).alias("retweets"),
+        json_string(doc, "$.sentiment_label").alias("sentiment_label"),
+        retweets(json_string(doc, "$.retweet_count")).alias("retweets"),
         utc_day(F.timestamp_millis(F.col("timestamp"))).alias("day"),
     )
 

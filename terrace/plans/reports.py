@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.operators import reports as rp
 from terrace.operators import social
 from terrace.operators.posts import parse_post_records as parse_records
-from terrace.plans.posts import REPORT_AS_OF, decode_envelopes, records
+from terrace.operators.posts import envelopes
+from terrace.plans.posts import REPORT_AS_OF, records
 from terrace.plans.standings import stored_basketball_standings as basketball_standings
 from terrace.plans.standings import stored_football_standings as football_standings
 from terrace.sources.tables import read_table
@@ -21,17 +22,17 @@ def _dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def team_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored-post label counts and whole-number shares per canonical team."""
-    return social.team_sentiment_shares(decode_envelopes(spark, tables_dir), *_dims(spark, tables_dir))
+    return social.team_sentiment_shares(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir))
 
 
 def team_signals(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
     """Measured fan signals per canonical team."""
-    return social.team_signals(decode_envelopes(spark, tables_dir), *_dims(spark, tables_dir), as_of)
+    return social.team_signals(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir), as_of)
 
 
 def weekly_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly scored-post counts per canonical team with week-on-week change."""
-    return social.weekly_mentions(decode_envelopes(spark, tables_dir), *_dims(spark, tables_dir))
+    return social.weekly_mentions(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir))
 
 
 def approx_distinct_fans(spark: SparkSession, tables_dir: str) -> DataFrame:
