@@ -20,17 +20,23 @@ def same_rows(left, right):
     assert not extra and not missing, f"only in stream: {list(extra)[:3]}; only in batch: {list(missing)[:3]}"
 
 
-def test_live_sentiment_counts_equal_batch_shares(spark, sf001):
-    same_rows(counts.live_sentiment_counts(spark, sf001), reports.team_sentiment_shares(spark, sf001))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_live_sentiment_counts_equal_batch_shares(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    same_rows(counts.live_sentiment_counts(spark, tables_dir), reports.team_sentiment_shares(spark, tables_dir))
 
 
-def test_weekly_stream_equals_batch_weeks(spark, sf001):
-    same_rows(counts.stream_weekly_mentions(spark, sf001), reports.weekly_mentions(spark, sf001))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_weekly_stream_equals_batch_weeks(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    same_rows(counts.stream_weekly_mentions(spark, tables_dir), reports.weekly_mentions(spark, tables_dir))
 
 
-def test_latest_stream_buffers_equal_batch_top20(spark, sf001):
-    batch = ops.newest_per_team(posts.team_feed_rows(spark, sf001), 20)
-    same_rows(feeds.stream_latest_posts(spark, sf001), batch)
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_latest_stream_buffers_equal_batch_top20(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    batch = ops.newest_per_team(posts.team_feed_rows(spark, tables_dir), 20)
+    same_rows(feeds.stream_latest_posts(spark, tables_dir), batch)
 
 
 def test_recent_mix_stream_equals_batch(spark, sf001):
@@ -52,8 +58,10 @@ def test_stream_dedupe_keeps_each_post_once(spark, sf001):
     assert stream.join(feed, stream.columns, "left_anti").count() == 0
 
 
-def test_live_team_feed_equals_latest_team_posts(spark, sf001):
-    same_rows(feeds.live_team_feed(spark, sf001), posts.latest_team_posts(spark, sf001))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_live_team_feed_equals_latest_team_posts(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    same_rows(feeds.live_team_feed(spark, tables_dir), posts.latest_team_posts(spark, tables_dir))
 
 
 def test_score_stream_scores_every_record_once(spark, sf001):

@@ -294,3 +294,22 @@ def test_majority_labels_skip_ties(spark):
     ], "topic string, partition int, offset bigint, label string, annotator string")
     got = {r.offset: r.label for r in majority_labels(labels, ["topic", "partition", "offset"]).collect()}
     assert got == {1: "positive", 3: "neutral"}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from terrace.plans import posts as post_jobs
+    from terrace.plans import reports as report_jobs
+
+    def snapshot():
+        feed = sorted(map(repr, post_jobs.team_feed_rows(spark, sf001).select("team", "offset", "age").collect()))
+        weeks = sorted(map(repr, report_jobs.weekly_mentions(spark, sf001).collect()))
+        signals = sorted(map(repr, report_jobs.team_signals(spark, sf001).collect()))
+        return feed, weeks, signals
+
+    utc = snapshot()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
