@@ -51,30 +51,36 @@ def _buffer_output_schema() -> StructType:
 def newest_buffer(n: int):
     """The state function keeping a team's n newest rows (timestamp, partition, offset descending).
 
-    Rows arrive in any order; a redelivered row (same partition and offset) is kept once.
+    Rows arrive in any order; a redelivered row (same partition and offset) is kept once. The
+    group's rows are folded in one Arrow batch at a time into a running top n, so memory stays at
+    one batch plus n rows however many rows a team has in a micro-batch.
     """
     names = [name for name, _ in BUFFER_FIELDS]
+    order = ["timestamp", "partition", "offset"]
+
+    def newest(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(subset=["partition", "offset"])
+        return rows.sort_values(order, ascending=False).head(n)
 
     def update(key, batches, state):
         (team,) = key
-        frames = [b[names] for b in batches]
         version = 0
+        kept = pd.DataFrame({name: pd.Series(dtype=object) for name in names})
         if state.exists:
             saved = json.loads(state.get[0])
             version = saved["version"]
-            held = pd.DataFrame(saved["rows"], columns=names)
-            held["timestamp"] = pd.to_datetime(held["timestamp"], unit="us", utc=True)
-            frames.append(held)
-        rows = pd.concat(frames, ignore_index=True)
-        rows["timestamp"] = pd.to_datetime(rows["timestamp"], utc=True)
-        rows = (rows.drop_duplicates(subset=["partition", "offset"])
-                .sort_values(["timestamp", "partition", "offset"], ascending=False).head(n))
+            kept = pd.DataFrame(saved["rows"], columns=names)
+        kept["timestamp"] = pd.to_datetime(kept["timestamp"], unit="us", utc=True)
+        for batch in batches:
+            chunk = batch[names].copy()
+            chunk["timestamp"] = pd.to_datetime(chunk["timestamp"], utc=True)
+            kept = newest(pd.concat([kept, chunk], ignore_index=True) if len(kept) else chunk)
         version += 1
-        kept = rows.copy()
-        kept["timestamp"] = kept["timestamp"].astype("int64") // 1000
+        stored = kept.copy()
+        stored["timestamp"] = stored["timestamp"].astype("int64") // 1000
         state.update((json.dumps({"version": version,
-                                  "rows": kept.astype(object).where(kept.notna(), None).values.tolist()}),))
-        out = rows.reset_index(drop=True)
+                                  "rows": stored.astype(object).where(stored.notna(), None).values.tolist()}),))
+        out = kept.reset_index(drop=True)
         out.insert(0, "position", range(1, len(out) + 1))
         out.insert(0, "version", version)
         out.insert(0, "team", team)
