@@ -175,3 +175,23 @@ SELECT team, count(*) AS total,
        CAST(floor(100.0 * count(*) FILTER (WHERE band = 'negative') / count(*) + 0.5) AS INTEGER) AS negative_share
 FROM banded GROUP BY team
 """
+
+# The stream buffers keep each team's 20 newest feed rows, repeats included.
+STREAM_LATEST_POSTS_SQL = f"""
+WITH {FEED_ROWS_CTE},
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY team ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC)
+                 AS INTEGER) AS position
+  FROM feed
+)
+SELECT team, position, "partition", "offset", "timestamp", text, "user", sentiment_label, polarity
+FROM ranked WHERE position <= 20
+"""
+
+STREAM_ALL_TEAMS_FEED_SQL = f"""
+WITH {FEED_ROWS_CTE}, resolved AS ({resolve_sql('feed', 'team')})
+SELECT r.team, r."partition", r."offset", r.canonical_team, r."timestamp", r.text, r."user", r.sentiment_label,
+       r.sentiment_score
+FROM resolved r
+WHERE EXISTS (SELECT 1 FROM teams t WHERE t.team = r.canonical_team AND t.tracked)
+"""

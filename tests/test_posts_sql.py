@@ -4,6 +4,7 @@ import pytest
 
 from terrace.plans import posts
 from terrace.plans import posts_sql as sql
+from terrace.streaming import feeds
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -18,6 +19,9 @@ CASES = [
     (posts.dedupe_team_posts, sql.DEDUPE_TEAM_POSTS_SQL),
     (posts.latest_team_posts, sql.LATEST_TEAM_POSTS_SQL),
     (posts.recent_sentiment_mix, sql.RECENT_SENTIMENT_MIX_SQL),
+    (feeds.stream_latest_posts, sql.STREAM_LATEST_POSTS_SQL),
+    (feeds.stream_all_teams_feed, sql.STREAM_ALL_TEAMS_FEED_SQL),
+    (feeds.live_team_feed, sql.LATEST_TEAM_POSTS_SQL),
 ]
 
 
