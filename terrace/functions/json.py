@@ -63,8 +63,3 @@ def json_string_only(parsed: Column, path: str) -> Column:
 def json_number(parsed: Column, path: str) -> Column:
     """The value at ``path`` as a double when it is a JSON number, else null."""
     return F.when(json_type(parsed, path).rlike(_NUMBER_TYPES), F.try_variant_get(parsed, path, "double"))
-
-
-def json_fields(parsed: Column, names: list[str]) -> list[Column]:
-    """Text of each named top-level field of an object (see :func:`json_string`)."""
-    return [json_string(parsed, f"$.{name}").alias(name) for name in names]

@@ -15,28 +15,33 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def stream_records(spark: SparkSession, path: str, topics: list[str] | None = None,
-                   max_files_per_trigger: int | None = None, kafka_options: dict | None = None) -> DataFrame:
+def stream_records(spark: SparkSession, path: str, topics: list[str] | None = None, pattern: str | None = None,
+                   max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     """The message log as a stream.
 
     With ``kafka_options`` (which must hold ``kafka.bootstrap.servers``) it subscribes to a broker:
-    to ``topics`` when given, otherwise to every topic. Without them it reads Parquet files carrying
-    the same columns from ``path``, as they land; ``topics`` then becomes a filter on the topic column.
+    to ``topics`` when given, else to the topics matching ``pattern`` (default: all). Without them it
+    reads Parquet files carrying the same columns as they land in ``path`` (``file_glob`` picks
+    file names); ``topics`` and ``pattern`` then filter the topic column.
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").options(**kafka_options)
         if topics is not None:
             reader = reader.option("subscribe", ",".join(topics))
         else:
-            reader = reader.option("subscribePattern", ".*")
-        frame = reader.load().select(*RECORD_SCHEMA.fieldNames())
-    else:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frame = reader.parquet(path)
-        if topics is not None:
-            frame = frame.filter(F.col("topic").isin(list(topics)))
+            reader = reader.option("subscribePattern", pattern or ".*")
+        return reader.load().select(*RECORD_SCHEMA.fieldNames())
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    frame = reader.parquet(path)
+    if topics is not None:
+        frame = frame.filter(F.col("topic").isin(list(topics)))
+    elif pattern:
+        frame = frame.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
     return frame
 
 
