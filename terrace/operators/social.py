@@ -31,15 +31,22 @@ def retweets(count_text: Column) -> Column:
     return F.coalesce(number, F.lit(0)).cast("bigint")
 
 
-def envelope_facts(envelopes: DataFrame) -> DataFrame:
-    """Per envelope: topic, sentiment_label, retweets and the UTC day of the log time."""
+def envelope_facts(envelopes: DataFrame, once: bool = True) -> DataFrame:
+    """Per scored record: topic, sentiment_label, retweets and the UTC day of the log time.
+
+    With ``once``, ``envelopes`` may still hold redelivered copies. Copies are exact, so their facts
+    are equal, and the de-duplication runs on these few small columns after parsing rather than on
+    whole record values: the shuffle moves a few bytes per record however long the message is.
+    Streams remove copies with their own bounded state and pass ``once=False``.
+    """
     doc = F.col("doc") if "doc" in envelopes.columns else parse_json(F.col("message"))
-    return envelopes.select(
-        "topic",
+    facts = envelopes.select(
+        "original_topic", "partition", "offset", "topic",
         json_string(doc, "$.sentiment_label").alias("sentiment_label"),
         retweets(json_string(doc, "$.retweet_count")).alias("retweets"),
         utc_day(F.timestamp_millis(F.col("timestamp"))).alias("day"),
     )
+    return (facts.distinct() if once else facts).drop("original_topic", "partition", "offset")
 
 
 def _label_counts(label: Column) -> list[Column]:
@@ -155,15 +162,18 @@ def weekly_mentions(envelopes: DataFrame, aliases: DataFrame, teams: DataFrame)
     return weekly_mentions_from_counts(weekly_counts(envelopes, aliases, teams))
 
 
-def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame,
-                         relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct non-empty screennames per canonical team (HyperLogLog++).
+def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-empty screennames per canonical team.
 
-    The sketch is mergeable, so each task sketches its rows and only sketches cross the shuffle.
+    Each topic gets a HyperLogLog sketch (2^lg_config_k buckets; about 0.8 % standard error at the
+    default), built map-side so only one small sketch per topic and task crosses the shuffle. Names
+    are resolved on the per-topic table, and each team's sketches are merged and estimated.
     """
-    resolved = resolve_names(posts.select("topic", "screenname"), "topic", aliases, teams)
-    fans = F.approx_count_distinct(F.nullif(F.col("screenname"), F.lit("")), rsd=relative_error)
-    return resolved.groupBy("canonical_team").agg(fans.cast("double").alias("fans_estimate"))
+    fans = F.hll_sketch_agg(F.nullif(F.col("screenname"), F.lit("")), lg_config_k).alias("sketch")
+    per_topic = posts.groupBy("topic").agg(fans)
+    resolved = resolve_names(per_topic, "topic", aliases, teams)
+    merged = resolved.groupBy("canonical_team").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("canonical_team", F.hll_sketch_estimate("sketch").cast("double").alias("fans_estimate"))
 
 
 def tracked_team_posts(feed: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.operators import reports as rp
 from terrace.operators import social
-from terrace.operators.posts import parse_post_records as parse_records
+from terrace.operators.posts import decode_posts, raw_topics
 from terrace.operators.posts import envelopes
 from terrace.plans.posts import REPORT_AS_OF, records
 from terrace.plans.standings import stored_basketball_standings as basketball_standings
@@ -22,22 +22,28 @@ def _dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def team_sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored-post label counts and whole-number shares per canonical team."""
-    return social.team_sentiment_shares(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir))
+    return social.team_sentiment_shares(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
 
 
 def team_signals(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
     """Measured fan signals per canonical team."""
-    return social.team_signals(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir), as_of)
+    return social.team_signals(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir), as_of)
 
 
 def weekly_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly scored-post counts per canonical team with week-on-week change."""
-    return social.weekly_mentions(envelopes(records(spark, tables_dir)), *_dims(spark, tables_dir))
+    return social.weekly_mentions(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
 
 
 def approx_distinct_fans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct posting users per canonical team."""
-    return social.approx_distinct_fans(parse_records(records(spark, tables_dir)), *_dims(spark, tables_dir))
+    """Estimated distinct posting users per canonical team.
+
+    Values are decoded before redeliveries are removed, so the de-duplicating shuffle carries
+    only each record's key and screenname.
+    """
+    decoded = decode_posts(raw_topics(records(spark, tables_dir)))
+    once = decoded.select("topic", "partition", "offset", "screenname").distinct()
+    return social.approx_distinct_fans(once, *_dims(spark, tables_dir))
 
 
 def _report_inputs(spark, tables_dir, as_of):

@@ -28,7 +28,7 @@ def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: Stream
     settings = prepare(spark, tables_dir, "live_sentiment_counts", settings)
     aliases, teams = _dims(spark, tables_dir)
     records = drop_stream_redeliveries(record_stream(spark, tables_dir, settings), settings.redelivery_horizon)
-    facts = envelope_facts(ops.envelopes(records, dedupe=False))
+    facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
     resolved = resolve_names(facts, "topic", aliases, teams)
     counts = resolved.groupBy("canonical_team").agg(
         *[F.count_if(F.col("sentiment_label") == name).alias(name) for name in LABEL_COUNTS])
