@@ -62,20 +62,21 @@ def decode_posts(records: DataFrame) -> DataFrame:
 DECODE_METRICS = "post_value_decoding"
 
 
-def count_undecodable(posts: DataFrame) -> DataFrame:
-    """Attach the metric ``post_value_decoding``: records seen and values that are not JSON objects.
+def count_undecodable(posts: DataFrame, name: str = DECODE_METRICS) -> DataFrame:
+    """Attach metric ``name``: records seen and values that are not JSON objects.
 
     It is computed by whatever job runs over the rows (batch execution metrics, or each
-    micro-batch's progress in a stream), without a job of its own.
+    micro-batch's progress in a stream), without a job of its own. One query cannot hold two
+    different metrics of the same name, so a job attaches it once, at its top.
     """
-    return posts.observe(DECODE_METRICS, F.count(F.lit(1)).alias("records"),
+    return posts.observe(name, F.count(F.lit(1)).alias("records"),
                          F.count_if(~F.col("is_object")).alias("not_json_objects"))
 
 
 def parse_post_records(records: DataFrame) -> DataFrame:
     """Typed post rows from every raw topic, one per record; ``is_object`` marks decodable values."""
     parsed = decode_posts(drop_redeliveries(raw_topics(records), [*RECORD_KEY, "timestamp", "value"]))
-    return count_undecodable(parsed.select(*RECORD_KEY, "timestamp", *POST_FIELDS, "is_object"))
+    return parsed.select(*RECORD_KEY, "timestamp", *POST_FIELDS, "is_object")
 
 
 def clean_posts(posts: DataFrame) -> DataFrame:

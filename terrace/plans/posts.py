@@ -4,6 +4,7 @@ the live-feed tables built from scored topics."""
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,8 +38,14 @@ def parsed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed post rows from all raw topics, one per record; undecodable values give null fields."""
-    return parsed_posts(spark, tables_dir).drop("is_object")
+    """Typed post rows from all raw topics, one per record; undecodable values give null fields.
+
+    The job counts records and values that are not JSON objects as it runs (metric
+    ``post_value_decoding-<id>`` in the execution metrics, a new id per call so results of two
+    calls can be combined); :func:`rejected_post_records` lists them.
+    """
+    name = f"{ops.DECODE_METRICS}-{uuid.uuid4().hex[:12]}"
+    return ops.count_undecodable(parsed_posts(spark, tables_dir), name).drop("is_object")
 
 
 def rejected_post_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,16 @@ def test_resumed_scoring_archives_each_record_once(spark, sf001, tmp_path):
     same_rows(resumed.select(*key), posts.parse_post_records(spark, sf001).select(*key))
     published = spark.read.parquet(f"{tmp_path}/out/topics")
     assert published.select("topic").distinct().filter(~F.col("topic").startswith("cleaned_")).count() == 0
+
+
+def test_published_values_hold_every_output_field(spark, sf001, tmp_path):
+    from tests.streams import settings_for, land, split_log
+    land(f"{tmp_path}/log", split_log(sf001, 2), 0)
+    scored = scoring.score_post_stream(spark, sf001, settings=settings_for(str(tmp_path)))
+    published = spark.read.parquet(f"{tmp_path}/out/topics")
+    assert published.count() == scored.count()
+    values = published.select(F.col("topic").alias("t"), F.col("key").cast("string").alias("k"),
+                              F.from_json(F.col("value").cast("string"), scored.schema).alias("v")).select("t", "k", "v.*")
+    assert values.filter(F.col("t") != F.col("out_topic")).count() == 0
+    assert values.filter(F.col("k") != F.col("topic")).count() == 0
+    same_rows(values.drop("t", "k"), scored)
