@@ -152,7 +152,8 @@ def _polarity(doc: Column, label: Column, score: Column) -> Column:
 def feed_rows(envelopes: DataFrame, as_of: datetime | str) -> DataFrame:
     """Live-feed rows: envelopes whose message has a non-empty string ``text``.
 
-    user is the first non-empty string of screenname, user and username, else 'Anonymous'.
+    timestamp is the envelope's time (epoch milliseconds) as a timestamp. user is the first
+    non-empty string of screenname, user and username, else 'Anonymous'.
     location and sentiment_label default to '', sentiment_score to 0. polarity is the message's
     numeric ``sentiment`` when present, else +score for 'positive', -score for 'negative', else 0.
     age is relative to ``as_of``.
@@ -162,10 +163,9 @@ def feed_rows(envelopes: DataFrame, as_of: datetime | str) -> DataFrame:
     text = json_string_only(doc, "$.text")
     label = first_non_empty(json_string(doc, "$.sentiment_label"), default="")
     score = F.coalesce(json_number(doc, "$.sentiment_score"), F.lit(0.0))
-    log_time = F.col("log_time") if "log_time" in envelopes.columns else F.timestamp_millis(F.col("timestamp"))
     rows = with_doc.select(
         F.col("topic").alias("team"), "partition", "offset",
-        log_time.alias("timestamp"),
+        F.timestamp_millis(F.col("timestamp")).alias("timestamp"),
         text.alias("text"),
         first_non_empty(json_string_only(doc, "$.screenname"), json_string_only(doc, "$.user"),
                         json_string_only(doc, "$.username"), default="Anonymous").alias("user"),

@@ -90,7 +90,7 @@ _NUMBER = "json_type(msg, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 FEED_ROWS_CTE = f"""
 envelopes AS (
   SELECT DISTINCT ON (topic, "partition", "offset") regexp_replace(topic, '^cleaned_', '') AS team,
-         "partition", "offset", "timestamp", {RECORD_TEXT} AS msg
+         "partition", "offset", make_timestamp(epoch_us("timestamp") // 1000 * 1000) AS "timestamp", {RECORD_TEXT} AS msg
   FROM post_records WHERE starts_with(topic, 'cleaned_')
 ),
 objects AS (
@@ -118,11 +118,11 @@ feed AS (
   SELECT team, "partition", "offset", "timestamp", text, "user", location, sentiment_label, sentiment_score,
          coalesce(sentiment, CASE WHEN sentiment_label = 'positive' THEN sentiment_score
                                   WHEN sentiment_label = 'negative' THEN -sentiment_score ELSE 0.0 END) AS polarity,
-         CASE WHEN (epoch_us(TIMESTAMPTZ '2026-12-21 00:00:00+00') - epoch_us("timestamp")) < 60000000 THEN 'Just now'
-              WHEN (epoch_us(TIMESTAMPTZ '2026-12-21 00:00:00+00') - epoch_us("timestamp")) < 3600000000
-                THEN CAST(floor((epoch_us(TIMESTAMPTZ '2026-12-21 00:00:00+00') - epoch_us("timestamp")) / 60000000)
+         CASE WHEN (epoch_us(TIMESTAMP '2026-12-21 00:00:00') - epoch_us("timestamp")) < 60000000 THEN 'Just now'
+              WHEN (epoch_us(TIMESTAMP '2026-12-21 00:00:00') - epoch_us("timestamp")) < 3600000000
+                THEN CAST(floor((epoch_us(TIMESTAMP '2026-12-21 00:00:00') - epoch_us("timestamp")) / 60000000)
                           AS BIGINT) || 'm ago'
-              ELSE strftime(("timestamp" AT TIME ZONE 'UTC'), '%Y-%m-%d') END AS age
+              ELSE strftime("timestamp", '%Y-%m-%d') END AS age
   FROM fields WHERE text IS NOT NULL AND length(text) > 0
 )"""
 
