@@ -10,7 +10,8 @@ from terrace.operators.aliases import resolve_names
 from terrace.operators.social import LABEL_COUNTS, _with_shares, envelope_facts, weekly_mentions_from_counts
 from terrace.functions.time import utc_day, week_start_day
 from terrace.sources.tables import read_table
-from terrace.streaming.common import StreamSettings, drop_stream_redeliveries, prepare, record_stream, run_to_end
+from terrace.streaming.common import (StreamJob, StreamSettings, drop_stream_redeliveries, finish, prepare,
+                                      record_stream)
 
 ENVELOPE_KEY = ["original_topic", "partition", "offset"]
 
@@ -19,13 +20,12 @@ def _dims(spark, tables_dir):
     return read_table(spark, tables_dir, "team_aliases"), read_table(spark, tables_dir, "teams")
 
 
-def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings | None = None) -> DataFrame:
+def build_live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings) -> StreamJob:
     """Running per-team label counts and shares over the scored-post stream.
 
     Counts start at zero and never expire; a redelivered record counts once. The aggregate is
     emitted in full after every micro-batch (one row per team, so the output stays small).
     """
-    settings = prepare(spark, tables_dir, "live_sentiment_counts", settings)
     aliases, teams = _dims(spark, tables_dir)
     records = drop_stream_redeliveries(record_stream(spark, tables_dir, settings), settings.redelivery_horizon)
     facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
@@ -38,12 +38,21 @@ def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: Stream
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(write), settings)
-    snapshots = spark.read.parquet(path)
-    last = snapshots.agg(F.max("batch_id")).scalar()
-    final = snapshots.filter(F.col("batch_id") == last).drop("batch_id")
-    return _with_shares(final).select("canonical_team", *LABEL_COUNTS, "total",
-                                      *[f"{n}_share" for n in LABEL_COUNTS])
+    def result() -> DataFrame:
+        snapshots = spark.read.parquet(path)
+        last = snapshots.agg(F.max("batch_id")).scalar()
+        final = snapshots.filter(F.col("batch_id") == last).drop("batch_id")
+        return _with_shares(final).select("canonical_team", *LABEL_COUNTS, "total",
+                                          *[f"{n}_share" for n in LABEL_COUNTS])
+
+    return StreamJob(counts.writeStream.outputMode("complete").foreachBatch(write), settings, result)
+
+
+def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings | None = None) -> DataFrame:
+    """Run the running-counts stream over the log until it has read everything; the final counts
+    and shares per canonical team (see :func:`build_live_sentiment_counts`)."""
+    settings = prepare(spark, tables_dir, "live_sentiment_counts", settings)
+    return finish(build_live_sentiment_counts(spark, tables_dir, settings))
 
 
 def weekly_count_stream(records: DataFrame, aliases: DataFrame, teams: DataFrame, lateness: str) -> DataFrame:
@@ -75,19 +84,30 @@ def open_weeks(spark: SparkSession, checkpoint: str) -> DataFrame:
                         F.col("value.count").alias("posts"))
 
 
-def stream_weekly_mentions(spark: SparkSession, tables_dir: str, lateness: str = "3 days",
-                           settings: StreamSettings | None = None) -> DataFrame:
+def build_stream_weekly_mentions(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                                 lateness: str = "3 days") -> StreamJob:
     """Weekly scored-post counts per canonical team from the stream, with week-on-week change.
 
-    Closed weeks come from the stream's output. Weeks still open when a bounded run ends are read
-    from the aggregate's state, which is what closing them would emit.
+    Closed weeks come from the stream's output; weeks still open are read from the aggregate's
+    state, which is what closing them will emit.
     """
-    settings = prepare(spark, tables_dir, "stream_weekly_mentions", settings)
     aliases, teams = _dims(spark, tables_dir)
     weekly = weekly_count_stream(record_stream(spark, tables_dir, settings), aliases, teams, lateness)
     path = f"{settings.output}/weeks"
-    run_to_end(weekly.writeStream.outputMode("append").format("parquet").option("path", path), settings)
-    closed = spark.read.schema("canonical_team string, week int, posts bigint").parquet(path)
-    counts = closed.unionByName(open_weeks(spark, settings.checkpoint).select(
-        "canonical_team", "week", F.col("posts").cast("bigint").alias("posts")))
-    return weekly_mentions_from_counts(counts)
+
+    def result() -> DataFrame:
+        closed = spark.read.schema("canonical_team string, week int, posts bigint").parquet(path)
+        counts = closed.unionByName(open_weeks(spark, settings.checkpoint).select(
+            "canonical_team", "week", F.col("posts").cast("bigint").alias("posts")))
+        return weekly_mentions_from_counts(counts)
+
+    return StreamJob(weekly.writeStream.outputMode("append").format("parquet").option("path", path), settings,
+                     result)
+
+
+def stream_weekly_mentions(spark: SparkSession, tables_dir: str, lateness: str = "3 days",
+                           settings: StreamSettings | None = None) -> DataFrame:
+    """Run the weekly-volume stream over the log until it has read everything; the weekly series
+    with week-on-week change (see :func:`build_stream_weekly_mentions`)."""
+    settings = prepare(spark, tables_dir, "stream_weekly_mentions", settings)
+    return finish(build_stream_weekly_mentions(spark, tables_dir, settings, lateness))

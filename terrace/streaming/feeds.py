@@ -23,8 +23,8 @@ from terrace.operators import posts as ops
 from terrace.operators.social import tracked_team_posts
 from terrace.plans.posts import REPORT_AS_OF
 from terrace.sources.tables import read_table
-from terrace.streaming.common import (StreamSettings, drop_stream_redeliveries, latest_snapshot, prepare,
-                                      record_stream, run_to_end)
+from terrace.streaming.common import (StreamJob, StreamSettings, drop_stream_redeliveries, finish,
+                                      latest_snapshot, prepare, record_stream)
 
 BUFFER_FIELDS = [
     ("partition", IntegerType()), ("offset", LongType()), ("timestamp", TimestampType()),
@@ -95,35 +95,52 @@ def buffered(feed: DataFrame, n: int) -> DataFrame:
         newest_buffer(n), _buffer_output_schema(), BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def _snapshots_sink(path: str):
+def _batch_table_sink(path: str):
+    """A foreachBatch function writing each micro-batch's rows under its batch_id, replacing that
+    batch's partition so a replayed batch is written again in place."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
     return write
 
 
-def _run_buffers(spark, feed, n, settings) -> DataFrame:
+def _buffers_job(spark: SparkSession, feed: DataFrame, n: int, settings: StreamSettings, finish_rows) -> StreamJob:
     path = f"{settings.output}/snapshots"
-    run_to_end(buffered(feed, n).writeStream.foreachBatch(_snapshots_sink(path)), settings)
-    return latest_snapshot(spark.read.parquet(path).drop("batch_id"), "team")
+
+    def result() -> DataFrame:
+        return finish_rows(latest_snapshot(spark.read.parquet(path).drop("batch_id"), "team"))
+
+    return StreamJob(buffered(feed, n).writeStream.foreachBatch(_batch_table_sink(path)), settings, result)
+
+
+def build_stream_latest_posts(spark: SparkSession, tables_dir: str, settings: StreamSettings, n: int = 20,
+                              as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
+    """Each team's n newest feed rows, kept as bounded per-team state over the stream."""
+    def columns(rows: DataFrame) -> DataFrame:
+        return rows.select("team", "position", "partition", "offset", "timestamp", "text", "user",
+                           "sentiment_label", "polarity")
+    return _buffers_job(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings, columns)
 
 
 def stream_latest_posts(spark: SparkSession, tables_dir: str, n: int = 20, as_of: datetime | str = REPORT_AS_OF,
                         settings: StreamSettings | None = None) -> DataFrame:
-    """Each team's n newest feed rows, kept as bounded per-team state over the stream."""
+    """Run the newest-rows stream to the end of the log; each team's final buffer."""
     settings = prepare(spark, tables_dir, "stream_latest_posts", settings)
-    final = _run_buffers(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings)
-    return final.select("team", "position", "partition", "offset", "timestamp", "text", "user",
-                        "sentiment_label", "polarity")
+    return finish(build_stream_latest_posts(spark, tables_dir, settings, n, as_of))
+
+
+def build_stream_recent_sentiment_mix(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                                      n: int = 50, as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
+    """Per team, the polarity-band mix of its n newest feed rows, maintained over the stream."""
+    return _buffers_job(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings, ops.band_shares)
 
 
 def stream_recent_sentiment_mix(spark: SparkSession, tables_dir: str, n: int = 50,
                                 as_of: datetime | str = REPORT_AS_OF,
                                 settings: StreamSettings | None = None) -> DataFrame:
-    """Per team, the polarity-band mix of its n newest feed rows, maintained over the stream."""
+    """Run the sentiment-mix stream to the end of the log; each team's final mix."""
     settings = prepare(spark, tables_dir, "stream_recent_sentiment_mix", settings)
-    final = _run_buffers(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings)
-    return ops.band_shares(final)
+    return finish(build_stream_recent_sentiment_mix(spark, tables_dir, settings, n, as_of))
 
 
 def deduped_feed(feed: DataFrame, horizon: str) -> DataFrame:
@@ -131,14 +148,23 @@ def deduped_feed(feed: DataFrame, horizon: str) -> DataFrame:
     return feed.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["team", "user", "text"])
 
 
+def build_stream_dedupe_posts(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                              horizon: str = "200 days", as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
+    """The feed stream without repeated (team, user, text) within the horizon, appended to a table."""
+    feed = deduped_feed(feed_stream(spark, tables_dir, settings, as_of), horizon)
+    path = f"{settings.output}/rows"
+
+    def result() -> DataFrame:
+        return spark.read.parquet(path).select("team", "user", "text", "partition", "offset", "timestamp")
+
+    return StreamJob(feed.writeStream.format("parquet").option("path", path), settings, result)
+
+
 def stream_dedupe_posts(spark: SparkSession, tables_dir: str, horizon: str = "200 days",
                         as_of: datetime | str = REPORT_AS_OF, settings: StreamSettings | None = None) -> DataFrame:
     """One row per distinct (team, user, text) of the feed stream, within the horizon."""
     settings = prepare(spark, tables_dir, "stream_dedupe_posts", settings)
-    feed = deduped_feed(feed_stream(spark, tables_dir, settings, as_of), horizon)
-    path = f"{settings.output}/rows"
-    run_to_end(feed.writeStream.format("parquet").option("path", path), settings)
-    return spark.read.parquet(path).select("team", "user", "text", "partition", "offset", "timestamp")
+    return finish(build_stream_dedupe_posts(spark, tables_dir, settings, horizon, as_of))
 
 
 FIRST_COPY_REST = ["location", "sentiment_label", "sentiment_score", "polarity", "age"]
@@ -153,34 +179,37 @@ def first_copies(feed: DataFrame) -> DataFrame:
     return feed.groupBy("team", "user", "text").agg(first)
 
 
-def live_team_feed(spark: SparkSession, tables_dir: str, teams: list[str] | None = None, n: int = 20,
-                   as_of: datetime | str = REPORT_AS_OF, settings: StreamSettings | None = None) -> DataFrame:
+def build_live_team_feed(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                         teams: list[str] | None = None, n: int = 20,
+                         as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
     """The requested teams' live feed: their scored topics only, decoded, shaped, de-duplicated and
     capped at the n newest posts per team. Without ``teams``, every team with a scored topic.
 
     The stream keeps each distinct post's first copy; every micro-batch appends the posts whose
     first copy changed, and the feed is the n newest first copies of each team.
     """
-    settings = prepare(spark, tables_dir, "live_team_feed", settings)
     firsts = first_copies(feed_stream(spark, tables_dir, settings, as_of, teams))
     path = f"{settings.output}/first_copies"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    def result() -> DataFrame:
+        changes = spark.read.parquet(path)
+        current = changes.groupBy("team", "user", "text").agg(F.min("first").alias("first"))
+        return ops.latest_posts(current.select("team", "user", "text", "first.*"), n)
 
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(write), settings)
-    changes = spark.read.parquet(path)
-    current = changes.groupBy("team", "user", "text").agg(F.min("first").alias("first"))
-    distinct_posts = current.select("team", "user", "text", "first.*")
-    return ops.latest_posts(distinct_posts, n)
+    return StreamJob(firsts.writeStream.outputMode("update").foreachBatch(_batch_table_sink(path)), settings, result)
 
 
-def stream_all_teams_feed(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,
-                          settings: StreamSettings | None = None) -> DataFrame:
+def live_team_feed(spark: SparkSession, tables_dir: str, teams: list[str] | None = None, n: int = 20,
+                   as_of: datetime | str = REPORT_AS_OF, settings: StreamSettings | None = None) -> DataFrame:
+    """Run the live feed to the end of the log; the n newest distinct posts of each requested team."""
+    settings = prepare(spark, tables_dir, "live_team_feed", settings)
+    return finish(build_live_team_feed(spark, tables_dir, settings, teams, n, as_of))
+
+
+def build_stream_all_teams_feed(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                                as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
     """The all-teams feed: feed rows of tracked teams, merged into one stream, each with its
     canonical team."""
-    settings = prepare(spark, tables_dir, "stream_all_teams_feed", settings)
     records = drop_stream_redeliveries(record_stream(spark, tables_dir, settings), settings.redelivery_horizon)
     feed = ops.feed_rows(ops.envelopes(records, dedupe=False), as_of)
     marked = tracked_team_posts(feed, read_table(spark, tables_dir, "team_aliases"),
@@ -189,5 +218,12 @@ def stream_all_teams_feed(spark: SparkSession, tables_dir: str, as_of: datetime
         "team", "partition", "offset", "canonical_team", "timestamp", "text", "user", "sentiment_label",
         "sentiment_score")
     path = f"{settings.output}/rows"
-    run_to_end(rows.writeStream.format("parquet").option("path", path), settings)
-    return spark.read.parquet(path)
+    return StreamJob(rows.writeStream.format("parquet").option("path", path), settings,
+                     lambda: spark.read.parquet(path))
+
+
+def stream_all_teams_feed(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,
+                          settings: StreamSettings | None = None) -> DataFrame:
+    """Run the all-teams feed to the end of the log; every tracked team's feed row."""
+    settings = prepare(spark, tables_dir, "stream_all_teams_feed", settings)
+    return finish(build_stream_all_teams_feed(spark, tables_dir, settings, as_of))

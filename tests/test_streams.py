@@ -103,3 +103,25 @@ def test_published_values_hold_every_output_field(spark, sf001, tmp_path):
     assert values.filter(F.col("t") != F.col("out_topic")).count() == 0
     assert values.filter(F.col("k") != F.col("topic")).count() == 0
     same_rows(values.drop("t", "k"), scored)
+
+
+def test_continuous_counts_follow_new_files(spark, sf001, tmp_path):
+    from terrace.streaming.common import start_stream
+    from tests.streams import land, settings_for, split_log
+
+    chunks = split_log(sf001, 4)
+    land(f"{tmp_path}/log", chunks[:2], 0)
+    settings = settings_for(str(tmp_path))
+    settings.max_files_per_trigger = None
+    query, job = start_stream(counts.build_live_sentiment_counts, spark, sf001, settings)
+    try:
+        assert not job.settings.available_now
+        query.processAllAvailable()
+        half = job.result()
+        assert half.agg(F.sum("total")).first()[0] < reports.team_sentiment_shares(spark, sf001).agg(
+            F.sum("total")).first()[0]
+        land(f"{tmp_path}/log", chunks[2:], 2)
+        query.processAllAvailable()
+        same_rows(job.result(), reports.team_sentiment_shares(spark, sf001))
+    finally:
+        query.stop()
