@@ -135,19 +135,29 @@ def weekly_counts(envelopes: DataFrame, aliases: DataFrame, teams: DataFrame) ->
     return resolved.groupBy("canonical_team", "week").agg(F.sum("posts").alias("posts"))
 
 
-def weekly_mentions_from_counts(counts: DataFrame) -> DataFrame:
-    """A dense weekly series per team, from (canonical_team, week, posts) counts.
+def _dense_weeks(counts: DataFrame, measures: list[str]) -> DataFrame:
+    """Every team of ``counts`` (canonical_team, week, *measures) for every week from the earliest
+    to the latest week of any team, with 0 for the measures of weeks it has none.
 
-    Every team gets every week from the earliest to the latest week of any team, with 0 posts where
-    it has none; change is the week-on-week percentage, null for the first week and after a week of
-    0 posts. The bounds are scalar subqueries, so no join is needed to attach them.
+    The bounds are scalar subqueries, so no join is needed to attach them; the grid has one row per
+    team and week, so it grows with teams times weeks, not with posts.
     """
     first_week = counts.select(F.min("week")).scalar()
     last_week = counts.select(F.max("week")).scalar()
     grid = (counts.select("canonical_team").distinct()
             .select("canonical_team", F.explode(F.sequence(first_week, last_week, F.lit(7))).alias("week")))
-    series = grid.join(counts, ["canonical_team", "week"], "left").withColumn(
-        "posts", F.coalesce(F.col("posts"), F.lit(0)).cast("bigint"))
+    return grid.join(counts, ["canonical_team", "week"], "left").withColumns(
+        {m: F.coalesce(F.col(m), F.lit(0)).cast("bigint") for m in measures})
+
+
+def weekly_mentions_from_counts(counts: DataFrame) -> DataFrame:
+    """A dense weekly series per team, from (canonical_team, week, posts) counts.
+
+    Every team gets every week from the earliest to the latest week of any team, with 0 posts where
+    it has none; change is the week-on-week percentage, null for the first week and after a week of
+    0 posts.
+    """
+    series = _dense_weeks(counts, ["posts"])
     by_team = Window.partitionBy("canonical_team").orderBy("week")
     return series.select(
         "canonical_team",
@@ -162,6 +172,32 @@ def weekly_mentions(envelopes: DataFrame, aliases: DataFrame, teams: DataFrame)
     return weekly_mentions_from_counts(weekly_counts(envelopes, aliases, teams))
 
 
+def team_engagement_trend(envelopes: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """Weekly engagement per canonical team: posts, their retweets, engagement (posts plus
+    retweets, the engagement measure of the investor reports) and engagement's week-on-week
+    percentage change.
+
+    The series is dense like ``weekly_mentions``: every team has every week between the first and
+    last week of any team, with zeros where it has no posts; change is null for the first week and
+    after a week of zero engagement.
+    """
+    facts = envelope_facts(envelopes).withColumn("week", week_start_day(F.col("day")))
+    per_topic = facts.groupBy("topic", "week").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("retweets").alias("retweets"))
+    resolved = resolve_names(per_topic, "topic", aliases, teams)
+    counts = resolved.groupBy("canonical_team", "week").agg(
+        F.sum("posts").alias("posts"), F.sum("retweets").alias("retweets"))
+    series = _dense_weeks(counts, ["posts", "retweets"]).withColumn(
+        "engagement", F.col("posts") + F.col("retweets"))
+    by_team = Window.partitionBy("canonical_team").orderBy("week")
+    return series.select(
+        "canonical_team",
+        day_start(F.col("week")).alias("week_start"),
+        "posts", "retweets", "engagement",
+        week_change(F.col("engagement"), F.lag("engagement").over(by_team)).alias("change"),
+    )
+
+
 def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-empty screennames per canonical team.
 

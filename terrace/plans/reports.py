@@ -35,6 +35,11 @@ def weekly_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.weekly_mentions(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
 
 
+def team_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly posts, retweets and engagement per canonical team, with week-on-week change."""
+    return social.team_engagement_trend(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
+
+
 def approx_distinct_fans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct posting users per canonical team.
 

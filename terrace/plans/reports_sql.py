@@ -95,6 +95,27 @@ SELECT canonical_team, CAST(week AS TIMESTAMP) AT TIME ZONE 'UTC' AS week_start,
 FROM series WINDOW w AS (PARTITION BY canonical_team ORDER BY week)
 """
 
+# Weekly posts, retweets and engagement (posts plus retweets) per canonical team, dense over the
+# weeks of all teams, with engagement's week-on-week percentage change.
+TEAM_ENGAGEMENT_TREND_SQL = f"""
+WITH {ENVELOPE_FACTS_CTE},
+resolved_facts AS ({resolve_sql('facts2', 'topic')}),
+counts AS (SELECT canonical_team, week, count(*) AS posts, sum(retweets) AS retweets FROM resolved_facts GROUP BY ALL),
+weeks AS (
+  SELECT CAST(unnest(range(min(week), max(week) + INTERVAL 1 DAY, INTERVAL 7 DAY)) AS DATE) AS week FROM counts
+),
+grid AS (SELECT t.canonical_team, w.week FROM (SELECT DISTINCT canonical_team FROM counts) t, weeks w),
+series AS (
+  SELECT g.canonical_team, g.week, coalesce(c.posts, 0) AS posts, CAST(coalesce(c.retweets, 0) AS BIGINT) AS retweets
+  FROM grid g LEFT JOIN counts c ON c.canonical_team = g.canonical_team AND c.week = g.week
+),
+series2 AS (SELECT *, posts + retweets AS engagement FROM series)
+SELECT canonical_team, CAST(week AS TIMESTAMP) AT TIME ZONE 'UTC' AS week_start, posts, retweets, engagement,
+       CAST(round(100.0 * (engagement - lag(engagement) OVER w) / nullif(lag(engagement) OVER w, 0)) AS INTEGER)
+         AS change
+FROM series2 WINDOW w AS (PARTITION BY canonical_team ORDER BY week)
+"""
+
 
 def _with_signals(standings: str, resolve_col: str) -> str:
     return f"""

@@ -10,6 +10,7 @@ CASES = [
     (reports.team_sentiment_shares, sql.TEAM_SENTIMENT_SHARES_SQL),
     (reports.team_signals, sql.TEAM_SIGNALS_SQL),
     (reports.weekly_mentions, sql.WEEKLY_MENTIONS_SQL),
+    (reports.team_engagement_trend, sql.TEAM_ENGAGEMENT_TREND_SQL),
     (reports.football_top_teams, sql.FOOTBALL_TOP_TEAMS_SQL),
     (reports.basketball_top_teams, sql.BASKETBALL_TOP_TEAMS_SQL),
     (reports.football_team_mentions, sql.FOOTBALL_TEAM_MENTIONS_SQL),
