@@ -17,6 +17,7 @@ from terrace.functions.json import json_string, parse_json
 from terrace.functions.metrics import whole_share
 from terrace.functions.time import at_literal, day_start, utc_day, week_start_day
 from terrace.operators.aliases import resolve_names
+from terrace.session import checkpoint_root
 
 LABEL_COUNTS = ["positive", "neutral", "negative"]
 
@@ -139,9 +140,13 @@ def _dense_weeks(counts: DataFrame, measures: list[str]) -> DataFrame:
     """Every team of ``counts`` (canonical_team, week, *measures) for every week from the earliest
     to the latest week of any team, with 0 for the measures of weeks it has none.
 
-    The bounds are scalar subqueries, so no join is needed to attach them; the grid has one row per
-    team and week, so it grows with teams times weeks, not with posts.
+    The counts are written once to the shared checkpoint folder: the team list, the week bounds and
+    the join each read them again, and without the write each would rescan the post log. They hold
+    one row per team and week, so the write is small however many posts there are. The bounds are
+    scalar subqueries over them, so no join is needed to attach them.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     first_week = counts.select(F.min("week")).scalar()
     last_week = counts.select(F.max("week")).scalar()
     grid = (counts.select("canonical_team").distinct()
