@@ -7,9 +7,8 @@ in a coordinate with a probability equal to their weighted Jaccard similarity, a
 the length of the signature.
 
 Documents that agree in a whole band of coordinates meet in a bucket. Buckets are not expanded into pairs:
-members are compared with a few hubs per bucket, by their full sets, and joined into classes; only buckets
-that still hold several classes are looked at again, with more hubs, until each document of such a bucket has
-been compared with all those outside its class.
+every member is compared with the bucket's hub, by their full sets, and linked documents form classes. Only
+buckets that still hold several classes are compared in full, in blocks, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from terrace.llm.words import hash_words, mix, shingle_hashes
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 FRACTION = 1 << 24
+# Members of a bucket that are compared with each other at a time, on average.
+BLOCK = 256
 # Distribution of the number of darts in a cell: Poisson with mean 1.
 DARTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
@@ -133,6 +134,62 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .filter(shared >= F.lit(similarity) * union).select("high", "low").distinct())
 
 
+def similar_in_block(block: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of a block that lie in different components and are similar enough.
+
+    Shared runs are counted by products of presence matrices, a slice of runs at a time; runs that only one
+    document has are left out.
+    """
+    grams = block["grams"].combine_chunks()
+    sizes = np.diff(grams.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, run, times = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1
+    common = times[run] > 1
+    owner, run = owner[common], number[run[common]]
+    order = np.argsort(run, kind="stable")
+    owner, run = owner[order], run[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for low in range(0, int(run[-1]) + 1 if len(run) else 0, 4096):
+        part = slice(*np.searchsorted(run, [low, low + 4096]))
+        present = np.zeros((len(sizes), 4096), np.float32)
+        present[owner[part], run[part] - low] = 1
+        shared += present @ present.T
+    component = block["component"].to_numpy()
+    alike = shared >= similarity * (sizes[:, None] + sizes[None, :] - shared)
+    return np.nonzero(np.triu(alike & (component[:, None] != component[None, :])))
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links between different components of a bucket (``bucket``, ``node``, ``component``).
+
+    A bucket is cut into parts of about BLOCK members, and each two parts meet in a task of their own.
+    """
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("bucket", "its_bucket")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    dealt = (members.join(sizes, F.col("bucket") == F.col("its_bucket")).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("bucket", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("part_too"),
+                     "node", "component"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        node = block["node"].to_numpy()
+        first, second = similar_in_block(block, similarity)
+        return pa.table({"high": np.maximum(node[first], node[second]), "low": np.minimum(node[first], node[second])})
+
+    return (dealt.join(sets, "node").groupBy("bucket", "part", "part_too")
+            .applyInArrow(compare, "high long, low long").distinct())
+
+
+def _named(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members with their ``component``, of those buckets that hold more than one."""
+    named = members.join(lookup(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = (named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+               .filter("least != most").select("bucket"))
+    return named.join(several, "bucket", "left_semi")
+
+
 def _classes(docs: DataFrame, sketches: DataFrame, settings: NearSettings) -> DataFrame:
     """``node`` and ``component`` for all nodes that have a near-duplicate."""
     placed = sketches.select("node", "runs", F.explode("buckets").alias("bucket"))
@@ -140,27 +197,26 @@ def _classes(docs: DataFrame, sketches: DataFrame, settings: NearSettings) -> Da
               .filter("least != most").select("bucket"))
     members = saved(placed.join(lookup(saved(shared)), "bucket", "left_semi").distinct())
     sets = _full_sets(docs, sketches, members.select("node").distinct(), settings)
-    links = docs.sparkSession.createDataFrame([], "high long, low long")
-    components, hubs = docs.sparkSession.createDataFrame([], "node long, component long"), 1
-    while True:
-        named = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = (named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .filter("least != most").select("bucket"))
-        named = saved(named.join(several, "bucket", "left_semi"))
-        if named.isEmpty():
-            return components
-        hub = F.min(F.struct("node", "component", "runs")).alias("hub")
-        chosen = saved(named.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("turn")).agg(hub)
-                       .select("bucket", "hub"))
-        near_size = F.least("runs", "hub.runs") >= settings.similarity * F.greatest("runs", "hub.runs")
-        pairs = (named.join(chosen, "bucket").filter((F.col("component") != F.col("hub.component")) & near_size)
-                 .select(F.greatest("node", "hub.node").alias("high"), F.least("node", "hub.node").alias("low")).distinct())
-        links = saved(links.unionByName(_similar(pairs, sets, settings.similarity)))
-        components = saved(connected_components(links))
-        # A hub has met everyone in its bucket outside its class.
-        members = saved(named.join(chosen.select("bucket", F.col("hub.node").alias("node")), ["bucket", "node"], "left_anti")
-                        .select("node", "runs", "bucket"))
-        hubs *= 4
+
+    # The hub of a bucket is the member that shares most buckets with others: the centre of its copies.
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    weight = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
+    hubs = saved(members.join(weight, "node").groupBy("bucket")
+                 .agg(F.max(F.struct("weight", "node", "runs")).alias("hub")).select("bucket", "hub.node", "hub.runs")
+                 .toDF("bucket", "hub", "hub_runs"))
+    near_size = F.least("runs", "hub_runs") >= settings.similarity * F.greatest("runs", "hub_runs")
+    pairs = (members.join(hubs, "bucket").filter((F.col("node") != F.col("hub")) & near_size)
+             .select(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low")).distinct())
+    links = saved(_similar(pairs, sets, settings.similarity))
+    components = saved(connected_components(links))
+
+    # Hubs have met all others. What is left of buckets with several components is compared in full.
+    others = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+    rest = saved(_named(others, components))
+    if rest.isEmpty():
+        return components
+    more = saved(_remaining_links(rest, sets, settings.similarity))
+    return components if more.isEmpty() else saved(connected_components(links.unionByName(more)))
 
 
 def _rows(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
