@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.license_templates import LICENSE_TEMPLATES
-from terrace.llm.words import NOT_ALPHANUMERIC, hash_words, mix
+from terrace.llm.words import NOT_ALPHANUMERIC, hash_words, in_parts, mix
 
 FINDINGS = "id long, license string, coverage double, matched_words int, start int, end int"
 
@@ -129,7 +129,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates or LICENSE_TEMPLATES, settings)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts, rows = batch.column(1), []
             words = hash_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
             for k, (low, high) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.common import free_names, lookup, saved
 from terrace.llm.components import connected_components
-from terrace.llm.words import hash_words, mix, shingle_hashes
+from terrace.llm.words import hash_words, in_parts, mix, shingle_hashes
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 FRACTION = 1 << 24
@@ -90,7 +90,7 @@ def _sketches(docs: DataFrame, settings: NearSettings) -> DataFrame:
     """``id``, ``text_key``, ``node`` (the document's set of runs), ``runs`` (its size) and ``buckets``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words, nodes, runs, buckets = hash_words(batch.column("text")), [], [], []
             for low, high in zip(words.bounds[:-1], words.bounds[1:]):
                 shingles = shingle_hashes(words.hashes[low:high], settings.words)
@@ -112,7 +112,7 @@ def _full_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, settings:
         F.col("one.id").alias("one_id"), F.col("one.text_key").alias("one_key")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words, nodes, grams = hash_words(batch.column(0)), [], []
             for low, high in zip(words.bounds[:-1], words.bounds[1:]):
                 shingles = shingle_hashes(words.hashes[low:high], settings.words)

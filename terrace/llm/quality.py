@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.common import lookup, saved
-from terrace.llm.words import hash_words
+from terrace.llm.words import hash_words, in_parts
 
 # Kinds of bytes that are counted: 0 letters, 1 capitals, 2 digits, 3 white space, 4 sentence marks,
 # 5 other symbols, 6 bytes of characters beyond ASCII.
@@ -87,7 +87,7 @@ def _features(rows: DataFrame, schema: str, finish) -> DataFrame:
     names = [f.split()[0] for f in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = finish(text_features(batch.column(batch.num_columns - 1)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names)
 

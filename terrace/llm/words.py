@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -16,6 +17,13 @@ NOT_ALPHANUMERIC = ~_ALNUM
 SLICE = 1 << 20
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, to bound the memory that hashing takes."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class Words(NamedTuple):
     """All words of a batch. The words of text ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``;
     ``starts`` and ``ends`` are byte positions within the text."""
@@ -44,9 +52,9 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Split texts at ``separators`` (a flag per byte value) and hash each word. Null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:offsets[-1]]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
     inside = ~separators[data]
-    inside[:offsets[0]] = False
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     begins = inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]]))
