@@ -133,7 +133,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel.fit(found[some].astype(np.float32), sample["lang"][some].tolist(), settings)
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5,
+def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.3,
                    batch: int = 128) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages, with at least the given score.
 
