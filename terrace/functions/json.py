@@ -1,40 +1,52 @@
 """Decoding JSON payloads.
 
-Fixed text fields are read with ``from_json`` and a corrupt-record column: one streaming parse that
-also tells whether the value is a JSON object. Where the type of a value matters (is it a string,
+Fixed text fields are read with ``from_json``. Text is parsed as the only element of an array, so that
+anything after the first value, or a second value, is noticed. Where the type of a value matters (is it a string,
 is it a number), the payload is parsed into Spark's variant type instead; ``try_parse_json`` gives
 null for text that is not JSON, so undecodable payloads never fail a job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-_CORRUPT = "_not_an_object"
+
+def _only_element(array: Column, count: Callable[[Column], Column], first: Callable[[Column], Column]) -> Column:
+    """The element of a parsed array that holds just one, else null; the array is parsed once."""
+    return F.get(F.transform(F.array(array), lambda a: F.when(count(a), first(a))), 0)
+
+
+def _as_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def object_fields(text: Column, names: list[str]) -> Column:
-    """A struct of the named top-level fields of a JSON object, as text, plus a marker field.
+    """A struct of the named top-level fields of a JSON object, as text; null unless the text is one object.
 
     A JSON-null or missing field is null; a number, boolean, array or object gives its JSON text.
     Use :func:`is_object` on the result to tell objects from anything else.
     """
-    schema = ", ".join(f"`{name}` string" for name in [*names, _CORRUPT])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    schema = ", ".join(f"`{name}`: string" for name in names)
+    parsed = F.from_json(_as_array(text), f"array<struct<{schema}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return _only_element(parsed, lambda a: F.size(a) == 1, lambda a: a[0])
 
 
 def is_object(fields: Column) -> Column:
     """True when the value read by :func:`object_fields` was a JSON object."""
-    return fields.isNotNull() & fields[_CORRUPT].isNull()
+    return fields.isNotNull()
 
 
 def parse_json(text: Column) -> Column:
-    """The parsed value of ``text``, or null when it is not JSON."""
-    return F.try_parse_json(text)
+    """The parsed value of ``text``, or null when it is not exactly one JSON value."""
+    return _only_element(F.try_parse_json(_as_array(text)),
+                         lambda a: F.variant_get(a, "$[1]", "variant").isNull(),
+                         lambda a: F.variant_get(a, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

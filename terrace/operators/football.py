@@ -11,10 +11,10 @@ yields the typed matches array, so a dirty file never fails the job and a file w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.json import is_json_object
+from terrace.functions.json import is_json_object, parse_json
 from terrace.functions.metrics import match_result, percentage
 from terrace.schemas import FOOTBALL_STANDINGS_COLUMNS, MATCHES_TYPE
 
@@ -51,7 +51,7 @@ def screen_match_files(files: DataFrame) -> DataFrame:
     Adds season, league, status ('ignored', 'corrupt', 'no_matches' or 'ok'), league_name and the
     typed ``matches`` array (null unless status is 'ok').
     """
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = parse_json(F.col("body"))
     raw_matches = F.variant_get(F.col("_doc"), "$.matches", "variant")
     status = (F.when(~F.col("path").endswith(".json"), F.lit(STATUS_IGNORED))
               .when(~is_json_object(F.col("body"), F.col("_doc")), F.lit(STATUS_CORRUPT))
@@ -82,24 +82,13 @@ def match_file_status(files: DataFrame) -> DataFrame:
     )
 
 
-def observe_file_status(screened: DataFrame, observation: Observation) -> DataFrame:
-    """Count files by status as a side result of whatever job runs over ``screened``."""
-    return screened.observe(observation, *[
-        F.count_if(F.col("status") == status).alias(status)
-        for status in (STATUS_OK, STATUS_IGNORED, STATUS_CORRUPT, STATUS_NO_MATCHES)])
-
-
-def completed_matches(files: DataFrame, observation: Observation | None = None) -> DataFrame:
+def completed_matches(files: DataFrame) -> DataFrame:
     """One row per completed match entry of every loadable file, with its full-time goals.
 
     A match counts when ``score.ft`` has exactly two non-null elements; extra time and penalties are
     ignored, so a cup tie level after 90 minutes is a draw. Entries listed twice give two rows.
-    With ``observation``, the job also counts files by status.
     """
-    screened = screen_match_files(files)
-    if observation is not None:
-        screened = observe_file_status(screened, observation)
-    screened = screened.filter(F.col("status") == STATUS_OK)
+    screened = screen_match_files(files).filter(F.col("status") == STATUS_OK)
     matches = screened.select("season", "league", "league_name",
                               F.explode(F.filter("matches", _completed)).alias("m"))
     return matches.select(
@@ -137,7 +126,7 @@ def football_season_totals(sides: DataFrame) -> DataFrame:
     )
 
 
-def football_standings(files: DataFrame, observation: Observation | None = None) -> DataFrame:
+def football_standings(files: DataFrame) -> DataFrame:
     """The football season table per league, in the stored column order.
 
     win_percentage = round(100 * wins / games, 2); point_differential is total goals for minus
@@ -145,7 +134,7 @@ def football_standings(files: DataFrame, observation: Observation | None = None)
     descending; ties share a rank and leave gaps. League points and goal difference do not rank.
     With no loadable file the result is empty but keeps its columns and types.
     """
-    totals = football_season_totals(team_match_results(completed_matches(files, observation)))
+    totals = football_season_totals(team_match_results(completed_matches(files)))
     by_league = Window.partitionBy("season", "league").orderBy(F.desc("wins"), F.desc("win_percentage"))
     standings = (totals
                  .withColumn("win_percentage", percentage(F.col("wins"), F.col("games_played")))

@@ -73,12 +73,21 @@ def with_signals(standings: DataFrame, signals: DataFrame, rules: SportRules,
     joined = resolved.join(signals.withColumnRenamed("canonical_team", "_canonical"), "_canonical", "left")
     return joined.withColumns({
         "_w": win_ratio(F.col("wins"), F.col("games_played")),
+        "_wins": F.coalesce(F.col("wins"), F.lit(0)),
+        "_games": F.coalesce(F.nullif(F.col("games_played"), F.lit(0)), F.lit(1)),
         "_base_engagement": F.coalesce(F.col("base_engagement"), F.lit(0)).cast("double"),
         "_offset": F.coalesce(F.col("sentiment_offset"), F.lit(0.0)),
         "_base_mentions": F.coalesce(F.col("base_mentions"), F.lit(0)),
     })
 
 
+def _whole_product(base: Column, constant: float, per_win_ratio: float) -> Column:
+    """floor(base * (constant + per_win_ratio * wins / games)), divided once at the end: an inexact win ratio
+    would put some whole results one too low."""
+    hundredths = F.lit(round(constant * 100)) * F.col("_games") + F.lit(round(per_win_ratio * 100)) * F.col("_wins")
+    return F.floor(base.cast("double") * hundredths / (F.col("_games") * 100))
+
+
 def _engagement(rules: SportRules) -> Column:
     return F.col("_base_engagement") * (F.lit(1.0) + F.col("_w"))
 
@@ -124,7 +133,7 @@ def team_mentions(standings: DataFrame, signals: DataFrame, rules: SportRules, a
                   teams: DataFrame, k: int = 10) -> DataFrame:
     """The mentions table for the k team-seasons with most wins."""
     rows = with_signals(top_by_wins(standings, k, rules), signals, rules, aliases, teams)
-    mentions = F.floor(F.col("_base_mentions") * (F.lit(1.0) + F.lit(rules.mention_uplift) * F.col("_w")))
+    mentions = _whole_product(F.col("_base_mentions"), 1.0, rules.mention_uplift)
     level = (F.when(F.col("_m") > rules.level_high, "High")
              .when(F.col("_m") > rules.level_medium, "Medium").otherwise("Low"))
     return rows.withColumn("_m", mentions.cast("bigint")).select(
@@ -154,7 +163,7 @@ def team_profiles(standings: DataFrame, signals: DataFrame, rules: SportRules, a
         report_round(engagement, 0).alias("fan_engagement"),
         report_round(_index(rules), 1).alias("sentiment_score"),
         growth_trend(rules).alias("growth_trend"),
-        F.floor(engagement * F.lit(rules.reach_factor)).cast("bigint").alias("market_reach"),
+        _whole_product(F.col("_base_engagement"), rules.reach_factor, rules.reach_factor).cast("bigint").alias("market_reach"),
     )
 
 

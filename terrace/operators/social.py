@@ -28,7 +28,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def retweets(count_text: Column) -> Column:
     """Retweets of a post: its count text, trimmed, truncated toward zero; 0 unless a decimal number."""
     trimmed = F.regexp_replace(count_text, r"^\s+|\s+$", "")
-    number = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("decimal(38,6)").try_cast("bigint"))
+    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]*)", 1)
+    number = F.when(trimmed.rlike(DECIMAL_NUMBER), whole.try_cast("bigint"))
     return F.coalesce(number, F.lit(0)).cast("bigint")
 
 

@@ -7,7 +7,7 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators import posts as ops
@@ -105,20 +105,17 @@ def publish_post_backfill(spark: SparkSession, tables_dir: str, out_path: str |
 
     Records are written to their topics (a broker with ``kafka_options``, else a folder per topic
     at ``out_path``, by default a table location of the job); the number of rejected rows is
-    counted in the same job and logged. Returns the published rows.
+    logged. Returns the published rows.
     """
     rows = ops.backfill_records(read_table(spark, tables_dir, "post_rows"))
-    rejected = Observation("backfill_rejects")
-    observed = rows.observe(rejected, F.count_if(F.col("rejected")).alias("rejected"),
-                            F.count(F.lit(1)).alias("rows"))
-    published = observed.filter(~F.col("rejected")).drop("rejected")
+    rejected = rows.filter(F.col("rejected")).count()
+    published = rows.filter(~F.col("rejected")).drop("rejected")
     target = out_path or table_location(spark, tables_dir, "post_topics")
     publish_records(published.select("topic", F.lit(None).cast("binary").alias("key"),
                                      F.encode(F.col("value"), "UTF-8").alias("value")),
                     None if kafka_options else target, kafka_options)
-    counts = rejected.get
-    if counts.get("rejected"):
-        log.warning("backfill rejected %s of %s rows", counts["rejected"], counts["rows"])
+    if rejected:
+        log.warning("backfill rejected %s rows", rejected)
     return rows.filter(~F.col("rejected")).select("source_file", "line_number", "topic", "value")
 
 

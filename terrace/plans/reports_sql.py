@@ -25,7 +25,7 @@ facts AS (
 facts2 AS (
   SELECT topic, label, week,
          CASE WHEN regexp_full_match(rc, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-              THEN CAST(trunc(CAST(rc AS DECIMAL(38, 6))) AS BIGINT) ELSE 0 END AS retweets
+              THEN coalesce(TRY_CAST(regexp_extract(rc, '^[+-]?[0-9]*') AS BIGINT), 0) ELSE 0 END AS retweets
   FROM facts
 )"""
 
@@ -144,6 +144,13 @@ def _standings_cte(sport: dict) -> str:
     return TEAM_SEASON_CTE + ", standings AS (SELECT * FROM basketball_standings)"
 
 
+def _whole_product(base: str, constant: float, per_win_ratio: float) -> str:
+    """base * (constant + per_win_ratio * wins / games), with a single division."""
+    games = "coalesce(nullif(games_played, 0), 1)"
+    hundredths = f"({round(constant * 100)} * {games} + {round(per_win_ratio * 100)} * coalesce(wins, 0))"
+    return f"CAST({base} AS DOUBLE) * {hundredths} / ({games} * 100)"
+
+
 def _metrics(sport: dict, cap: int) -> str:
     index = f"({sport['a']} + {sport['b']} * w + so)"
     engagement = "(be * (1 + w))"
@@ -152,7 +159,7 @@ def _metrics(sport: dict, cap: int) -> str:
        round_even({index}, 1) AS sentiment_score,
        round_even(w * 40 + {index} / 100 * 30 + least({engagement} / {cap}, 1) * 30, 1) AS sponsorship_value_score,
        CASE WHEN w > {sport['up']} THEN 'up' WHEN w < {sport['down']} THEN 'down' ELSE 'stable' END AS growth_trend,
-       CAST(floor({engagement} * {sport['reach']}) AS BIGINT) AS market_reach,
+       CAST(floor({_whole_product('be', sport['reach'], sport['reach'])}) AS BIGINT) AS market_reach,
        CAST({sport['ppw']} * coalesce(wins, 0) + coalesce(draws, 0) AS BIGINT) AS points"""
 
 
@@ -177,7 +184,7 @@ top AS (
   FROM standings ORDER BY position LIMIT {k}
 ),
 rows AS ({_with_signals('top', sport['resolve'])}),
-m AS (SELECT *, CAST(floor(bm * (1 + {sport['uplift']} * w)) AS BIGINT) AS mm FROM rows)
+m AS (SELECT *, CAST(floor({_whole_product('bm', 1, sport['uplift'])}) AS BIGINT) AS mm FROM rows)
 SELECT position, {sport['name'].format(d='Unknown Team')} AS team, format('{{:,}}', mm) AS mentions, sentiment,
        CASE WHEN weekly_change IS NULL THEN NULL WHEN weekly_change >= 0 THEN '+' || weekly_change || '%'
             ELSE weekly_change || '%' END AS weekly_change,

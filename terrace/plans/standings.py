@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators import basketball as bb
 from terrace.operators import football as fb
+from terrace.schemas import GAME_LOG_SCHEMA
 from terrace.session import table_location
-from terrace.sources.sinks import overwrite_table, replace_partitions
-from terrace.sources.tables import read_table
+from terrace.sources.sinks import replace_partition, write_version
+from terrace.sources.tables import latest_version, read_table
 
 FOOTBALL_TABLE = "football_stats"
 BASKETBALL_TABLE = "nba_stats"
@@ -20,17 +21,16 @@ HISTORY_TABLE = "football_stats_history"
 
 log = logging.getLogger(__name__)
 
-# Stored tables written by this process, per (application id, location): report jobs read a
-# table stored earlier in the same application instead of storing it again.
-_stored_in_session: set[tuple[str, str]] = set()
-
 
 def match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "match_files")
 
 
 def game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "game_log")
+    """The game log with the names and types of its fixed schema, applied by position."""
+    table = read_table(spark, tables_dir, "game_log")
+    return table.toDF(*GAME_LOG_SCHEMA.names).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in GAME_LOG_SCHEMA])
 
 
 def match_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,19 +54,17 @@ def build_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_football_standings(spark: SparkSession, tables_dir: str) -> str:
-    """Build the football standings and replace the stored table; returns its location.
+    """Build the football standings and store them as the table's newest version; returns its location.
 
-    The same job counts files by status; skipped files (corrupt, without matches, not JSON) are
-    reported in the log. :func:`skipped_files` lists them by path.
+    Skipped files (corrupt, without matches, not JSON) are counted in the log; :func:`skipped_files`
+    lists them by path.
     """
-    location = table_location(spark, tables_dir, FOOTBALL_TABLE)
-    files = Observation("match_file_status")
-    overwrite_table(fb.football_standings(match_files(spark, tables_dir), files), location)
-    counts = files.get
-    skipped = {k: v for k, v in counts.items() if k != fb.STATUS_OK and v}
+    skipped = {row["status"]: row["count"] for row in
+               skipped_files(spark, tables_dir).groupBy("status").count().collect()}
     if skipped:
-        log.warning("football files skipped: %s (loaded: %s)", skipped, counts.get(fb.STATUS_OK, 0))
-    return location
+        log.warning("football files skipped: %s", skipped)
+    return write_version(build_football_standings(spark, tables_dir),
+                         table_location(spark, tables_dir, FOOTBALL_TABLE))
 
 
 def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,39 +73,31 @@ def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the football season table, replacing the previous one; read it back."""
-    location = store_football_standings(spark, tables_dir)
-    _stored_in_session.add((spark.sparkContext.applicationId, location))
-    return spark.read.parquet(location)
+    """Build and store the football season table as its newest version; read it back."""
+    return spark.read.parquet(store_football_standings(spark, tables_dir))
 
 
 def stored_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored football standings; stored first if this application has not yet done so."""
-    location = table_location(spark, tables_dir, FOOTBALL_TABLE)
-    if (spark.sparkContext.applicationId, location) in _stored_in_session:
-        return spark.read.parquet(location)
-    return football_standings(spark, tables_dir)
+    """The stored football standings; built and stored only if there are none."""
+    stored = latest_version(spark, table_location(spark, tables_dir, FOOTBALL_TABLE))
+    return spark.read.parquet(stored) if stored else football_standings(spark, tables_dir)
 
 
 def store_basketball_standings(spark: SparkSession, tables_dir: str) -> str:
-    location = table_location(spark, tables_dir, BASKETBALL_TABLE)
-    overwrite_table(bb.basketball_standings(game_log(spark, tables_dir)), location)
-    return location
+    """Build the basketball standings and store them as the table's newest version; returns its location."""
+    return write_version(bb.basketball_standings(game_log(spark, tables_dir)),
+                         table_location(spark, tables_dir, BASKETBALL_TABLE))
 
 
 def basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the basketball team-season table, replacing the previous one; read it back."""
-    location = store_basketball_standings(spark, tables_dir)
-    _stored_in_session.add((spark.sparkContext.applicationId, location))
-    return spark.read.parquet(location)
+    """Build and store the basketball team-season table as its newest version; read it back."""
+    return spark.read.parquet(store_basketball_standings(spark, tables_dir))
 
 
 def stored_basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored basketball standings; stored first if this application has not yet done so."""
-    location = table_location(spark, tables_dir, BASKETBALL_TABLE)
-    if (spark.sparkContext.applicationId, location) in _stored_in_session:
-        return spark.read.parquet(location)
-    return basketball_standings(spark, tables_dir)
+    """The stored basketball standings; built and stored only if there are none."""
+    stored = latest_version(spark, table_location(spark, tables_dir, BASKETBALL_TABLE))
+    return spark.read.parquet(stored) if stored else basketball_standings(spark, tables_dir)
 
 
 def football_league_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,14 +113,14 @@ def football_league_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standings_history_append(spark: SparkSession, tables_dir: str, run_id: str = "run-1") -> DataFrame:
     """Add this run's football standings, tagged ``run_id``, to the history table.
 
-    The history is partitioned by run_id and written with dynamic partition overwrite, so a rerun
-    of the same run_id replaces its own rows and other runs stay unchanged. Returns this run's rows.
+    The history is partitioned by run_id. A rerun of the same run_id replaces its own rows, also by none,
+    and other runs stay unchanged. Returns this run's rows.
     """
     location = table_location(spark, tables_dir, HISTORY_TABLE)
-    rows = build_football_standings(spark, tables_dir).withColumn("run_id", F.lit(run_id))
-    replace_partitions(rows, location, ["run_id"])
-    stored = spark.read.parquet(location).filter(F.col("run_id") == run_id)
-    return stored.select("run_id", *[c for c in rows.columns if c != "run_id"])
+    rows = build_football_standings(spark, tables_dir)
+    replace_partition(rows, location, "run_id", run_id)
+    stored = spark.read.schema(rows.withColumn("run_id", F.lit(run_id)).schema).parquet(location)
+    return stored.filter(F.col("run_id") == run_id).select("run_id", *rows.columns)
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the contents of the table stored at ``path``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_version(df: DataFrame, location: str) -> str:
+    """Store ``df`` as the newest version of the table at ``location``; returns the version's folder.
+
+    Earlier versions stay, so results read from them remain valid, and a failed write leaves the table
+    as it was.
+    """
+    folder = f"{location}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    return folder
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Make ``df`` the rows of one partition of a table, also when it is empty."""
+    df.write.mode("overwrite").parquet(f"{path}/{column}={quote(value, safe='')}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:

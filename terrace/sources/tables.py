@@ -10,6 +10,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def latest_version(spark: SparkSession, location: str) -> str | None:
+    """The folder of the newest complete version of a stored table, or None if there is none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(location)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return None
+    folders = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
+    complete = [str(folder) for folder in folders if files.exists(hadoop.Path(folder, "_SUCCESS"))]
+    return max(complete, default=None)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ def build_live_sentiment_counts(spark: SparkSession, tables_dir: str, settings:
     emitted in full after every micro-batch (one row per team, so the output stays small).
     """
     aliases, teams = _dims(spark, tables_dir)
-    records = drop_stream_redeliveries(record_stream(spark, tables_dir, settings), settings.redelivery_horizon)
+    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
     facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
     resolved = resolve_names(facts, "topic", aliases, teams)
     counts = resolved.groupBy("canonical_team").agg(

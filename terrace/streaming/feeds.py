@@ -210,7 +210,8 @@ def build_stream_all_teams_feed(spark: SparkSession, tables_dir: str, settings:
                                 as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
     """The all-teams feed: feed rows of tracked teams, merged into one stream, each with its
     canonical team."""
-    records = drop_stream_redeliveries(record_stream(spark, tables_dir, settings), settings.redelivery_horizon)
+    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
     feed = ops.feed_rows(ops.envelopes(records, dedupe=False), as_of)
     marked = tracked_team_posts(feed, read_table(spark, tables_dir, "team_aliases"),
                                 read_table(spark, tables_dir, "teams"))
