@@ -28,6 +28,7 @@ JOBS = {
     "venue_splits": standings.venue_splits,
     "playoff_splits": standings.playoff_splits,
     "franchise_history": standings.franchise_history,
+    "franchise_code_changes": standings.franchise_code_changes,
     "best_seasons": standings.best_seasons,
     "basketball_team_season_detail": standings.basketball_team_season_detail,
     "parse_post_records": posts.parse_post_records,
@@ -49,6 +50,7 @@ JOBS = {
     "team_sentiment_shares": reports.team_sentiment_shares,
     "team_signals": reports.team_signals,
     "weekly_mentions": reports.weekly_mentions,
+    "team_engagement_trend": reports.team_engagement_trend,
     "approx_distinct_fans": reports.approx_distinct_fans,
     "football_top_teams": reports.football_top_teams,
     "basketball_top_teams": reports.basketball_top_teams,

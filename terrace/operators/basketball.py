@@ -145,6 +145,22 @@ def franchise_history(games: DataFrame) -> DataFrame:
                               percentage(F.col("total_wins"), F.col("total_games")))
 
 
+def franchise_code_changes(games: DataFrame) -> DataFrame:
+    """The codes of every franchise that played under different ones in different seasons.
+
+    One row per franchise and code with the seasons played under it, ascending; a season played under two
+    codes counts for both. Rows without a franchise, code or season are left out.
+    """
+    codes = (games.filter(F.col("fran_id").isNotNull() & F.col("team_id").isNotNull() & F.col("year_id").isNotNull())
+             .groupBy("fran_id", "team_id").agg(F.sort_array(F.collect_set("year_id")).alias("seasons"))
+             .withColumns({"first_season": F.array_min("seasons"), "last_season": F.array_max("seasons")}))
+    franchise = Window.partitionBy("fran_id")
+    return (codes.withColumns({"_codes": F.count(F.lit(1)).over(franchise),
+                               "_several": F.min("first_season").over(franchise) < F.max("last_season").over(franchise)})
+            .filter((F.col("_codes") > 1) & F.col("_several"))
+            .select("fran_id", "team_id", "first_season", "last_season", "seasons"))
+
+
 def best_seasons(standings: DataFrame, k: int = 20) -> DataFrame:
     """The k team-seasons with the highest win percentage, numbered by position.
 

@@ -26,9 +26,9 @@ def match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "match_files")
 
 
-def game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The game log with the names and types of its fixed schema, applied by position."""
-    table = read_table(spark, tables_dir, "game_log")
+def game_log(spark: SparkSession, tables_dir: str, name: str = "game_log") -> DataFrame:
+    """The game log (or its archive) with the names and types of its fixed schema, applied by position."""
+    table = read_table(spark, tables_dir, name)
     return table.toDF(*GAME_LOG_SCHEMA.names).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in GAME_LOG_SCHEMA])
 
@@ -148,6 +148,12 @@ def franchise_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bb.franchise_history(game_log(spark, tables_dir))
 
 
+def franchise_code_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Franchises whose team code changed between seasons, over the game log and its archive."""
+    games = game_log(spark, tables_dir).unionByName(game_log(spark, tables_dir, "game_log_archive"))
+    return bb.franchise_code_changes(games)
+
+
 def basketball_team_season_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bb.team_season_detail(game_log(spark, tables_dir))
 

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: UTC rendering of timestamps and adaptive execution,
 # which coalesces small shuffle partitions, splits skewed join partitions and turns joins with a
-# small measured side into broadcast joins at run time.
+# small measured side into broadcast joins at run time. JSON objects that repeat a key are accepted.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

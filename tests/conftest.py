@@ -6,6 +6,11 @@ import pytest
 from terrace.session import build_session
 
 
+# Python workers import the library too, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
