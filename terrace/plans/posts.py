@@ -4,7 +4,6 @@ the live-feed tables built from scored topics."""
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +39,9 @@ def parsed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed post rows from all raw topics, one per record; undecodable values give null fields.
 
-    The job counts records and values that are not JSON objects as it runs (metric
-    ``post_value_decoding-<id>`` in the execution metrics, a new id per call so results of two
-    calls can be combined); :func:`rejected_post_records` lists them.
+    :func:`rejected_post_records` lists those. Filters on the result reach the scan.
     """
-    name = f"{ops.DECODE_METRICS}-{uuid.uuid4().hex[:12]}"
-    return ops.count_undecodable(parsed_posts(spark, tables_dir), name).drop("is_object")
+    return parsed_posts(spark, tables_dir).drop("is_object")
 
 
 def rejected_post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +140,11 @@ def tracked_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | s
 
 
 def dedupe_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
-    """Each team's feed without repeated posts, keeping the first by log position."""
-    return ops.dedupe_feed(team_feed_rows(spark, tables_dir, as_of))
+    """Each team's feed without repeated posts, keeping the first by log position.
+
+    Redelivered records are repeated posts too, so they need no removal of their own.
+    """
+    return ops.dedupe_feed(ops.feed_rows(ops.envelopes(records(spark, tables_dir), dedupe=False), as_of))
 
 
 def latest_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.json import is_json_object, is_object, object_fields, parse_json
 from terrace.operators.social import retweets
-from terrace.plans import standings
+from terrace.plans import posts, standings
 
 MATCH = ('{"name": "Test League", "matches": [{"round": "1", "date": "2026-08-01", "team1": "A", "team2": "B", '
          '"score": {"ft": [2, 1]}}]}')
@@ -67,3 +67,8 @@ def test_retweets_are_truncated(spark):
     texts = ["12", "12.9999999", "-3.7", ".5", "1.2K", "", None, " 7 "]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(retweets(F.col("t"))).collect()
     assert [r[0] for r in rows] == [12, 12, -3, 0, 0, 0, 0, 7]
+
+
+def test_topic_filter_reaches_the_scan_of_cleaned_posts(spark, sf0001):
+    plan = posts.clean_post_text(spark, sf0001).filter("topic = 'Harbor_City'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(topic,Harbor_City)" in plan
