@@ -20,6 +20,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(utc_day(ts))
 
 
+def calendar_date(text: Column) -> Column:
+    """The date that a text in the form yyyy-MM-dd names; null for other texts and days that do not exist."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def week_start_day(day: Column) -> Column:
     """The Monday on or before ``day`` (both as days since 1970-01-01, a Thursday)."""
     return day - F.pmod(day + F.lit(3), F.lit(7))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.metrics import percentage, percentage_or_zero
-from terrace.schemas import BASKETBALL_STANDINGS_COLUMNS
+from terrace.schemas import BASKETBALL_STANDINGS_COLUMNS, GAME_LOG_SCHEMA
 
 TEAM_SEASON_KEY = ["team_id", "fran_id", "year_id"]
 
-
+# Columns of the game log that hold one fact as the two teams see it.
+MIRRORED = {"pts": "opp_pts", "elo_i": "opp_elo_i", "elo_n": "opp_elo_n", "fran_id": "opp_fran"}
 
 def _win():
     return F.col("game_result") == "W"
@@ -39,6 +40,36 @@ def _playoff():
     return F.col("is_playoffs") == 1
 
 
+def _mirrored_values(other) -> dict:
+    """What a row's missing values are, going by the opponent's row ``other`` of the same game."""
+    values = {mine: other[theirs] for mine, theirs in MIRRORED.items()}
+    values |= {theirs: other[mine] for mine, theirs in MIRRORED.items()}
+    result, place = other["game_result"], other["game_location"]
+    return values | {
+        "is_playoffs": other["is_playoffs"],
+        "game_result": F.when(result == "W", "L").when(result == "L", "W"),
+        "game_location": F.when(place == "H", "A").when(place == "A", "H").when(place == "N", "N"),
+        "forecast": 1 - other["forecast"],
+    }
+
+
+def repair_game_log(games: DataFrame) -> DataFrame:
+    """The game log with each view of a game once, and nulls filled from the opponent's view.
+
+    The opponent's view is the row of the same game with the other ``_iscopy`` whose team and opponent are
+    swapped. Values that are present stay, also where the views disagree, so a second repair changes nothing.
+    Repeated rows are exact copies. A game has two views, so gathering them takes one shuffle on the game.
+    """
+    columns = GAME_LOG_SCHEMA.names
+    by_game = games.groupBy("game_id").agg(F.collect_set(F.struct(*columns)).alias("_views"))
+    rows = by_game.select("_views", F.inline("_views"))
+    opposite = F.filter("_views", lambda view: (view["_iscopy"] == 1 - F.col("_iscopy"))
+                        & (view["team_id"] == F.col("opp_id")) & (view["opp_id"] == F.col("team_id")))
+    paired = rows.withColumn("_other", F.get(opposite, F.lit(0)))
+    filled = {name: F.coalesce(F.col(name), value) for name, value in _mirrored_values(F.col("_other")).items()}
+    return paired.withColumns(filled).select(*columns)
+
+
 def team_season_aggregates(games: DataFrame) -> DataFrame:
     """All per (team_id, fran_id, year_id) aggregates; a null fran_id is its own group."""
     return games.groupBy(*TEAM_SEASON_KEY).agg(

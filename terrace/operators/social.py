@@ -9,13 +9,14 @@ topic that holds a large share of all posts.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.json import json_string, parse_json
 from terrace.functions.metrics import whole_share
-from terrace.functions.time import at_literal, day_start, utc_day, week_start_day
+from terrace.functions.time import at_literal, calendar_date, day_start, utc_day, week_start_day
 from terrace.operators.aliases import resolve_names
 from terrace.session import checkpoint_root
 
@@ -204,6 +205,63 @@ def team_engagement_trend(envelopes: DataFrame, aliases: DataFrame, teams: DataF
     )
 
 
+def daily_counts(envelopes: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """Posts and label counts per canonical team and UTC day (days since 1970-01-01)."""
+    per_topic = envelope_facts(envelopes).groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("posts"), *_label_counts(F.col("sentiment_label")))
+    resolved = resolve_names(per_topic, "topic", aliases, teams)
+    return resolved.groupBy("canonical_team", "day").agg(*_sum_counts(["posts", *LABEL_COUNTS]))
+
+
+MATCH_KEY = ["season", "league", "date", "team", "opponent", "goals_scored", "goals_conceded"]
+# The days around a match, and how many days after a post of that day the match is.
+MATCH_DAYS = {"before": 1, "on": 0, "after": -1}
+
+
+def matchday_sentiment(sides: DataFrame, envelopes: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """Posts about each club and their sentiment on the day before, of and after each of its matches.
+
+    ``sides`` are both sides' views of the completed matches; one that is listed twice counts once, and one
+    without a team or a calendar date is left out. Sentiment is 10 * (positive - negative) / labelled posts,
+    null without labelled posts. Daily counts are turned to the match days they bear on before a single join,
+    so that the join carries a row per team and day rather than posts.
+    """
+    days = daily_counts(envelopes, aliases, teams)
+    offset = F.try_divide((F.col("positive") - F.col("negative")) * F.lit(10.0),
+                          F.col("positive") + F.col("neutral") + F.col("negative"))
+    bearing = F.array(*[F.struct(F.lit(name).alias("_when"), (F.col("day") + F.lit(shift)).alias("_day"))
+                        for name, shift in MATCH_DAYS.items()])
+    by_match_day = days.select("canonical_team", "posts", offset.alias("offset"), F.inline(bearing)).groupBy(
+        F.col("canonical_team").alias("_team"), "_day").agg(
+        *[F.max(F.when(F.col("_when") == name, F.col(value))).alias(f"{value}_{name}")
+          for value in ("posts", "offset") for name in MATCH_DAYS])
+    matches = (sides.withColumn("date", calendar_date(F.col("date")))
+               .filter(F.col("team").isNotNull() & F.col("date").isNotNull())
+               .select(*MATCH_KEY, "result").distinct())
+    joined = resolve_names(matches, "team", aliases, teams).join(
+        by_match_day, (F.col("canonical_team") == F.col("_team")) & (F.unix_date("date") == F.col("_day")), "left")
+    return joined.select(
+        *MATCH_KEY, "result", *[F.coalesce(F.col(f"posts_{name}"), F.lit(0)).alias(f"posts_{name}") for name in MATCH_DAYS],
+        *[f"offset_{name}" for name in MATCH_DAYS])
+
+
+def negative_spikes(daily: DataFrame, min_posts: int = 10, factor: float = 2) -> DataFrame:
+    """Days on which a team's share of negative posts is at least ``factor`` times that of the week before.
+
+    ``daily`` holds canonical_team, day (days since 1970-01-01), negative and total (labelled posts). A day
+    counts from ``min_posts`` labelled posts, and only if the seven days before it have any. Shares are compared
+    by products of whole numbers, so a share of exactly ``factor`` times the earlier one is a spike.
+    """
+    week_before = Window.partitionBy("canonical_team").orderBy("day").rangeBetween(-7, -1)
+    based = daily.withColumns({f"base_{name}": F.coalesce(F.sum(name).over(week_before), F.lit(0))
+                               for name in ("negative", "total")})
+    exact = lambda name: F.col(name).cast("decimal(15,0)")
+    jump = exact("negative") * exact("base_total") >= F.lit(Decimal(str(factor))) * exact("base_negative") * exact("total")
+    return based.filter((F.col("total") >= min_posts) & (F.col("negative") > 0) & (F.col("base_total") > 0) & jump) \
+        .select("canonical_team", F.date_from_unix_date("day").alias("day"), "negative", "total", "base_negative",
+                "base_total")
+
+
 def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-empty screennames per canonical team.
 

@@ -13,6 +13,7 @@ from terrace.operators.posts import envelopes
 from terrace.plans.posts import REPORT_AS_OF, records
 from terrace.plans.standings import stored_basketball_standings as basketball_standings
 from terrace.plans.standings import stored_football_standings as football_standings
+from terrace.plans.standings import team_match_results
 from terrace.sources.tables import read_table
 
 
@@ -40,6 +41,12 @@ def team_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.team_engagement_trend(envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
 
 
+def matchday_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fans of each football club felt the day before, the day of and the day after its matches."""
+    return social.matchday_sentiment(team_match_results(spark, tables_dir),
+                                     envelopes(records(spark, tables_dir), dedupe=False), *_dims(spark, tables_dir))
+
+
 def approx_distinct_fans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct posting users per canonical team.
 

@@ -2,7 +2,8 @@
 under their names. Report figures round half to even (``round_even``)."""
 
 from terrace.plans.posts_sql import RECORD_TEXT, resolve_sql
-from terrace.plans.standings_sql import FOOTBALL_STANDINGS_CTE, TEAM_SEASON_CTE
+from terrace.plans.standings_sql import (FOOTBALL_STANDINGS_CTE, MATCH_FILE_STATUS_CTE, TEAM_SEASON_CTE,
+                                         TEAM_SIDES_CTE)
 
 # Scored envelopes: topic without 'cleaned_', log time, label, retweets and Monday week start.
 ENVELOPE_FACTS_CTE = f"""
@@ -19,11 +20,12 @@ facts AS (
   SELECT topic, json_extract_string(j, '$.sentiment_label') AS label,
          regexp_replace(json_extract_string(j, '$.retweet_count'),
                         '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS rc,
-         CAST(date_trunc('week', "timestamp" AT TIME ZONE 'UTC') AS DATE) AS week
+         CAST(date_trunc('week', "timestamp" AT TIME ZONE 'UTC') AS DATE) AS week,
+         CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
   FROM obj
 ),
 facts2 AS (
-  SELECT topic, label, week,
+  SELECT topic, label, week, day,
          CASE WHEN regexp_full_match(rc, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
               THEN coalesce(TRY_CAST(regexp_extract(rc, '^[+-]?[0-9]*') AS BIGINT), 0) ELSE 0 END AS retweets
   FROM facts
@@ -95,6 +97,46 @@ SELECT canonical_team, CAST(week AS TIMESTAMP) AT TIME ZONE 'UTC' AS week_start,
 FROM series WINDOW w AS (PARTITION BY canonical_team ORDER BY week)
 """
 
+# Posts and sentiment of each football club's fans around its completed matches.
+MATCHDAY_SENTIMENT_SQL = f"""
+WITH {MATCH_FILE_STATUS_CTE}, {TEAM_SIDES_CTE}, {ENVELOPE_FACTS_CTE},
+posts AS ({resolve_sql('facts2', 'topic')}),
+matches AS (
+  SELECT DISTINCT season, league, TRY_CAST(date AS DATE) AS date, team, opponent, goals_scored, goals_conceded, result
+  FROM results WHERE team IS NOT NULL AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND TRY_CAST(date AS DATE) IS NOT NULL
+),
+clubs AS ({resolve_sql('matches', 'team')})
+SELECT c.season, c.league, c.date, c.team, c.opponent, c.goals_scored, c.goals_conceded, c.result,
+       {", ".join(f"count(*) FILTER (WHERE p.day = c.date + {shift}) AS posts_{name}"
+                  for name, shift in [("before", -1), ("on", 0), ("after", 1)])},
+       {", ".join(f"""10.0 * (count(*) FILTER (WHERE p.day = c.date + {shift} AND p.label = 'positive')
+                  - count(*) FILTER (WHERE p.day = c.date + {shift} AND p.label = 'negative'))
+            / nullif(count(*) FILTER (WHERE p.day = c.date + {shift} AND p.label IN ('positive', 'neutral', 'negative')), 0)
+            AS offset_{name}""" for name, shift in [("before", -1), ("on", 0), ("after", 1)])}
+FROM clubs c LEFT JOIN posts p ON p.canonical_team = c.canonical_team AND p.day BETWEEN c.date - 1 AND c.date + 1
+GROUP BY ALL
+"""
+
+# Days on which a team's share of negative posts is at least twice that of the seven days before.
+SENTIMENT_SPIKES_SQL = f"""
+WITH {ENVELOPE_FACTS_CTE},
+posts AS ({resolve_sql('facts2', 'topic')}),
+days AS (
+  SELECT canonical_team, day, count(*) FILTER (WHERE label = 'negative') AS negative,
+         count(*) FILTER (WHERE label IN ('positive', 'neutral', 'negative')) AS total
+  FROM posts GROUP BY ALL
+),
+based AS (
+  SELECT d.canonical_team, d.day, d.negative, d.total, CAST(coalesce(sum(b.negative), 0) AS BIGINT) AS base_negative,
+         CAST(coalesce(sum(b.total), 0) AS BIGINT) AS base_total
+  FROM days d LEFT JOIN days b ON b.canonical_team = d.canonical_team AND b.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY ALL
+)
+SELECT * FROM based
+WHERE total >= 10 AND negative > 0 AND base_total > 0 AND negative * base_total >= 2 * base_negative * total
+"""
+
 # Weekly posts, retweets and engagement (posts plus retweets) per canonical team, dense over the
 # weeks of all teams, with engagement's week-on-week percentage change.
 TEAM_ENGAGEMENT_TREND_SQL = f"""

@@ -18,6 +18,7 @@ from terrace.sources.tables import latest_version, read_table
 FOOTBALL_TABLE = "football_stats"
 BASKETBALL_TABLE = "nba_stats"
 HISTORY_TABLE = "football_stats_history"
+REPAIRED_LOG = "repaired_game_log"
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +84,28 @@ def stored_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(stored) if stored else football_standings(spark, tables_dir)
 
 
-def store_basketball_standings(spark: SparkSession, tables_dir: str) -> str:
+def repair_game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the game log (see :func:`terrace.operators.basketball.repair_game_log`) and store it.
+
+    The result can be given to :func:`basketball_standings` in place of the log as delivered.
+    """
+    return spark.read.parquet(write_version(bb.repair_game_log(game_log(spark, tables_dir)),
+                                            table_location(spark, tables_dir, REPAIRED_LOG)))
+
+
+def store_basketball_standings(spark: SparkSession, tables_dir: str, games: DataFrame | None = None) -> str:
     """Build the basketball standings and store them as the table's newest version; returns its location."""
-    return write_version(bb.basketball_standings(game_log(spark, tables_dir)),
-                         table_location(spark, tables_dir, BASKETBALL_TABLE))
+    games = game_log(spark, tables_dir) if games is None else games
+    return write_version(bb.basketball_standings(games), table_location(spark, tables_dir, BASKETBALL_TABLE))
+
 
+def basketball_standings(spark: SparkSession, tables_dir: str, games: DataFrame | None = None) -> DataFrame:
+    """Build and store the basketball team-season table as its newest version; read it back.
 
-def basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the basketball team-season table as its newest version; read it back."""
-    return spark.read.parquet(store_basketball_standings(spark, tables_dir))
+    ``games`` replaces the folder's game log, for example by the repaired log or by CSV exports read with
+    :func:`terrace.sources.game_log.read_game_log_csv`.
+    """
+    return spark.read.parquet(store_basketball_standings(spark, tables_dir, games))
 
 
 def stored_basketball_standings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,3 +194,20 @@ SELECT CAST(row_number() OVER (ORDER BY win_percentage DESC NULLS LAST, season,
 FROM basketball_standings
 ORDER BY position LIMIT 20
 """
+
+# The game log with each view of a game once and nulls filled from the opponent's view.
+REPAIR_GAME_LOG_SQL = r"""
+WITH views AS (SELECT DISTINCT ON (game_id, _iscopy) * FROM game_log)
+SELECT a.gameorder, a.game_id, a.lg_id, a._iscopy, a.year_id, a.date_game, a.seasongame,
+       coalesce(a.is_playoffs, b.is_playoffs) AS is_playoffs, a.team_id, coalesce(a.fran_id, b.opp_fran) AS fran_id,
+       coalesce(a.pts, b.opp_pts) AS pts, coalesce(a.elo_i, b.opp_elo_i) AS elo_i,
+       coalesce(a.elo_n, b.opp_elo_n) AS elo_n, a.win_equiv, a.opp_id, coalesce(a.opp_fran, b.fran_id) AS opp_fran,
+       coalesce(a.opp_pts, b.pts) AS opp_pts, coalesce(a.opp_elo_i, b.elo_i) AS opp_elo_i,
+       coalesce(a.opp_elo_n, b.elo_n) AS opp_elo_n,
+       coalesce(a.game_location, CASE b.game_location WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' WHEN 'N' THEN 'N' END)
+         AS game_location,
+       coalesce(a.game_result, CASE b.game_result WHEN 'W' THEN 'L' WHEN 'L' THEN 'W' END) AS game_result,
+       coalesce(a.forecast, 1 - b.forecast) AS forecast, a.notes
+FROM views a LEFT JOIN views b
+  ON b.game_id = a.game_id AND b._iscopy = 1 - a._iscopy AND b.team_id = a.opp_id AND b.opp_id = a.team_id
+"""

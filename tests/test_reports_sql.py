@@ -22,6 +22,7 @@ CASES = [
     (reports.investment_grades, sql.INVESTMENT_GRADES_SQL),
     (reports.sponsorship_ranking, sql.SPONSORSHIP_RANKING_SQL),
     (reports.team_overview, sql.TEAM_OVERVIEW_SQL),
+    (reports.matchday_sentiment, sql.MATCHDAY_SENTIMENT_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (standings.basketball_team_season_detail, sql.BASKETBALL_TEAM_SEASON_DETAIL_SQL),
     (standings.franchise_history, sql.FRANCHISE_HISTORY_SQL),
     (standings.best_seasons, sql.BEST_SEASONS_SQL),
+    (standings.repair_game_log, sql.REPAIR_GAME_LOG_SQL),
 ]
 
 
