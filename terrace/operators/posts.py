@@ -193,13 +193,14 @@ def dedupe_feed(feed: DataFrame) -> DataFrame:
 
 def newest_per_team(feed: DataFrame, n: int) -> DataFrame:
     """Each team's n newest rows, numbered from 1 for the newest (timestamp, then partition, then
-    offset, all descending).
+    offset, all descending). Copies of a redelivered record share a number and count once.
 
-    A filtered ``row_number`` lets Spark insert a per-partition group limit before the shuffle, so
-    no task ever holds more than n rows of one team from each input partition.
+    The filtered rank lets Spark insert a per-partition group limit before the shuffle, so only about n
+    rows of a team leave each input partition, and copies are removed among the rows that are left.
     """
     newest_first = Window.partitionBy("team").orderBy(F.desc("timestamp"), F.desc("partition"), F.desc("offset"))
-    return feed.withColumn("position", F.row_number().over(newest_first)).filter(F.col("position") <= n)
+    ranked = feed.withColumn("position", F.dense_rank().over(newest_first)).filter(F.col("position") <= n)
+    return ranked.distinct()
 
 
 def latest_posts(distinct_feed: DataFrame, n: int = 20) -> DataFrame:

@@ -133,8 +133,13 @@ def team_feed_rows(spark: SparkSession, tables_dir: str, as_of: datetime | str =
 
 
 def tracked_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF) -> DataFrame:
-    """Feed rows marked as part of the all-teams feed ('all') or only their own ('team')."""
-    marked = mark_tracked(team_feed_rows(spark, tables_dir, as_of), read_table(spark, tables_dir, "team_aliases"),
+    """Feed rows marked as part of the all-teams feed ('all') or only their own ('team').
+
+    Redeliveries are removed among the rows' keys, so no message is shuffled.
+    """
+    feed = ops.feed_rows(ops.envelopes(records(spark, tables_dir), dedupe=False), as_of)
+    keys = feed.select("team", "partition", "offset").distinct()
+    marked = mark_tracked(keys, read_table(spark, tables_dir, "team_aliases"),
                           read_table(spark, tables_dir, "teams"))
     return marked.select("team", "partition", "offset", "canonical_team", "stream_type")
 
@@ -156,7 +161,8 @@ def latest_team_posts(spark: SparkSession, tables_dir: str, as_of: datetime | st
 def recent_sentiment_mix(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,
                          n: int = 50) -> DataFrame:
     """Per team, the polarity-band mix of its n newest feed rows."""
-    return ops.recent_sentiment_mix(team_feed_rows(spark, tables_dir, as_of), n)
+    feed = ops.feed_rows(ops.envelopes(records(spark, tables_dir), dedupe=False), as_of)
+    return ops.recent_sentiment_mix(feed.select("team", "partition", "offset", "timestamp", "polarity"), n)
 
 
 def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

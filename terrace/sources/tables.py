@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -10,16 +11,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def latest_version(spark: SparkSession, location: str) -> str | None:
-    """The folder of the newest complete version of a stored table, or None if there is none."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(location)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def file_system(spark: SparkSession, location: str) -> tuple:
+    """The file system that holds ``location``, and the location as one of its paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def complete_versions(spark: SparkSession, location: str) -> list[str]:
+    """The folders of all complete versions of a stored table, oldest first."""
+    files, root = file_system(spark, location)
     if not files.exists(root):
-        return None
+        return []
     folders = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
-    complete = [str(folder) for folder in folders if files.exists(hadoop.Path(folder, "_SUCCESS"))]
-    return max(complete, default=None)
+    return sorted(str(folder) for folder in folders if files.exists(file_system(spark, f"{folder}/_SUCCESS")[1]))
+
+
+def latest_version(spark: SparkSession, location: str) -> str | None:
+    """The folder of the newest complete version of a stored table, or None if there is none."""
+    return max(complete_versions(spark, location), default=None)
+
+
+def read_written(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """Rows written to ``location`` so far, with the given schema; none if nothing was written yet."""
+    files, root = file_system(spark, location)
+    return spark.read.schema(schema).parquet(location) if files.exists(root) else spark.createDataFrame([], schema)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

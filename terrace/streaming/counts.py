@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from terrace.operators import posts as ops
 from terrace.operators.aliases import resolve_names
-from terrace.operators.social import LABEL_COUNTS, _with_shares, envelope_facts, weekly_mentions_from_counts
+from terrace.operators.social import (LABEL_COUNTS, _with_shares, envelope_facts, negative_spikes,
+                                      weekly_mentions_from_counts)
 from terrace.functions.time import utc_day, week_start_day
-from terrace.sources.tables import read_table
-from terrace.streaming.common import (StreamJob, StreamSettings, drop_stream_redeliveries, finish, prepare,
+from terrace.sources.tables import read_table, read_written
+from terrace.streaming.common import (Snapshots, StreamJob, StreamSettings, drop_stream_redeliveries, finish, prepare,
                                       record_stream)
 
 ENVELOPE_KEY = ["original_topic", "partition", "offset"]
@@ -33,20 +34,13 @@ def build_live_sentiment_counts(spark: SparkSession, tables_dir: str, settings:
     resolved = resolve_names(facts, "topic", aliases, teams)
     counts = resolved.groupBy("canonical_team").agg(
         *[F.count_if(F.col("sentiment_label") == name).alias(name) for name in LABEL_COUNTS])
-    path = f"{settings.output}/snapshots"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    snapshots = Snapshots(spark, f"{settings.output}/snapshots", counts.schema)
 
     def result() -> DataFrame:
-        snapshots = spark.read.parquet(path)
-        last = snapshots.agg(F.max("batch_id")).scalar()
-        final = snapshots.filter(F.col("batch_id") == last).drop("batch_id")
-        return _with_shares(final).select("canonical_team", *LABEL_COUNTS, "total",
-                                          *[f"{n}_share" for n in LABEL_COUNTS])
+        return _with_shares(snapshots.latest()).select("canonical_team", *LABEL_COUNTS, "total",
+                                                       *[f"{n}_share" for n in LABEL_COUNTS])
 
-    return StreamJob(counts.writeStream.outputMode("complete").foreachBatch(write), settings, result)
+    return StreamJob(counts.writeStream.outputMode("complete").foreachBatch(snapshots.write), settings, result)
 
 
 def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings | None = None) -> DataFrame:
@@ -56,6 +50,37 @@ def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: Stream
     return finish(build_live_sentiment_counts(spark, tables_dir, settings))
 
 
+def build_stream_sentiment_spikes(spark: SparkSession, tables_dir: str, settings: StreamSettings,
+                                  min_posts: int = 10, factor: float = 2) -> StreamJob:
+    """Alerts on days when a team's share of negative posts jumps (see
+    :func:`terrace.operators.social.negative_spikes`).
+
+    The state holds a few counts per team and day. Every micro-batch writes the alerts as they stand, so a late
+    record counts on its own day and may raise or withdraw an alert.
+    """
+    aliases, teams = _dims(spark, tables_dir)
+    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
+    facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
+    label = F.col("sentiment_label")
+    daily = resolve_names(facts, "topic", aliases, teams).groupBy("canonical_team", "day").agg(
+        F.count_if(label == "negative").alias("negative"), F.count_if(label.isin(LABEL_COUNTS)).alias("total"))
+    alerts = Snapshots(spark, f"{settings.output}/alerts", "canonical_team string, day date, negative bigint, "
+                       "total bigint, base_negative bigint, base_total bigint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts.write(negative_spikes(batch, min_posts, factor), batch_id)
+
+    return StreamJob(daily.writeStream.outputMode("complete").foreachBatch(write), settings, alerts.latest)
+
+
+def stream_sentiment_spikes(spark: SparkSession, tables_dir: str, min_posts: int = 10, factor: float = 2,
+                            settings: StreamSettings | None = None) -> DataFrame:
+    """Run the alert stream over the log until it has read everything; the alerts that stand then."""
+    settings = prepare(spark, tables_dir, "stream_sentiment_spikes", settings)
+    return finish(build_stream_sentiment_spikes(spark, tables_dir, settings, min_posts, factor))
+
+
 def weekly_count_stream(records: DataFrame, aliases: DataFrame, teams: DataFrame, lateness: str) -> DataFrame:
     """Posts per canonical team and Monday-based UTC week, each week emitted once it closes.
 
@@ -97,7 +122,7 @@ def build_stream_weekly_mentions(spark: SparkSession, tables_dir: str, settings:
     path = f"{settings.output}/weeks"
 
     def result() -> DataFrame:
-        closed = spark.read.schema("canonical_team string, week int, posts bigint").parquet(path)
+        closed = read_written(spark, path, "canonical_team string, week int, posts bigint")
         counts = closed.unionByName(open_weeks(spark, settings.checkpoint).select(
             "canonical_team", "week", F.col("posts").cast("bigint").alias("posts")))
         return weekly_mentions_from_counts(counts)

@@ -2,37 +2,25 @@
 horizon, bounded newest-N buffers per team, the sentiment mix of those buffers and the tracked
 teams' merged feed.
 
-Per-team buffers are kept with ``applyInPandasWithState``: the state of a team is at most N rows,
-so it never grows with the stream. Each update emits the team's whole buffer tagged with a
-per-team version; the final view is each team's newest version.
+Per-team buffers are a table of at most N rows per team that every micro-batch merges its own newest
+rows into and writes anew. Each input partition hands on only its newest N rows of a team, so a busy
+team is no burden on one task.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from terrace.operators import posts as ops
 from terrace.operators.social import tracked_team_posts
 from terrace.plans.posts import REPORT_AS_OF
-from terrace.sources.tables import read_table
-from terrace.streaming.common import (StreamJob, StreamSettings, drop_stream_redeliveries, finish,
-                                      latest_snapshot, prepare, record_stream)
-
-BUFFER_FIELDS = [
-    ("partition", IntegerType()), ("offset", LongType()), ("timestamp", TimestampType()),
-    ("text", StringType()), ("user", StringType()), ("location", StringType()),
-    ("sentiment_label", StringType()), ("sentiment_score", DoubleType()), ("polarity", DoubleType()),
-    ("age", StringType()),
-]
-BUFFER_STATE = StructType([StructField("rows", StringType())])
+from terrace.sources.tables import read_table, read_written
+from terrace.streaming.common import (Snapshots, StreamJob, StreamSettings, drop_stream_redeliveries, finish,
+                                      prepare, record_stream)
 
 
 def feed_stream(spark: SparkSession, source: str, settings: StreamSettings, as_of: datetime | str,
@@ -43,58 +31,6 @@ def feed_stream(spark: SparkSession, source: str, settings: StreamSettings, as_o
     return ops.feed_rows(ops.envelopes(records, dedupe=False), as_of)
 
 
-def _buffer_output_schema() -> StructType:
-    return StructType([StructField("team", StringType()), StructField("version", LongType()),
-                       StructField("position", IntegerType()), *[StructField(n, t) for n, t in BUFFER_FIELDS]])
-
-
-def newest_buffer(n: int):
-    """The state function keeping a team's n newest rows (timestamp, partition, offset descending).
-
-    Rows arrive in any order; a redelivered row (same partition and offset) is kept once. The
-    group's rows are folded in one Arrow batch at a time into a running top n, so memory stays at
-    one batch plus n rows however many rows a team has in a micro-batch.
-    """
-    names = [name for name, _ in BUFFER_FIELDS]
-    order = ["timestamp", "partition", "offset"]
-
-    def newest(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(subset=["partition", "offset"])
-        return rows.sort_values(order, ascending=False).head(n)
-
-    def update(key, batches, state):
-        (team,) = key
-        version = 0
-        kept = pd.DataFrame({name: pd.Series(dtype=object) for name in names})
-        if state.exists:
-            saved = json.loads(state.get[0])
-            version = saved["version"]
-            kept = pd.DataFrame(saved["rows"], columns=names)
-        kept["timestamp"] = pd.to_datetime(kept["timestamp"], unit="us", utc=True)
-        for batch in batches:
-            chunk = batch[names].copy()
-            chunk["timestamp"] = pd.to_datetime(chunk["timestamp"], utc=True)
-            kept = newest(pd.concat([kept, chunk], ignore_index=True) if len(kept) else chunk)
-        version += 1
-        stored = kept.copy()
-        stored["timestamp"] = stored["timestamp"].astype("int64") // 1000
-        state.update((json.dumps({"version": version,
-                                  "rows": stored.astype(object).where(stored.notna(), None).values.tolist()}),))
-        out = kept.reset_index(drop=True)
-        out.insert(0, "position", range(1, len(out) + 1))
-        out.insert(0, "version", version)
-        out.insert(0, "team", team)
-        yield out
-
-    return update
-
-
-def buffered(feed: DataFrame, n: int) -> DataFrame:
-    """Per team, versioned snapshots of its n newest feed rows."""
-    return feed.groupBy("team").applyInPandasWithState(
-        newest_buffer(n), _buffer_output_schema(), BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def _batch_table_sink(path: str):
     """A foreachBatch function writing each micro-batch's rows under its batch_id, replacing that
     batch's partition so a replayed batch is written again in place."""
@@ -104,22 +40,24 @@ def _batch_table_sink(path: str):
     return write
 
 
-def _buffers_job(spark: SparkSession, feed: DataFrame, n: int, settings: StreamSettings, finish_rows) -> StreamJob:
-    path = f"{settings.output}/snapshots"
+def _newest_rows_job(spark: SparkSession, feed: DataFrame, n: int, settings: StreamSettings, finish_rows) -> StreamJob:
+    """Keep each team's n newest feed rows: those of a micro-batch are merged with those kept before it."""
+    buffers = Snapshots(spark, f"{settings.output}/newest", StructType([*feed.schema, StructField("position", IntegerType())]))
 
-    def result() -> DataFrame:
-        return finish_rows(latest_snapshot(spark.read.parquet(path).drop("batch_id"), "team"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        kept = buffers.before(batch_id).drop("position")
+        buffers.write(ops.newest_per_team(batch.unionByName(kept), n), batch_id)
 
-    return StreamJob(buffered(feed, n).writeStream.foreachBatch(_batch_table_sink(path)), settings, result)
+    return StreamJob(feed.writeStream.foreachBatch(merge), settings, lambda: finish_rows(buffers.latest()))
 
 
 def build_stream_latest_posts(spark: SparkSession, tables_dir: str, settings: StreamSettings, n: int = 20,
                               as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
-    """Each team's n newest feed rows, kept as bounded per-team state over the stream."""
+    """Each team's n newest feed rows, kept up to date over the stream."""
     def columns(rows: DataFrame) -> DataFrame:
         return rows.select("team", "position", "partition", "offset", "timestamp", "text", "user",
                            "sentiment_label", "polarity")
-    return _buffers_job(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings, columns)
+    return _newest_rows_job(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings, columns)
 
 
 def stream_latest_posts(spark: SparkSession, tables_dir: str, n: int = 20, as_of: datetime | str = REPORT_AS_OF,
@@ -132,7 +70,8 @@ def stream_latest_posts(spark: SparkSession, tables_dir: str, n: int = 20, as_of
 def build_stream_recent_sentiment_mix(spark: SparkSession, tables_dir: str, settings: StreamSettings,
                                       n: int = 50, as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
     """Per team, the polarity-band mix of its n newest feed rows, maintained over the stream."""
-    return _buffers_job(spark, feed_stream(spark, tables_dir, settings, as_of), n, settings, ops.band_shares)
+    feed = feed_stream(spark, tables_dir, settings, as_of).select("team", "partition", "offset", "timestamp", "polarity")
+    return _newest_rows_job(spark, feed, n, settings, ops.band_shares)
 
 
 def stream_recent_sentiment_mix(spark: SparkSession, tables_dir: str, n: int = 50,
@@ -155,7 +94,7 @@ def build_stream_dedupe_posts(spark: SparkSession, tables_dir: str, settings: St
     path = f"{settings.output}/rows"
 
     def result() -> DataFrame:
-        return spark.read.parquet(path).select("team", "user", "text", "partition", "offset", "timestamp")
+        return read_written(spark, path, feed.schema).select("team", "user", "text", "partition", "offset", "timestamp")
 
     return StreamJob(feed.writeStream.format("parquet").option("path", path), settings, result)
 
@@ -192,7 +131,7 @@ def build_live_team_feed(spark: SparkSession, tables_dir: str, settings: StreamS
     path = f"{settings.output}/first_copies"
 
     def result() -> DataFrame:
-        changes = spark.read.parquet(path)
+        changes = read_written(spark, path, firsts.schema)
         current = changes.groupBy("team", "user", "text").agg(F.min("first").alias("first"))
         return ops.latest_posts(current.select("team", "user", "text", "first.*"), n)
 
@@ -220,7 +159,7 @@ def build_stream_all_teams_feed(spark: SparkSession, tables_dir: str, settings:
         "sentiment_score")
     path = f"{settings.output}/rows"
     return StreamJob(rows.writeStream.format("parquet").option("path", path), settings,
-                     lambda: spark.read.parquet(path))
+                     lambda: read_written(spark, path, rows.schema))
 
 
 def stream_all_teams_feed(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from terrace.operators import posts as ops
 from terrace.plans import posts, reports
 from terrace.streaming import counts, feeds, scoring
-from tests.oracle import spark_rows
+from terrace.plans.reports_sql import SENTIMENT_SPIKES_SQL
+from terrace.streaming.common import Snapshots
+from tests.oracle import assert_matches_sql, spark_rows
 from tests.streams import run_in_two_rounds
 
 
@@ -39,6 +41,33 @@ def test_latest_stream_buffers_equal_batch_top20(spark, request, tables):
     same_rows(feeds.stream_latest_posts(spark, tables_dir), batch)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_sentiment_spikes_match_reference_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_matches_sql(counts.stream_sentiment_spikes(spark, tables_dir), tables_dir, SENTIMENT_SPIKES_SQL)
+
+
+def test_resumed_spikes_match_reference_sql(spark, sf001, tmp_path):
+    resumed = run_in_two_rounds(spark, counts.stream_sentiment_spikes, sf001, str(tmp_path))
+    assert resumed.count() > 0
+    assert_matches_sql(resumed, sf001, SENTIMENT_SPIKES_SQL)
+
+
+def test_a_team_without_posts_has_an_empty_feed(spark, sf0001):
+    assert feeds.live_team_feed(spark, sf0001, teams=["Nobody"]).count() == 0
+
+
+def test_snapshots_replay_from_the_state_before_and_remove_old_ones(spark, tmp_path):
+    table = Snapshots(spark, f"{tmp_path}/table", "n bigint")
+    assert table.latest().count() == 0
+    for batch_id in range(3):
+        table.write(spark.range(batch_id, batch_id + 1).toDF("n"), batch_id)
+    assert [table.before(0).count(), table.before(2).first()["n"], table.latest().first()["n"]] == [0, 1, 2]
+    table.KEEP = 1
+    table.write(spark.range(2, 3).toDF("n"), 2)
+    assert table.latest().first()["n"] == 2 and table.before(2).count() == 0
+
+
 def test_recent_mix_stream_equals_batch(spark, sf001):
     same_rows(feeds.stream_recent_sentiment_mix(spark, sf001), posts.recent_sentiment_mix(spark, sf001))
 
@@ -77,6 +106,7 @@ def test_score_stream_scores_every_record_once(spark, sf001):
     (counts.live_sentiment_counts, reports.team_sentiment_shares),
     (counts.stream_weekly_mentions, reports.weekly_mentions),
     (feeds.stream_recent_sentiment_mix, posts.recent_sentiment_mix),
+    (feeds.live_team_feed, posts.latest_team_posts),
 ])
 def test_resumed_stream_equals_batch(spark, sf001, tmp_path, stream_job, batch_job):
     resumed = run_in_two_rounds(spark, stream_job, sf001, str(tmp_path))
