@@ -4,6 +4,7 @@ the live-feed tables built from scored topics."""
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,20 @@ from pyspark.sql import functions as F
 
 from terrace.operators import posts as ops
 from terrace.operators.aliases import resolve_team_aliases as resolve_topic_names
-from terrace.operators.sentiment import (SentimentScorer, fit_clean_text_scorer, fit_raw_text_scorer,
-                                         majority_labels, raw_text_input)
+from terrace.operators.sentiment import (SCORED_TEXT, SentimentScorer, fit_clean_text_scorer, fit_raw_text_scorer,
+                                         held_out, majority_labels, raw_text_input, training_rows)
 from terrace.operators.social import tracked_team_posts as mark_tracked
 from terrace.schemas import POST_FIELDS
-from terrace.session import table_location
-from terrace.sources.posts import read_records
-from terrace.sources.sinks import publish_records
-from terrace.sources.tables import read_table
+from terrace.session import checkpoint_root, table_location
+from terrace.sources.posts import read_post_csv, read_records
+from terrace.sources.sinks import publish_records, write_version
+from terrace.sources.tables import latest_version, read_table
 
 # The reporting time the live-feed and signal jobs measure ages and weeks against, unless given.
 REPORT_AS_OF = "2026-12-21T00:00:00Z"
 
 KEY = ops.RECORD_KEY
+CLEAN_TEXT_SCORER, RAW_TEXT_SCORER = "clean_text_scorer", "raw_text_scorer"
 log = logging.getLogger(__name__)
 
 
@@ -62,10 +64,50 @@ def _labelled_posts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return labels, ops.parse_post_records(labelled_records)
 
 
-def clean_text_scorer(spark: SparkSession, tables_dir: str) -> SentimentScorer:
-    """The cleaned-text sentiment scorer, trained on the human labels of the log."""
+def _save_scorer(spark: SparkSession, tables_dir: str, name: str, scorer: SentimentScorer) -> SentimentScorer:
+    """Save a scorer as the newest of its name and load it again.
+
+    The model gets a folder of its own; a table of one row then names it, so a scorer that was only partly
+    written is never found.
+    """
+    location = table_location(spark, tables_dir, name)
+    folder = f"{location}-models/{uuid.uuid4().hex}"
+    scorer.save(folder)
+    write_version(spark.range(1).select(F.lit(folder).alias("folder")), location)
+    return _saved_scorer(spark, tables_dir, name)
+
+
+def _saved_scorer(spark: SparkSession, tables_dir: str, name: str) -> SentimentScorer | None:
+    """The scorer saved last under a name, or None."""
+    saved = latest_version(spark, table_location(spark, tables_dir, name))
+    return SentimentScorer.load(spark.read.parquet(saved).first()["folder"], SCORED_TEXT) if saved else None
+
+
+def _train_clean_text_scorer(spark: SparkSession, tables_dir: str) -> tuple[SentimentScorer, DataFrame]:
+    """Train and save the cleaned-text scorer; returns it with the labelled rows."""
     labels, labelled = _labelled_posts(spark, tables_dir)
-    return fit_clean_text_scorer(ops.clean_posts(labelled), labels, KEY)
+    checkpoint_root(spark)
+    rows = training_rows(ops.clean_posts(labelled), labels, KEY, F.col("clean_text"), SCORED_TEXT).checkpoint()
+    return _save_scorer(spark, tables_dir, CLEAN_TEXT_SCORER, fit_clean_text_scorer(rows)), rows
+
+
+def clean_text_scorer(spark: SparkSession, tables_dir: str) -> SentimentScorer:
+    """The cleaned-text sentiment scorer saved last; trained on the log's human labels only if there is none."""
+    return (_saved_scorer(spark, tables_dir, CLEAN_TEXT_SCORER)
+            or _train_clean_text_scorer(spark, tables_dir)[0])
+
+
+def train_sentiment_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the cleaned-text scorer anew and save it for the scoring jobs and streams.
+
+    Returns every labelled post with its majority label, whether its text was held out of training, and what
+    the saved scorer makes of it.
+    """
+    scorer, rows = _train_clean_text_scorer(spark, tables_dir)
+    texts = rows.filter(F.col(SCORED_TEXT).isNotNull()).withColumnRenamed(SCORED_TEXT, "clean_text")
+    scored = scorer.score(texts, F.col("clean_text"), "predicted_label", "confidence")
+    return scored.select(*KEY, "clean_text", "label", held_out(F.col("clean_text")).alias("held_out"),
+                         "predicted_label", "confidence")
 
 
 def score_posts_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +119,10 @@ def score_posts_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_raw_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw post's first 512 characters, uncleaned, with a learned label and confidence."""
-    labels, labelled = _labelled_posts(spark, tables_dir)
-    scorer = fit_raw_text_scorer(labelled, labels, KEY)
+    scorer = _saved_scorer(spark, tables_dir, RAW_TEXT_SCORER)
+    if scorer is None:
+        labels, labelled = _labelled_posts(spark, tables_dir)
+        scorer = _save_scorer(spark, tables_dir, RAW_TEXT_SCORER, fit_raw_text_scorer(labelled, labels, KEY))
     posts = parse_post_records(spark, tables_dir).select(*KEY, "text")
     empty = F.col("text").isNull() | (F.col("text") == "")
     return scorer.score(posts, raw_text_input(F.col("text")), "label", "score", null_when=empty)
@@ -96,14 +140,17 @@ def active_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_post_backfill(spark: SparkSession, tables_dir: str, out_path: str | None = None,
-                          kafka_options: dict | None = None) -> DataFrame:
+                          kafka_options: dict | None = None, exports: list[str] | str | None = None) -> DataFrame:
     """Publish post CSV rows as topic records, one topic per team, rejecting unusable rows.
 
+    The rows are those of the CSV files or folders ``exports``, by default the table of rows already read.
+
     Records are written to their topics (a broker with ``kafka_options``, else a folder per topic
     at ``out_path``, by default a table location of the job); the number of rejected rows is
     logged. Returns the published rows.
     """
-    rows = ops.backfill_records(read_table(spark, tables_dir, "post_rows"))
+    source = read_post_csv(spark, exports) if exports else read_table(spark, tables_dir, "post_rows")
+    rows = ops.backfill_records(source)
     rejected = rows.filter(F.col("rejected")).count()
     published = rows.filter(~F.col("rejected")).drop("rejected")
     target = out_path or table_location(spark, tables_dir, "post_topics")

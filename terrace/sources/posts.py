@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.schemas import POST_FIELDS, RECORD_SCHEMA
@@ -49,7 +49,8 @@ def read_post_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Concatenate headered UTF-8 CSV exports of posts; every value stays a string.
 
     Quoted fields may hold newlines and doubled quotes. Files whose headers differ are aligned by
-    column name, with missing columns null. Each row keeps its ``source_file``.
+    column name, with missing columns null; a path may also name a folder of files with the same header.
+    Each row keeps its ``source_file`` and its number there, ``line_number``, from 1 for the first row.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -64,4 +65,7 @@ def read_post_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     for name in POST_FIELDS:
         if name not in combined.columns:
             combined = combined.withColumn(name, F.lit(None).cast("string"))
-    return combined
+    # A file whose fields may hold newlines is read by one task, in order.
+    in_file = Window.partitionBy("source_file").orderBy("_read_order")
+    return (combined.withColumn("_read_order", F.monotonically_increasing_id())
+            .withColumn("line_number", F.row_number().over(in_file)).drop("_read_order"))

@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from terrace.operators import football as fb
+from terrace.operators.basketball import repair_game_log
 from terrace.plans import standings
+from terrace.plans.posts import publish_post_backfill
 from terrace.session import table_location
 from terrace.schemas import GAME_LOG_SCHEMA
 from terrace.sources.game_log import read_game_log_csv
@@ -52,6 +54,28 @@ def test_post_csv_exports_with_quotes_newlines_and_other_headers(spark, tmp_path
     assert rows["Ashdown City"].retweet_count is None and rows["Ashdown City"].text == "short"
 
 
+def test_backfill_from_csv_exports(spark, tmp_path):
+    # Made-up export file for the test, with a repeated header line and a row without a file name.
+    (tmp_path / "a.csv").write_text(
+        "file_name,location,screenname,search_query,text,retweet_count\nHarbor City,,fan1,q,\"one\ntwo\",3\n"
+        "file_name,location,screenname,search_query,text,retweet_count\n,,fan2,q,lost,1\nHarbor City,,fan3,q,last,2\n",
+        encoding="utf-8")
+    rows = publish_post_backfill(spark, str(tmp_path), f"{tmp_path}/topics", exports=str(tmp_path / "a.csv")).collect()
+    assert sorted((r.line_number, r.topic, json.loads(r.value)["text"]) for r in rows) == [
+        (1, "Harbor_City", "one\ntwo"), (4, "Harbor_City", "last")]
+    assert spark.read.parquet(f"{tmp_path}/topics").count() == 2
+
+
+def test_standings_from_csv_and_repaired_logs(spark, odd, tmp_path):
+    read_table(spark, odd, "game_log").write.option("header", True).csv(str(tmp_path / "games"))
+    from_csv = standings.basketball_standings(spark, odd, read_game_log_csv(spark, str(tmp_path / "games")))
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, standings.basketball_standings(spark, odd).collect()))
+    repaired = standings.repair_game_log(spark, odd)
+    again = repair_game_log(repaired)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, repaired.collect()))
+    assert standings.basketball_standings(spark, odd, repaired).count() > 0
+
+
 def test_jdbc_overwrite_append_and_read(spark, odd):
     url = "jdbc:derby:memory:terrace_io;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}

@@ -59,3 +59,21 @@ def test_raw_text_agreement(spark, sf001):
     majority = majority_labels(read_table(spark, sf001, "post_labels"), KEY)
     joined = posts.score_raw_post_text(spark, sf001).join(majority.withColumnRenamed("label", "truth"), KEY)
     assert joined.agg(F.avg((F.col("label") == F.col("truth")).cast("double"))).first()[0] >= 0.6
+
+
+def test_trained_scorer_is_saved_and_used(spark, sf01):
+    rows = posts.train_sentiment_scorer(spark, sf01).cache()
+    held_out = rows.filter("held_out")
+    assert 0.1 <= held_out.count() / rows.count() <= 0.4
+    assert held_out.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0] >= 0.7
+    per_text = rows.groupBy("clean_text").agg(F.count_distinct("held_out", "predicted_label", "confidence").alias("n"))
+    assert per_text.filter("n > 1").count() == 0
+    scored = posts.score_posts_sentiment(spark, sf01).select(*KEY, "sentiment_label")
+    joined = rows.join(scored, KEY)
+    assert joined.count() == rows.count() and joined.filter("predicted_label != sentiment_label").count() == 0
+
+
+def test_scoring_loads_the_saved_scorer(spark, sf001, monkeypatch):
+    posts.clean_text_scorer(spark, sf001)
+    monkeypatch.setattr(posts, "_train_clean_text_scorer", lambda *_: pytest.fail("trained again"))
+    assert posts.score_posts_sentiment(spark, sf001).count() > 0
