@@ -29,11 +29,13 @@ JOBS = {
     "playoff_splits": standings.playoff_splits,
     "franchise_history": standings.franchise_history,
     "franchise_code_changes": standings.franchise_code_changes,
+    "repair_game_log": standings.repair_game_log,
     "best_seasons": standings.best_seasons,
     "basketball_team_season_detail": standings.basketball_team_season_detail,
     "parse_post_records": posts.parse_post_records,
     "rejected_post_records": posts.rejected_post_records,
     "clean_post_text": posts.clean_post_text,
+    "train_sentiment_scorer": posts.train_sentiment_scorer,
     "score_posts_sentiment": posts.score_posts_sentiment,
     "score_raw_post_text": posts.score_raw_post_text,
     "sentiment_label_agreement": posts.sentiment_label_agreement,
@@ -49,6 +51,7 @@ JOBS = {
     "recent_sentiment_mix": posts.recent_sentiment_mix,
     "team_sentiment_shares": reports.team_sentiment_shares,
     "team_signals": reports.team_signals,
+    "matchday_sentiment": reports.matchday_sentiment,
     "weekly_mentions": reports.weekly_mentions,
     "team_engagement_trend": reports.team_engagement_trend,
     "approx_distinct_fans": reports.approx_distinct_fans,
@@ -71,6 +74,7 @@ JOBS = {
     "stream_recent_sentiment_mix": feeds.stream_recent_sentiment_mix,
     "stream_all_teams_feed": feeds.stream_all_teams_feed,
     "stream_weekly_mentions": counts.stream_weekly_mentions,
+    "stream_sentiment_spikes": counts.stream_sentiment_spikes,
 }
 
 
