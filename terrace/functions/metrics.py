@@ -1,8 +1,8 @@
 """Arithmetic shared by standings and reports.
 
 Two rounding rules are used on purpose. Stored standings round half away from zero (``round``,
-on the decimal form of the double). Report figures round half to even on the binary value:
-``rint(x * 10^d) / 10^d``, so 81.25 shows as 81.2.
+on the decimal form of the double). Report figures round half to even on the double's own value, so
+81.25 shows as 81.2, but 31.650000000000002 as 31.7.
 """
 
 from __future__ import annotations
@@ -43,9 +43,19 @@ def match_result(scored: Column, conceded: Column) -> Column:
 
 
 def report_round(value: Column, places: int) -> Column:
-    """Round half to even, as report figures are shown."""
-    scale = float(10 ** places)
-    return F.rint(value * F.lit(scale)) / F.lit(scale)
+    """Round half to even on the double's own value, as report figures are shown.
+
+    Scaling a double can turn a value just beside a half into that half. What the product lost is found
+    exactly from the upper and lower half of the value's bits (Dekker) and decides such cases.
+    """
+    scale = F.lit(float(10 ** places))
+    scaled, spread = value * scale, value * F.lit(2.0 ** 27 + 1)
+    upper = spread - (spread - value)
+    lost = (upper * scale - scaled) + (value - upper) * scale
+    below = F.floor(scaled).cast("double")
+    beside_half = (scaled - below == 0.5) & (lost != 0)
+    rounded = F.when(beside_half, below + (lost > 0).cast("double")).otherwise(F.rint(scaled)) / scale
+    return F.when(F.abs(scaled) < 2.0 ** 53, rounded).otherwise(value)  # larger ones have no further places
 
 
 def signed_percent(change: Column) -> Column:

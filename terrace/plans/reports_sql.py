@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the signal and report jobs, over tables registered as views
-under their names. Report figures round half to even (``round_even``)."""
+under their names. Report figures round half to even on the exact value of the double, as number
+formatting does."""
 
 from terrace.plans.posts_sql import RECORD_TEXT, resolve_sql
 from terrace.plans.standings_sql import (FOOTBALL_STANDINGS_CTE, MATCH_FILE_STATUS_CTE, TEAM_SEASON_CTE,
@@ -193,13 +194,17 @@ def _whole_product(base: str, constant: float, per_win_ratio: float) -> str:
     return f"CAST({base} AS DOUBLE) * {hundredths} / ({games} * 100)"
 
 
+def _rounded(value: str, places: int) -> str:
+    return f"CAST(format('{{:.{places}f}}', CAST({value} AS DOUBLE)) AS DOUBLE)"
+
+
 def _metrics(sport: dict, cap: int) -> str:
     index = f"({sport['a']} + {sport['b']} * w + so)"
     engagement = "(be * (1 + w))"
     return f"""
-       round_even({engagement}, 0) AS fan_engagement,
-       round_even({index}, 1) AS sentiment_score,
-       round_even(w * 40 + {index} / 100 * 30 + least({engagement} / {cap}, 1) * 30, 1) AS sponsorship_value_score,
+       {_rounded(engagement, 0)} AS fan_engagement,
+       {_rounded(index, 1)} AS sentiment_score,
+       {_rounded(f'w * 40 + {index} / 100 * 30 + least({engagement} / {cap}, 1) * 30', 1)} AS sponsorship_value_score,
        CASE WHEN w > {sport['up']} THEN 'up' WHEN w < {sport['down']} THEN 'down' ELSE 'stable' END AS growth_trend,
        CAST(floor({_whole_product('be', sport['reach'], sport['reach'])}) AS BIGINT) AS market_reach,
        CAST({sport['ppw']} * coalesce(wins, 0) + coalesce(draws, 0) AS BIGINT) AS points"""
@@ -239,7 +244,7 @@ FROM m
 def _profile_select(sport: dict, default: str) -> str:
     return f"""SELECT {sport['key']}, {sport['name'].format(d=default)} AS team_name, games_played,
        CAST(coalesce(wins, 0) AS BIGINT) AS wins, CAST(coalesce(losses, 0) AS BIGINT) AS losses, points,
-       round_even(w, 3) AS win_percentage, sponsorship_value_score, fan_engagement, sentiment_score,
+       {_rounded('w', 3)} AS win_percentage, sponsorship_value_score, fan_engagement, sentiment_score,
        growth_trend, market_reach
 FROM (SELECT *, {_metrics(sport, sport['prof_cap'])} FROM rows)"""
 

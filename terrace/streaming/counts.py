@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.operators import posts as ops
 from terrace.operators.aliases import resolve_names
 from terrace.operators.social import (LABEL_COUNTS, _with_shares, envelope_facts, negative_spikes,
                                       weekly_mentions_from_counts)
-from terrace.functions.time import utc_day, week_start_day
-from terrace.sources.tables import read_table, read_written
+from terrace.functions.time import day_start, utc_day, week_start_day
+from terrace.sources.tables import read_table
 from terrace.streaming.common import (Snapshots, StreamJob, StreamSettings, drop_stream_redeliveries, finish, prepare,
                                       record_stream)
 
-ENVELOPE_KEY = ["original_topic", "partition", "offset"]
-
-
 def _dims(spark, tables_dir):
     return read_table(spark, tables_dir, "team_aliases"), read_table(spark, tables_dir, "teams")
 
@@ -81,54 +78,58 @@ def stream_sentiment_spikes(spark: SparkSession, tables_dir: str, min_posts: int
     return finish(build_stream_sentiment_spikes(spark, tables_dir, settings, min_posts, factor))
 
 
-def weekly_count_stream(records: DataFrame, aliases: DataFrame, teams: DataFrame, lateness: str) -> DataFrame:
-    """Posts per canonical team and Monday-based UTC week, each week emitted once it closes.
-
-    A record more than ``lateness`` behind the newest log time seen may be dropped; copies of a
-    record within that allowance count once.
-    """
-    timed = (ops.envelopes(records, dedupe=False).withWatermark("log_time", lateness)
-             .dropDuplicatesWithinWatermark(ENVELOPE_KEY))
-    resolved = resolve_names(timed.select("topic", "log_time"), "topic", aliases, teams)
-    weekly = resolved.groupBy("canonical_team", F.window("log_time", "7 days", startTime="4 days").alias("w"))
-    return weekly.agg(F.count(F.lit(1)).alias("posts")).select(
-        "canonical_team", week_start_day(utc_day(F.col("w.start"))).alias("week"), "posts")
-
+# Weekly counts as a stream keeps them: one row per topic, log partition and week once that week is closed
+# (``posts``), and one per range of offsets before (``seen``, a bit for each record). ``newest`` is a log time.
+WEEK_PROGRESS = ("original_topic string, partition int, topic string, week int, offsets bigint, seen binary, "
+                 "posts bigint, newest timestamp")
+PARTITION_WEEK = ["original_topic", "partition", "topic", "week"]
 
-def _aggregate_operator(spark: SparkSession, checkpoint: str) -> int:
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    saves = meta.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").collect()
-    return saves[0][0]
 
+def add_to_weeks(kept: DataFrame, arrived: DataFrame, lateness: str) -> DataFrame:
+    """``kept`` (columns WEEK_PROGRESS) with the envelopes ``arrived`` counted.
 
-def open_weeks(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Weeks still open when the stream stopped, read from the aggregate's state store."""
-    state = (spark.read.format("statestore")
-             .option("operatorId", _aggregate_operator(spark, checkpoint)).load(checkpoint))
-    return state.select(F.col("key.canonical_team").alias("canonical_team"),
-                        week_start_day(utc_day(F.col("key.window.start"))).alias("week"),
-                        F.col("value.count").alias("posts"))
+    Each partition of a topic has its own progress: its newest log time. One that is read long after the others
+    loses nothing. A week closes for a partition that is ``lateness`` past the week's end; what comes for it later
+    is dropped. In weeks that are open a record counts once, however often it is delivered.
+    """
+    closed, still_open = kept.filter("seen is null"), kept.filter("seen is not null").drop("posts")
+    fresh = (arrived.withColumns({"week": week_start_day(utc_day(F.col("log_time"))),
+                                  "offsets": F.bitmap_bucket_number("offset")})
+             .groupBy(*PARTITION_WEEK, "offsets")
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("seen"), F.max("log_time").alias("newest"))
+             .join(closed.select(*PARTITION_WEEK), PARTITION_WEEK, "left_anti"))
+    merged = (fresh.unionByName(still_open).groupBy(*PARTITION_WEEK, "offsets")
+              .agg(F.bitmap_or_agg("seen").alias("seen"), F.max("newest").alias("newest")))
+    progress = F.max("newest").over(Window.partitionBy("original_topic", "partition"))
+    closes = day_start(F.col("week") + F.lit(7)) + F.expr(f"INTERVAL {lateness}") <= F.col("progress")
+    merged = merged.withColumn("progress", progress).withColumn("closes", closes)
+    closing = (merged.filter("closes").groupBy(*PARTITION_WEEK)
+               .agg(F.sum(F.bitmap_count("seen")).alias("posts"), F.max("newest").alias("newest")))
+    return (closed.unionByName(closing, allowMissingColumns=True)
+            .unionByName(merged.filter("not closes").drop("progress", "closes"), allowMissingColumns=True))
 
 
 def build_stream_weekly_mentions(spark: SparkSession, tables_dir: str, settings: StreamSettings,
                                  lateness: str = "3 days") -> StreamJob:
     """Weekly scored-post counts per canonical team from the stream, with week-on-week change.
 
-    Closed weeks come from the stream's output; weeks still open are read from the aggregate's
-    state, which is what closing them will emit.
+    Every micro-batch writes the counts as they stand (see :func:`add_to_weeks`). A week that is closed keeps
+    only its count; the result also holds the weeks that are still open.
     """
     aliases, teams = _dims(spark, tables_dir)
-    weekly = weekly_count_stream(record_stream(spark, tables_dir, settings), aliases, teams, lateness)
-    path = f"{settings.output}/weeks"
+    records = ops.envelopes(record_stream(spark, tables_dir, settings), dedupe=False)
+    weeks = Snapshots(spark, f"{settings.output}/weeks", WEEK_PROGRESS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        weeks.write(add_to_weeks(weeks.before(batch_id), batch, lateness), batch_id)
 
     def result() -> DataFrame:
-        closed = read_written(spark, path, "canonical_team string, week int, posts bigint")
-        counts = closed.unionByName(open_weeks(spark, settings.checkpoint).select(
-            "canonical_team", "week", F.col("posts").cast("bigint").alias("posts")))
-        return weekly_mentions_from_counts(counts)
+        posts = F.sum(F.coalesce("posts", F.bitmap_count("seen"))).alias("posts")
+        resolved = resolve_names(weeks.latest().groupBy("topic", "week").agg(posts), "topic", aliases, teams)
+        return weekly_mentions_from_counts(resolved.groupBy("canonical_team", "week").agg(F.sum("posts").alias("posts")))
 
-    return StreamJob(weekly.writeStream.outputMode("append").format("parquet").option("path", path), settings,
-                     result)
+    stream = records.select("original_topic", "partition", "topic", "offset", "log_time")
+    return StreamJob(stream.writeStream.foreachBatch(write), settings, result)
 
 
 def stream_weekly_mentions(spark: SparkSession, tables_dir: str, lateness: str = "3 days",

@@ -1,7 +1,9 @@
 """Stream jobs: the final result equals the batch job's, in one run and when resumed."""
 
 from collections import Counter
+from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from terrace.streaming import counts, feeds, scoring
 from terrace.plans.reports_sql import SENTIMENT_SPIKES_SQL
 from terrace.streaming.common import Snapshots
 from tests.oracle import assert_matches_sql, spark_rows
-from tests.streams import run_in_two_rounds
+from tests.streams import land, run_in_two_rounds, settings_for
 
 
 def same_rows(left, right):
@@ -34,6 +36,33 @@ def test_weekly_stream_equals_batch_weeks(spark, request, tables):
     same_rows(counts.stream_weekly_mentions(spark, tables_dir), reports.weekly_mentions(spark, tables_dir))
 
 
+def test_weekly_stream_counts_topics_that_are_read_one_after_another(spark, sf001, tmp_path):
+    log = pq.read_table(f"{sf001}/post_records.parquet").sort_by([("topic", "descending"), ("offset", "ascending")])
+    size = -(-log.num_rows // 4)
+    land(f"{tmp_path}/log", [log.slice(k * size, size) for k in range(4)], 0)
+    stream = counts.stream_weekly_mentions(spark, sf001, settings=settings_for(str(tmp_path)))
+    same_rows(stream, reports.weekly_mentions(spark, sf001))
+
+
+def test_weeks_close_by_the_progress_of_their_own_partition(spark):
+    def add(kept, *records):
+        rows = [("cleaned_A", part, "A", offset, datetime(2026, 9, day, tzinfo=timezone.utc)) for part, offset, day in records]
+        arrived = spark.createDataFrame(rows, "original_topic string, partition int, topic string, offset bigint, log_time timestamp")
+        return counts.add_to_weeks(kept, arrived, "3 days")
+
+    def weeks(kept):
+        return sorted((r.partition, r.week - 20696, r.posts, r.n) for r in kept.select(
+            "partition", "week", "posts", F.bitmap_count("seen").alias("n")).collect())
+
+    # 7 September 2026 is a Monday, day 20703. Offset 1 comes twice, once in a later batch.
+    first = add(spark.createDataFrame([], counts.WEEK_PROGRESS), (0, 1, 1), (0, 2, 2), (0, 3, 9))
+    assert weeks(first) == [(0, 0, None, 2), (0, 7, None, 1)]
+    second = add(first, (0, 1, 1), (0, 4, 6), (0, 5, 10))
+    assert weeks(second) == [(0, 0, 3, None), (0, 7, None, 2)]
+    third = add(second, (0, 6, 1), (1, 1, 1))
+    assert weeks(third) == [(0, 0, 3, None), (0, 7, None, 2), (1, 0, None, 1)]
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_latest_stream_buffers_equal_batch_top20(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)

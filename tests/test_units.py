@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from terrace.functions.metrics import report_round
 from terrace.functions.text import clean_text
 from terrace.functions.time import iso_utc, relative_age
 from terrace.operators import basketball as bb
@@ -313,3 +314,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_report_figures_round_half_to_even_on_the_exact_value(spark):
+    values = [31.650000000000002, 81.25, 81.35, 0.35, 0.1625, 0.0625, 2.5, 3.5, -1.5, -0.35, 0.0, 107119.5, 1e15 + 0.5]
+    values += [won / games for games in (16, 48, 80, 82) for won in range(games + 1)]
+    values += [55 + 35 * won / 40 + k / 7 for won in range(41) for k in range(5)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(
+        "v", *[report_round(F.col("v"), places).alias(str(places)) for places in (0, 1, 3)]).collect()
+    for row in rows:
+        assert [row["0"], row["1"], row["3"]] == [round(row["v"], places) for places in (0, 1, 3)], row["v"]
+
+
+def test_report_figures_without_a_value_stay_null(spark):
+    assert spark.range(1).select(report_round(F.lit(None).cast("double"), 1)).first()[0] is None
