@@ -108,13 +108,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   settings: KernelSettings = KernelSettings()) -> LanguageModel:
     """Learn from a sample of the labelled rows; rows without a label or a letter are left out.
 
-    Of each language about ``per_language`` texts are drawn by a hash of the text, so reruns agree. Only
-    their n-gram sets, of a fixed size each, come to the driver. Without any labelled row every text will
-    be ``und``.
+    Of each language about ``per_language`` different texts are drawn by a hash of the text, so reruns agree;
+    a text counts once, however many copies it has. Only the n-gram sets, of a fixed size each, come to the
+    driver. Without any labelled row every text will be ``und``.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter(
         "lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    counts = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(different).collect()}
     if not counts:
         return LanguageModel(settings, (), np.empty((0, settings.slots), np.float32), np.empty((0, 0), np.float32))
     rate = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, settings.per_language / n)])
@@ -127,7 +128,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 [batch.column(0), pa.array([row.tobytes() for row in found], pa.binary())], ["lang", "grams"])
 
     sample = (rows.filter(draw < F.element_at(rate, F.col("lang"))).mapInArrow(sets, "lang string, grams binary")
-              .toPandas().sort_values(["lang", "grams"]))
+              .distinct().toPandas().sort_values(["lang", "grams"]))
     found = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1)
     some = found.any(1)
     return LanguageModel.fit(found[some].astype(np.float32), sample["lang"][some].tolist(), settings)
