@@ -7,7 +7,8 @@ fill the budget. Better documents so tend to come first, and u is a hash of the
 
 The key at which a source's budget is full is found by narrowing an interval of keys: each step sums
 words per source and slice of the interval, and only the slice in which the running total passes the
-budget is looked at again. No source is ever sorted as a whole, so one may hold most of the corpus.
+budget is looked at again. The few words then missing come from the document that fits them best. No source
+is ever sorted as a whole, so one may hold most of the corpus.
 """
 
 from __future__ import annotations
@@ -70,11 +71,23 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float, m
             .select("source", "source_size", "target"))
 
 
-def _narrowed(facts: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One step of the search: per source the slice of its interval in which the budget is full.
+def _last_document(facts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per source the document beyond its cut whose size comes nearest to the words still wanted, if taking it
+    leaves the total nearer to the budget; of equal ones the first drawn."""
+    gap = F.abs(F.col("size") - F.col("wanted"))
+    return (facts.join(lookup(ends), F.col("source").eqNullSafe(F.col("cut_source")))
+            .filter((F.col("key") >= F.col("cut")) & (gap < F.col("wanted")))
+            .groupBy("source").agg(F.min(F.struct(gap.alias("gap"), "key", "id")).alias("last"))
+            .select(F.col("source").alias("last_source"), F.col("last.id").alias("last_id")))
 
-    A slice counts as a whole only if that brings the total nearer to the budget.
-    """
+
+def _times(epochs: Column, key: Column, cut: Column, doc_id: Column, last_id: Column) -> Column:
+    """How often a document is taken."""
+    return epochs + ((key < cut) | F.coalesce(doc_id == last_id, F.lit(False))).cast("long")
+
+
+def _narrowed(facts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One step of the search: per source the slice of its interval in which the budget is full."""
     place = F.floor((F.col("key") - F.col("low")) / F.col("width"))
     inside = (facts.join(lookup(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
               .filter((F.col("key") >= F.col("low")) & (F.col("key") < F.col("low") + SLICES * F.col("width")))
@@ -88,8 +101,7 @@ def _narrowed(facts: DataFrame, cuts: DataFrame) -> DataFrame:
     return saved(passed.select(
         "cut_source", (F.col("low") + F.col("at.slice") * F.col("width")).alias("low"),
         (F.col("width") / SLICES).alias("width"),
-        (F.col("budget") - F.col("at.running") + F.col("at.words")).alias("budget"),
-        F.col("at.words").alias("words")))
+        (F.col("budget") - F.col("at.running") + F.col("at.words")).alias("budget")))
 
 
 def mixing_plan(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_epochs: float = 2.0,
@@ -98,8 +110,9 @@ def mixing_plan(docs: DataFrame, weights: list[float], total_share: float = 1.5,
     """The documents' facts and the decision for each source.
 
     Facts: ``id``, ``source``, ``size`` (words) and ``key``, one row per document. Decisions, one row per
-    source: ``source_size``, ``target`` (words), ``epochs`` (times every document is taken) and ``cut``
-    (documents with a smaller key are taken once more). Empty input gives empty tables.
+    source: ``source_size``, ``target`` (words), ``epochs`` (times every document is taken), ``cut`` (documents
+    with a smaller key are taken once more) and ``last_id`` (so is this one, whose size fills the budget best;
+    rows that repeat its id go with it). Empty input gives empty tables.
     """
     facts = saved(docs.select(
         F.col(doc_id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
@@ -113,11 +126,10 @@ def mixing_plan(docs: DataFrame, weights: list[float], total_share: float = 1.5,
                           ).filter("budget > 0")
     for _ in range(STEPS):
         cuts = _narrowed(facts, cuts)
-    # The last slice, as a rule one document, is taken if that leaves the total nearer to the budget.
-    cut = F.col("low") + F.when(F.col("budget") * 2 > F.col("words"), F.col("width") * SLICES).otherwise(0.0)
-    ends = cuts.select("cut_source", cut.alias("cut"))
+    ends = cuts.select("cut_source", F.col("low").alias("cut"), F.col("budget").alias("wanted"))
     decisions = (targets.join(ends, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-                 .select("source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(0.0)).alias("cut")))
+                 .join(_last_document(facts, ends), F.col("source").eqNullSafe(F.col("last_source")), "left")
+                 .select("source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(0.0)).alias("cut"), "last_id"))
     return facts, saved(decisions)
 
 
@@ -126,7 +138,7 @@ def mixture_report(docs: DataFrame, weights: list[float], **options) -> DataFram
     ``times``. Every row of ``docs`` is there once; options as in `mixing_plan`."""
     facts, decisions = mixing_plan(docs, weights, **options)
     decisions = lookup(decisions.withColumnRenamed("source", "its_source"))
-    times = F.col("epochs") + (F.col("key") < F.col("cut")).cast("long")
+    times = _times(F.col("epochs"), F.col("key"), F.col("cut"), F.col("id"), F.col("last_id"))
     return (facts.join(decisions, F.col("source").eqNullSafe(F.col("its_source")))
             .select("id", "source", "size", "source_size", "target", times.alias("times")))
 
@@ -138,11 +150,11 @@ def mixed(docs: DataFrame, weights: list[float], text: str = "text", doc_id: str
     The decision for a source is broadcast and applied where documents are read: texts are not shuffled.
     """
     _, decisions = mixing_plan(docs, weights, text=text, doc_id=doc_id, source=source, seed=seed, **options)
-    its_source, epochs, cut, copy = free_names(docs, "_source", "_epochs", "_cut", "_copy")
+    its_source, epochs, cut, last_id, copy = free_names(docs, "_source", "_epochs", "_cut", "_last_id", "_copy")
     decisions = lookup(decisions.select(F.col("source").alias(its_source), F.col("epochs").alias(epochs),
-                                        F.col("cut").alias(cut)))
+                                        F.col("cut").alias(cut), F.col("last_id").alias(last_id)))
     key = sampling_key(F.col(doc_id), quality_weight(F.col(text)), seed)
-    times = F.col(epochs) + (key < F.col(cut)).cast("long")
+    times = _times(F.col(epochs), key, F.col(cut), F.col(doc_id), F.col(last_id))
     return (docs.join(decisions, F.col(source).eqNullSafe(F.col(its_source)))
             .withColumn(copy, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
