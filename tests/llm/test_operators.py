@@ -266,3 +266,11 @@ def test_text_hashes_do_not_depend_on_the_batch():
         alone = near_dedup.hash_words(pa.array([text], pa.string()))
         assert whole.hashes[whole.bounds[k]:whole.bounds[k + 1]].tolist() == alone.hashes.tolist()
     assert whole.hashes[0] == whole.hashes[2] and len(set(whole.hashes.tolist())) == 3
+
+
+def test_licenses_that_differ_in_a_word_are_told_apart(spark):
+    lines = [(texts[0], name) for name, texts in licenses.LICENSE_TEMPLATES.items()]
+    docs = spark.createDataFrame([(k, f"Made-up words before. {line} And after.") for k, (line, _) in enumerate(lines)],
+                                 "doc_id long, text string")
+    found = {(r["id"], r["license"]) for r in licenses.find_licenses(docs).collect()}
+    assert found == {(k, name) for k, (_, name) in enumerate(lines)}
