@@ -2,7 +2,8 @@
 
 Rules name a host and the start of a path. Urls that no rule fits are judged by their template: the url's
 path with its variable segments replaced by a wildcard. Branches below the same parent whose labelled
-urls are bad equally often are merged, and a template is rejected if enough of its labelled urls are bad.
+urls are bad equally often are merged, and a template is rejected if enough of its own labelled urls are bad; one without labels is
+allowed.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ class TreeSettings:
     levels: segments of a path that the tree tells apart; those after them count as one.
     most_branches: a segment with more different values than this below one parent is variable.
     similar: branches whose shares of bad urls differ by fewer standard errors are merged.
-    prior_count: labelled urls that the overall share of bad urls counts for in each template.
-    reject_from: smoothed share of bad urls from which a template is rejected.
+    prior_count: labelled urls, half of them bad, that are added to those of each template, so that a few
+    labels don't reject it.
+    reject_from: share of bad urls, with the added ones, from which a template is rejected.
     """
     levels: int = 3
     most_branches: int = 50
@@ -103,11 +105,13 @@ def judged_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -
     for level in range(settings.levels):
         shapes = _branch(shapes, level, settings)
     shapes = saved(shapes)
-    prior = shapes.agg((F.sum("bad") + 1) / (F.sum("labelled") + 2)).first()[0] or 0.5
-    purity = ((F.sum("bad") + settings.prior_count * prior) / (F.sum("labelled") + settings.prior_count))
-    templates = shapes.groupBy("host", "template").agg(purity.alias("bad_share"))
+    # Not smoothed towards the share among all labels: that tells how many of the rules block, not what
+    # is known of a template.
+    share = (F.sum("bad") + settings.prior_count / 2) / (F.sum("labelled") + settings.prior_count)
+    templates = shapes.groupBy("host", "template").agg(F.when(F.sum("labelled") > 0, share).alias("bad_share"))
+    rejected = F.coalesce(F.col("bad_share") >= settings.reject_from, F.lit(False))
     return shapes.join(templates, ["host", "template"]).select(
-        "host", "shape", "template", "bad_share", (F.col("bad_share") >= settings.reject_from).alias("rejected"))
+        "host", "shape", "template", "bad_share", rejected.alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], settings: TreeSettings = TreeSettings(),
@@ -115,8 +119,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], settings: TreeSettings = Tre
     """A verdict for every row: ``page_id``, ``host``, ``path``, ``rule``, ``template``, ``bad_share`` and
     ``verdict`` (``allow`` or ``block``).
 
-    The rules' verdicts also serve as the labels from which templates are judged. A null url, or one
-    without ``://``, has an empty host and path and is judged like any other.
+    The rules' verdicts also serve as the labels from which templates are judged; ``bad_share`` is null for
+    a template without labels. A null url, or one without ``://``, has an empty host and path and is judged
+    like any other.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))

@@ -198,6 +198,15 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_urls_without_labels_are_allowed_when_most_labels_are_bad(spark):
+    rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "org", "/fr/")]
+    urls = [f"http://h{k % 9}.net/a/{k}" for k in range(95)] + [f"http://a.org/fr/{k}" for k in range(5)]
+    clean = ["http://b.com/news/1", "http://c.com/", "http://a.org/en/1", None]
+    pages = spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [found[k] for k in range(len(found))] == ["block"] * 95 + ["allow"] * 9
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä\r\n\r\nWARC/1.1</p>", "", None, "<p>same</p>", "<p>same</p>", "<p>same</p>", "x" * 3_000_000]
     pages = spark.createDataFrame([(k, f"http://h/{k}\nX: y", h) for k, h in enumerate(html)], "page_id long, url string, html string")
