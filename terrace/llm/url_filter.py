@@ -18,6 +18,8 @@ from terrace.llm.common import lookup, saved
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 WILDCARD = "*"
+# Stands for all branches that labels don't set apart. No path holds it, so it is never a branch's own name.
+OTHERS = "?"
 
 
 @dataclass(frozen=True)
@@ -33,14 +35,14 @@ class TreeSettings:
     """How templates are built and judged.
 
     levels: segments of a path that the tree tells apart; those after them count as one.
-    most_branches: a segment with more different values than this below one parent is variable.
+    alike: labelled branches below one parent from which they can speak for those without labels.
     similar: branches whose shares of bad urls differ by fewer standard errors are merged.
     prior_count: labelled urls, half of them bad, that are added to those of each template, so that a few
     labels don't reject it.
     reject_from: share of bad urls, with the added ones, from which a template is rejected.
     """
     levels: int = 3
-    most_branches: int = 50
+    alike: int = 6
     similar: float = 2.0
     prior_count: float = 4.0
     reject_from: float = 0.8
@@ -72,24 +74,24 @@ def path_shape(path: Column) -> Column:
 
 
 def _branch(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's ``template`` by its segment at ``level``, or by the wildcard if the segment is
-    variable or its branch is like those beside it."""
+    """Extend each shape's ``template`` by its segment at ``level`` if the branch's labels set it apart from
+    those beside it, else by the name that all other branches share."""
     segment = F.coalesce(F.get(F.split(F.ltrim("shape", F.lit("/")), "/"), F.lit(level)), F.lit(""))
     rows = shapes.withColumn("segment", segment)
     branches = rows.groupBy("host", "template", "segment").agg(
         F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
     parents = branches.groupBy("host", "template").agg(
-        F.count(F.lit(1)).alias("branches"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+        F.count_if(F.col("n") > 0).alias("known"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
     other_n, other_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
     share = F.col("all_k") / F.greatest("all_n", F.lit(1))
     error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01))
                    * (1 / F.greatest("n", F.lit(1)) + 1 / F.greatest(other_n, F.lit(1))))
     differs = F.abs(F.col("k") / F.greatest("n", F.lit(1)) - other_k / F.greatest(other_n, F.lit(1))) / error
-    # Without labels on one side there is no sign that branches are alike, so labelled ones stay apart.
-    apart = (F.col("n") > 0) & ((other_n == 0) | (differs >= settings.similar))
-    named = (F.col("branches") <= settings.most_branches) & (apart | (F.col("segment") == ""))
+    # A few labelled branches are no sign that those without labels are like them, so they stay apart.
+    apart = (F.col("n") > 0) & ((F.col("known") < settings.alike) | (differs >= settings.similar))
+    named = apart | (F.col("segment") == "")
     names = (branches.join(parents, ["host", "template"])
-             .select("host", "template", "segment", F.when(named, F.col("segment")).otherwise(WILDCARD).alias("name")))
+             .select("host", "template", "segment", F.when(named, F.col("segment")).otherwise(OTHERS).alias("name")))
     return (rows.join(names, ["host", "template", "segment"])
             .withColumn("template", F.concat("template", F.lit("/"), "name")).drop("segment", "name"))
 

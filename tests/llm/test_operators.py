@@ -207,6 +207,16 @@ def test_urls_without_labels_are_allowed_when_most_labels_are_bad(spark):
     assert [found[k] for k in range(len(found))] == ["block"] * 95 + ["allow"] * 9
 
 
+def test_bad_sections_stay_apart_however_many_others_there_are(spark):
+    rules = [url_filter.Rule("block", "a.com", "/de/"), url_filter.Rule("block", "a.com", "/1/"),
+             url_filter.Rule("allow", "org", "/")]
+    urls = [f"http://a.com/{part}/{k}" for part in ("de", "1") for k in range(30)]
+    clean = [f"http://a.com/section-{'x' * k}/{k}" for k in range(60)] + ["http://b.org/"] * 60
+    pages = spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [found[k] for k in range(len(found))] == ["block"] * 60 + ["allow"] * 120
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä\r\n\r\nWARC/1.1</p>", "", None, "<p>same</p>", "<p>same</p>", "<p>same</p>", "x" * 3_000_000]
     pages = spark.createDataFrame([(k, f"http://h/{k}\nX: y", h) for k, h in enumerate(html)], "page_id long, url string, html string")
