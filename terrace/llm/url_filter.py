@@ -9,6 +9,7 @@ allowed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,12 @@ class Rule:
 class TreeSettings:
     """How templates are built and judged.
 
-    levels: segments of a path that the tree tells apart; those after them count as one.
     alike: labelled branches below one parent from which they can speak for those without labels.
     similar: branches whose shares of bad urls differ by fewer standard errors are merged.
     prior_count: labelled urls, half of them bad, that are added to those of each template, so that a few
     labels don't reject it.
     reject_from: share of bad urls, with the added ones, from which a template is rejected.
     """
-    levels: int = 3
     alike: int = 6
     similar: float = 2.0
     prior_count: float = 4.0
@@ -75,13 +74,19 @@ def path_shape(path: Column) -> Column:
 
 def _branch(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Extend each shape's ``template`` by its segment at ``level`` if the branch's labels set it apart from
-    those beside it, else by the name that all other branches share."""
-    segment = F.coalesce(F.get(F.split(F.ltrim("shape", F.lit("/")), "/"), F.lit(level)), F.lit(""))
-    rows = shapes.withColumn("segment", segment)
+    those beside it, else by the name that all other branches share.
+
+    Where a further segment can't change a verdict, the template stays: without bad urls, with bad ones only,
+    and for a single shape. ``growing`` tells which shapes go on to the next level.
+    """
+    segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+    rows = shapes.drop("growing").withColumn("segment", segment)
     branches = rows.groupBy("host", "template", "segment").agg(
-        F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+        F.sum("labelled").alias("n"), F.sum("bad").alias("k"), F.sum("urls").alias("urls"),
+        F.count(F.lit(1)).alias("shapes"))
     parents = branches.groupBy("host", "template").agg(
-        F.count_if(F.col("n") > 0).alias("known"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+        F.count_if(F.col("n") > 0).alias("known"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"),
+        ((F.sum("k") > 0) & (F.sum("k") < F.sum("urls")) & (F.sum("shapes") > 1)).alias("divided"))
     other_n, other_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
     share = F.col("all_k") / F.greatest("all_n", F.lit(1))
     error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01))
@@ -91,22 +96,32 @@ def _branch(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     apart = (F.col("n") > 0) & ((F.col("known") < settings.alike) | (differs >= settings.similar))
     named = apart | (F.col("segment") == "")
     names = (branches.join(parents, ["host", "template"])
-             .select("host", "template", "segment", F.when(named, F.col("segment")).otherwise(OTHERS).alias("name")))
+             .select("host", "template", "segment", "divided",
+                     F.when(named, F.col("segment")).otherwise(OTHERS).alias("name")))
+    longer = F.when(F.col("divided"), F.concat("template", F.lit("/"), "name")).otherwise(F.col("template"))
+    # A path that ends here takes part once more, as the branch without a name.
+    growing = F.col("divided") & (F.size("segments") > level)
     return (rows.join(names, ["host", "template", "segment"])
-            .withColumn("template", F.concat("template", F.lit("/"), "name")).drop("segment", "name"))
+            .withColumns({"template": longer, "growing": growing}).drop("segment", "name", "divided"))
 
 
 def judged_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """The template of every (``host``, ``shape``) and whether it is rejected.
+    """The template of every (``host``, ``shape``) and whether it is rejected. A template spells out as much of
+    a path as it takes to tell urls apart by their labels.
 
     ``urls`` has ``host``, ``shape`` and ``bad`` (true, false or null for urls without a label).
     """
     shapes = urls.groupBy("host", "shape").agg(
-        F.count("bad").alias("labelled"), F.sum(F.coalesce(F.col("bad").cast("long"), F.lit(0))).alias("bad"))
-    shapes = saved(shapes.withColumn("template", F.lit("")))
-    for level in range(settings.levels):
-        shapes = _branch(shapes, level, settings)
-    shapes = saved(shapes)
+        F.count(F.lit(1)).alias("urls"), F.count("bad").alias("labelled"),
+        F.sum(F.coalesce(F.col("bad").cast("long"), F.lit(0))).alias("bad"))
+    segments = F.filter(F.split("shape", "/"), lambda segment: segment != "")
+    growing = saved(shapes.withColumns({"template": F.lit(""), "segments": segments}))
+    grown, level = [], 0
+    while not grown or not growing.isEmpty():
+        longer = saved(_branch(growing, level, settings))
+        grown.append(longer.filter("not growing"))
+        growing, level = longer.filter("growing"), level + 1
+    shapes = reduce(DataFrame.union, grown)
     # Not smoothed towards the share among all labels: that tells how many of the rules block, not what
     # is known of a template.
     share = (F.sum("bad") + settings.prior_count / 2) / (F.sum("labelled") + settings.prior_count)

@@ -217,6 +217,15 @@ def test_bad_sections_stay_apart_however_many_others_there_are(spark):
     assert [found[k] for k in range(len(found))] == ["block"] * 60 + ["allow"] * 120
 
 
+def test_urls_are_told_apart_by_every_segment(spark):
+    rules = [url_filter.Rule("block", "a.com", "/a/b/c/d/bad/")]
+    urls = [f"http://a.com/a/b/c/d/bad/x/{k}" for k in range(30)]
+    clean = [f"http://a.com/a/b/c/d/{part}" for part in ("good/x/1", "good/", "", "bad")] + ["http://a.com/a"]
+    pages = spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [found[k] for k in range(len(found))] == ["block"] * 30 + ["allow"] * 5
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä\r\n\r\nWARC/1.1</p>", "", None, "<p>same</p>", "<p>same</p>", "<p>same</p>", "x" * 3_000_000]
     pages = spark.createDataFrame([(k, f"http://h/{k}\nX: y", h) for k, h in enumerate(html)], "page_id long, url string, html string")
