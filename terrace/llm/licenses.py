@@ -76,6 +76,16 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
     return matched, first, last
 
 
+def most_matches(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> int:
+    """How many template words have an equal word within the band: no alignment there matches more."""
+    low, high = shift - band, shift + len(template) + band
+    near = np.zeros(high - low, np.uint64)  # 0 for places outside the text
+    inside = words[max(low, 0):max(high, 0)]
+    near[max(-low, 0):max(-low, 0) + len(inside)] = inside
+    return int((np.lib.stride_tricks.sliding_window_view(near, 2 * band + 1)[:len(template)] == template[:, None])
+               .any(1).sum())
+
+
 class TemplateIndex:
     """Winnowed fingerprints of license templates, sorted for lookup."""
 
@@ -95,22 +105,28 @@ class TemplateIndex:
     def findings(self, words: np.ndarray) -> list[tuple[str, float, int, int, int]]:
         """License, coverage, matched words and first and last word of each passage like a template.
 
-        Where passages overlap, the one with more matched words stands, then the better covered one.
+        Where passages overlap, the one with more matched words stands, less those that the template or the
+        passage has alone; then the better covered one.
         """
         hashes, places = winnow(words, self.settings)
-        known = np.isin(hashes, self.values)
+        known = np.searchsorted(self.values, hashes, "right") > np.searchsorted(self.values, hashes)
         anchors = sorted({(text, int(place) - at) for value, place in zip(hashes[known].tolist(), places[known])
                           for text, at in self.places[value]})
         found, last = [], (-1, 0)
         for text, shift in anchors:
             if text == last[0] and shift - last[1] <= self.settings.band // 2:
                 continue
-            last = (text, shift)
             name, template = self.texts[text]
+            least, band = self.settings.coverage * len(template), self.settings.band
+            within = min(len(words), shift + len(template) + band) - max(shift - band, 0)
+            if within < least or most_matches(template, words, shift, band) < least:
+                continue
+            last = (text, shift)
             matched, first, end = align(template, words, shift, self.settings.band)
             if matched >= self.settings.coverage * len(template):
                 found.append((name, matched / len(template), matched, first, end))
-        found.sort(key=lambda f: (-f[2], -f[1], f[3], f[0]))
+        alone = lambda f: round(f[2] / f[1]) - f[2] + (f[4] - f[3] + 1) - f[2]
+        found.sort(key=lambda f: (alone(f) - f[2], -f[1], f[3], f[0]))
         kept: list = []
         for f in found:
             if all(f[4] < k[3] or f[3] > k[4] for k in kept):

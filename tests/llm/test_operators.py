@@ -302,3 +302,14 @@ def test_licenses_that_differ_in_a_word_are_told_apart(spark):
                                  "doc_id long, text string")
     found = {(r["id"], r["license"]) for r in licenses.find_licenses(docs).collect()}
     assert found == {(k, name) for k, (_, name) in enumerate(lines)}
+
+
+def test_whole_licenses_and_notices_are_reported_as_themselves(spark):
+    whole = [(name, text.strip()) for name, texts in licenses.LICENSE_TEMPLATES.items() for text in texts]
+    docs = spark.createDataFrame([(k, f"Made-up words before. {text} And after.") for k, (_, text) in enumerate(whole)],
+                                 "doc_id long, text string")
+    found = [(r["id"], r["license"], r["coverage"], r["start"], r["end"]) for r in licenses.find_licenses(docs).collect()]
+    words = lambda text: [m for m in re.finditer("[A-Za-z0-9]+", text)]
+    assert sorted(found) == [(k, name, 1.0, 22 + words(text)[0].start(), 22 + words(text)[-1].end())
+                             for k, (name, text) in enumerate(whole)]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT"} <= {name for name, text in whole if len(text) > 1000}
