@@ -135,11 +135,13 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.3,
-                   batch: int = 128) -> DataFrame:
+                   least_lift: float = 1.2, batch: int = 128) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages, with at least the given score.
 
-    Null texts and those without a letter go.
+    A score is a share among all learned languages and falls with their number, so ``least_lift`` times an even
+    share is enough. Null texts and those without a letter go.
     """
+    bar = min(least_score, least_lift / max(len(model.languages), 1))
     place, shipped = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +149,7 @@ def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", le
             for start in range(0, rows.num_rows, batch):
                 part = rows.slice(start, batch)
                 languages, scores = shipped.value.predict(part.column(place).to_pylist())
-                yield part.filter(pa.array([name != UNKNOWN and s >= least_score for name, s in zip(languages, scores)], pa.bool_()))
+                yield part.filter(pa.array([name != UNKNOWN and s >= bar for name, s in zip(languages, scores)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

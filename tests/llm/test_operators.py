@@ -182,6 +182,20 @@ def test_languages(docs, nothing):
     assert language.add_language(docs, unlearned, keep=[]).filter("lang_pred != 'und'").count() == 0
 
 
+def test_short_texts_are_kept_however_many_languages_are_learned(spark):
+    """Each made-up language has words of its own, from the same letters."""
+    rng = random.Random(3)
+    words = {f"l{k}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(40)] for k in range(48)}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    settings = language.KernelSettings(landmarks=8)
+    labels = [lang for lang in words for _ in range(20)]
+    model = language.LanguageModel.fit(language.presence([text(lang, 30) for lang in labels], settings), labels, settings)
+    made = [(lang, text(lang, 2)) for lang in words for _ in range(10)]
+    right = [row for row, found in zip(made, model.predict([t for _, t in made])[0]) if row[0] == found]
+    kept = language.keep_languages(spark.createDataFrame(right, "lang string, text string"), model)
+    assert len(right) > 240 and kept.count() == len(right)
+
+
 def test_url_rules_and_templates(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/")]
     urls = {"http://A.Example.NET/en/1?q": "allow", "https://x.net/": "block", "https://x.net": None, None: None,
