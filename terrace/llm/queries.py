@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import (exact_dedup, language, licenses, mixing, near_dedup, packing, quality, url_filter,
-                         vector_search, warc)
+from terrace.llm import (exact_dedup, language, licenses, manifest, mixing, near_dedup, packing, quality, resampling,
+                         sharding, url_filter, vector_search, warc)
 from terrace.session import fresh_state_location
 from terrace.sources.tables import read_table
 
@@ -92,3 +92,23 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     report = mixing.mixture_report(read_table(spark, tables, "documents"), SOURCE_WEIGHTS)
     return report.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                          (F.col("size") * F.col("times")).alias("taken"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and its rank if it is drawn for that."""
+    ranks = resampling.importance_ranks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return ranks.withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """A shard and a slot for every document: 16 shards of even row counts, with equal texts together."""
+    shards = sharding.assign_shards(read_table(spark, tables, "documents"), shards=16)
+    return shards.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def verified_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Whether ``copies`` hold every document of ``docs`` unchanged, by a manifest of ``docs``."""
+    checked = manifest.check_copies(manifest.build_manifest(docs), copies)
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                          "folded_root", "verified")
