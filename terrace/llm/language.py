@@ -9,7 +9,7 @@ these similarities into scores. For a batch of texts both steps are matrix produ
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.words import in_parts
+
 UNKNOWN = "und"
 
 
@@ -24,15 +26,27 @@ UNKNOWN = "und"
 class KernelSettings:
     """orders: n-gram lengths. slots: hashed n-grams that are told apart. per_language: labelled texts to
     learn from, at most, for each language. landmarks: texts among them that others are compared with, for
-    each language. ridge: strength of the regularisation. sharpness: scales scores to probabilities."""
+    each language. most: landmarks of all languages together, which bounds the memory; with many languages each
+    has fewer landmarks and, in proportion, fewer texts. ridge: strength of the regularisation. sharpness: scales scores to probabilities."""
     orders: tuple[int, ...] = (1, 2, 3)
     slots: int = 1 << 14
     per_language: int = 400
     landmarks: int = 32
+    most: int = 2048
     ridge: float = 1e-3
     sharpness: float = 5.0
 
 
+    def shared_by(self, languages: int) -> KernelSettings:
+        """These settings with the numbers that each of so many languages gets."""
+        landmarks = max(1, min(self.landmarks, self.most // max(languages, 1)))
+        return replace(self, landmarks=landmarks, per_language=max(1, self.per_language * landmarks // self.landmarks))
+
+
+# Texts whose n-gram sets are held as numbers at a time; a set takes four bytes for each slot then.
+SLICE = 128
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point itself if it is a letter, else 0."""
@@ -82,10 +96,18 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, sets: np.ndarray, labels: list[str], settings: KernelSettings) -> LanguageModel:
+        """Learn from n-gram sets, a row of 0 and 1 each, and their languages."""
+        return cls.fit_packed(np.packbits(sets.astype(bool), axis=1), labels, settings)
+
+    @classmethod
+    def fit_packed(cls, sets: np.ndarray, labels: list[str], settings: KernelSettings) -> LanguageModel:
+        """`fit` for sets whose numbers are packed into bits; they are unpacked a slice at a time."""
         languages, labels = tuple(sorted(set(labels))), np.array(labels)
         chosen = np.concatenate([np.flatnonzero(labels == name)[:settings.landmarks] for name in languages])
-        landmarks = sets[chosen]
-        similar, among = kernel(sets, landmarks).astype(float), kernel(landmarks, landmarks).astype(float)
+        unpacked = lambda rows: np.unpackbits(rows, axis=1).astype(np.float32)
+        landmarks = unpacked(sets[chosen])
+        similar = np.concatenate([kernel(unpacked(sets[k:k + SLICE]), landmarks) for k in range(0, len(sets), SLICE)]).astype(float)
+        among = kernel(landmarks, landmarks).astype(float)
         target = np.where(labels[:, None] == np.array(languages)[None, :], 1.0, -1.0)
         # Languages count alike, however many texts each of them has.
         share = 1 / np.array([(labels == name).sum() for name in labels])
@@ -118,29 +140,34 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     counts = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(different).collect()}
     if not counts:
         return LanguageModel(settings, (), np.empty((0, settings.slots), np.float32), np.empty((0, 0), np.float32))
+    settings = settings.shared_by(len(counts))
     rate = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, settings.per_language / n)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, SLICE):
             found = np.packbits(presence(batch.column(1).to_pylist(), settings).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([row.tobytes() for row in found], pa.binary())], ["lang", "grams"])
 
-    sample = (rows.filter(draw < F.element_at(rate, F.col("lang"))).mapInArrow(sets, "lang string, grams binary")
+    drawn = rows.filter(draw < F.element_at(rate, F.col("lang")))
+    sample = (drawn.groupBy("lang", F.xxhash64("text")).agg(F.first("text").alias("text")).select("lang", "text").mapInArrow(sets, "lang string, grams binary")
               .distinct().toPandas().sort_values(["lang", "grams"]))
-    found = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1)
+    found = np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), settings.slots // 8)
     some = found.any(1)
-    return LanguageModel.fit(found[some].astype(np.float32), sample["lang"][some].tolist(), settings)
+    return LanguageModel.fit_packed(found[some], sample["lang"][some].tolist(), settings)
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.3,
-                   least_lift: float = 1.2, batch: int = 128) -> DataFrame:
+                   least_lift: float = 1.2, batch: int = SLICE) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages, with at least the given score.
 
     A score is a share among all learned languages and falls with their number, so ``least_lift`` times an even
-    share is enough. Null texts and those without a letter go.
+    share is enough. Null texts and those without a letter go. A model that learned no language tells nothing against
+    a text, so all others stay then.
     """
+    if not model.languages:
+        return docs.filter(F.col(text).rlike(r"\p{L}"))
     bar = min(least_score, least_lift / max(len(model.languages), 1))
     place, shipped = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(model)
 
@@ -155,7 +182,7 @@ def keep_languages(docs: DataFrame, model: LanguageModel, text: str = "text", le
 
 
 def add_language(docs: DataFrame, model: LanguageModel, keep: list[Column], text: str = "text",
-                 batch: int = 128) -> DataFrame:
+                 batch: int = SLICE) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score``, the probability of the language.
 
     Whole texts are read; ``und`` with score 0 stands for a null text or one without a letter.
