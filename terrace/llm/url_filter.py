@@ -35,13 +35,12 @@ class Rule:
 class TreeSettings:
     """How templates are built and judged.
 
-    alike: labelled branches below one parent from which they can speak for those without labels.
     similar: branches whose shares of bad urls differ by fewer standard errors are merged.
     prior_count: labelled urls, half of them bad, that are added to those of each template, so that a few
-    labels don't reject it.
+    labels don't reject it. As many labelled branches are added below one parent when it is judged whether these
+    speak for the branches without labels.
     reject_from: share of bad urls, with the added ones, from which a template is rejected.
     """
-    alike: int = 6
     similar: float = 2.0
     prior_count: float = 4.0
     reject_from: float = 0.8
@@ -85,15 +84,18 @@ def _branch(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
         F.sum("labelled").alias("n"), F.sum("bad").alias("k"), F.sum("urls").alias("urls"),
         F.count(F.lit(1)).alias("shapes"))
     parents = branches.groupBy("host", "template").agg(
-        F.count_if(F.col("n") > 0).alias("known"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"),
+        F.count_if(F.col("n") > 0).alias("known"), F.count_if(2 * F.col("k") > F.col("n")).alias("bad_ones"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"),
         ((F.sum("k") > 0) & (F.sum("k") < F.sum("urls")) & (F.sum("shapes") > 1)).alias("divided"))
     other_n, other_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
     share = F.col("all_k") / F.greatest("all_n", F.lit(1))
     error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01))
                    * (1 / F.greatest("n", F.lit(1)) + 1 / F.greatest(other_n, F.lit(1))))
     differs = F.abs(F.col("k") / F.greatest("n", F.lit(1)) - other_k / F.greatest(other_n, F.lit(1))) / error
-    # A few labelled branches are no sign that those without labels are like them, so they stay apart.
-    apart = (F.col("n") > 0) & ((F.col("known") < settings.alike) | (differs >= settings.similar))
+    # Branches without labels are judged by the others only if nearly all of these are bad, or nearly all good, each
+    # counting once however many labels it has. Otherwise labelled branches keep to themselves.
+    bad_ones = (F.col("bad_ones") + settings.prior_count / 2) / (F.col("known") + settings.prior_count)
+    alike = F.greatest(bad_ones, 1 - bad_ones) >= settings.reject_from
+    apart = (F.col("n") > 0) & (~alike | (differs >= settings.similar))
     named = apart | (F.col("segment") == "")
     names = (branches.join(parents, ["host", "template"])
              .select("host", "template", "segment", "divided",
@@ -132,20 +134,22 @@ def judged_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], settings: TreeSettings = TreeSettings(),
-               url: str = "url", page_id: str = "page_id") -> DataFrame:
+               url: str = "url", page_id: str = "page_id", bad: Column | None = None) -> DataFrame:
     """A verdict for every row: ``page_id``, ``host``, ``path``, ``rule``, ``template``, ``bad_share`` and
     ``verdict`` (``allow`` or ``block``).
 
-    The rules' verdicts also serve as the labels from which templates are judged; ``bad_share`` is null for
-    a template without labels. A null url, or one without ``://``, has an empty host and path and is judged
+    Templates are judged by the labels ``bad`` (true, false or null for unknown), and where a page has none by the
+    verdict of its rule; ``bad_share`` is null for a template without labels. A label decides about its page only
+    through the template. A null url, or one without ``://``, has an empty host and path and is judged
     like any other.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
-    rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
+    rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"),
+                        (F.lit(None) if bad is None else bad).cast("boolean").alias("label"))
     name, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumns({"rule": name, "ruled": verdict, "shape": path_shape(F.col("path"))})
     templates = saved(judged_templates(
-        rows.select("host", "shape", (F.col("ruled") == "block").alias("bad")), settings))
+        rows.select("host", "shape", F.coalesce("label", F.col("ruled") == "block").alias("bad")), settings))
     judged = F.when(F.col("rejected"), "block").otherwise("allow")
     return rows.join(lookup(templates), ["host", "shape"]).select(
         "page_id", "host", "path", "rule", "template", "bad_share", F.coalesce("ruled", judged).alias("verdict"))
