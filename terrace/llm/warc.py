@@ -82,11 +82,25 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
      .write.option("compression", "gzip").option("lineSep", END * 2).text(folder))
 
 
+# Spark's names of file systems by Arrow's.
+FILE_SYSTEMS = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs",
+                "abfs": "abfs", "abfss": "abfss"}
+
+
+def arrow_uri(path: str) -> str:
+    """A Spark path as Arrow names it; a path without a scheme stays as it is, an unknown scheme is an error."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme.lower() not in FILE_SYSTEMS:
+        raise ValueError(f"archives can't be kept in a {scheme} file system")
+    return f"{FILE_SYSTEMS[scheme.lower()]}://" + (rest[2:] if rest.startswith("//") else rest)
+
+
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Spark path, and the path there."""
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path[5:]
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    uri = arrow_uri(path)
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
 class _Inflated:
@@ -94,12 +108,19 @@ class _Inflated:
 
     def __init__(self, source):
         self.source, self.inflate, self.ready, self.packed = source, zlib.decompressobj(GZIP), bytearray(), b""
+        self.within = False  # a member has begun and not ended
 
     def _more(self) -> bool:
         if self.inflate.eof:
-            self.packed, self.inflate = self.inflate.unused_data, zlib.decompressobj(GZIP)
+            self.packed, self.inflate, self.within = self.inflate.unused_data, zlib.decompressobj(GZIP), False
         packed = self.packed or self.source.read(CHUNK)
+        while packed and not self.within:  # zeros may fill up the file after a member
+            packed = packed.lstrip(b"\0")
+            self.within = bool(packed)
+            packed = packed or self.source.read(CHUNK)
         if not packed:
+            if self.within:
+                raise ValueError("the archive is cut off")
             return False
         self.ready += self.inflate.decompress(packed, CHUNK)
         self.packed = self.inflate.unconsumed_tail
