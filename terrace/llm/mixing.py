@@ -20,8 +20,9 @@ from terrace.llm.common import free_names, lookup, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Symbols that prose rarely holds; their share lowers a document's weight.
+# Characters that prose rarely holds; their share lowers a document's weight.
 SYMBOLS = "#$%&*|<>{}[]\\^~_=+@!"
+DIGITS = "0123456789"
 LEAST_WEIGHT = 0.25
 
 # An interval of keys is cut into SLICES parts, STEPS times: a slice of the last step spans 2 ** -32
@@ -35,10 +36,23 @@ def word_count(text: Column) -> Column:
 
 
 def quality_weight(text: Column) -> Column:
-    """A weight from 0.25 to 1 that falls with the share of symbols in the text."""
+    """A weight from 0.25 to 1 for how much a text looks like prose.
+
+    It falls with the share of symbols, with that of digits beyond a tenth, and with mean word lengths
+    below 3 or above 12 characters. A text of up to 20 words weighs less the shorter it is.
+    """
     text = F.coalesce(text, F.lit(""))
-    share = 1 - F.length(F.translate(text, SYMBOLS, "")) / F.greatest(F.length(text), F.lit(1))
-    return F.greatest(F.lit(LEAST_WEIGHT), 1 - 5 * share)
+    size, words = F.greatest(F.length(text), F.lit(1)), F.greatest(word_count(text), F.lit(1))
+    share = lambda characters: 1 - F.length(F.translate(text, characters, "")) / size
+    mean = size / words
+    odd_words = F.greatest(3 - mean, (mean - 12) / 12, F.lit(0.0))
+    short = F.greatest(1 - words / 20, F.lit(0.0)) / 2
+    return F.greatest(F.lit(LEAST_WEIGHT), 1 - 5 * share(SYMBOLS) - F.greatest(share(DIGITS) - 0.1, F.lit(0.0)) - odd_words - short)
+
+
+def _weight(quality: Column | None, text: str) -> Column:
+    """The caller's weight within its bounds, or that of the text."""
+    return quality_weight(F.col(text)) if quality is None else F.least(F.greatest(quality, F.lit(LEAST_WEIGHT)), F.lit(1.0))
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int = 0) -> Column:
@@ -106,17 +120,18 @@ def _narrowed(facts: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def mixing_plan(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_epochs: float = 2.0,
                 text: str = "text", doc_id: str = "doc_id", source: str = "source",
-                seed: int = 0) -> tuple[DataFrame, DataFrame]:
+                seed: int = 0, quality: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents' facts and the decision for each source.
 
     Facts: ``id``, ``source``, ``size`` (words) and ``key``, one row per document. Decisions, one row per
     source: ``source_size``, ``target`` (words), ``epochs`` (times every document is taken), ``cut`` (documents
     with a smaller key are taken once more) and ``last_id`` (so is this one, whose size fills the budget best;
-    rows that repeat its id go with it). Empty input gives empty tables.
+    rows that repeat its id go with it). ``quality`` is each document's weight in the draw, from 0.25 to 1, by default
+    `quality_weight`; null counts as the least. Empty input gives empty tables.
     """
     facts = saved(docs.select(
         F.col(doc_id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-        sampling_key(F.col(doc_id), quality_weight(F.col(text)), seed).alias("key")))
+        sampling_key(F.col(doc_id), _weight(quality, text), seed).alias("key")))
     sizes = facts.groupBy("source").agg(F.sum("size").alias("source_size"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = saved(source_targets(sizes, weights, total_share, most_epochs).withColumn("epochs", epochs))
@@ -144,16 +159,16 @@ def mixture_report(docs: DataFrame, weights: list[float], **options) -> DataFram
 
 
 def mixed(docs: DataFrame, weights: list[float], text: str = "text", doc_id: str = "doc_id",
-          source: str = "source", seed: int = 0, **options) -> DataFrame:
+          source: str = "source", seed: int = 0, quality: Column | None = None, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, with their own columns.
 
     The decision for a source is broadcast and applied where documents are read: texts are not shuffled.
     """
-    _, decisions = mixing_plan(docs, weights, text=text, doc_id=doc_id, source=source, seed=seed, **options)
+    _, decisions = mixing_plan(docs, weights, text=text, doc_id=doc_id, source=source, seed=seed, quality=quality, **options)
     its_source, epochs, cut, last_id, copy = free_names(docs, "_source", "_epochs", "_cut", "_last_id", "_copy")
     decisions = lookup(decisions.select(F.col("source").alias(its_source), F.col("epochs").alias(epochs),
                                         F.col("cut").alias(cut), F.col("last_id").alias(last_id)))
-    key = sampling_key(F.col(doc_id), quality_weight(F.col(text)), seed)
+    key = sampling_key(F.col(doc_id), _weight(quality, text), seed)
     times = _times(F.col(epochs), key, F.col(cut), F.col(doc_id), F.col(last_id))
     return (docs.join(decisions, F.col(source).eqNullSafe(F.col(its_source)))
             .withColumn(copy, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
