@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (columns ``high``, ``low``).
 
     Alternates large-star and small-star steps: each hands a node's neighbours on to the smallest of them,
-    until every node points at the smallest of its component. No step holds a component in one task.
+    until every node points at the smallest of its component. Links are summed up before they are shuffled; a join on
+    a node with very many links is left to adaptive execution, which splits it.
     """
     edges = saved(edges.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
                   .filter("high != low").distinct())

@@ -50,7 +50,9 @@ def token_ids(text: str, ranks_file: str) -> list[int]:
     ids: list[int] = []
     for k, part in enumerate(text.split(SPECIAL)):
         encoding = any_text if SPACES.search(part) else single_spaces
-        ids = ids + [SPECIAL_ID] * (k > 0) + encoding.encode_ordinary(part) if k else encoding.encode_ordinary(part)
+        if k:
+            ids.append(SPECIAL_ID)
+        ids += encoding.encode_ordinary(part)
     return ids
 
 

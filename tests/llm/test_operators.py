@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrace.llm import (exact_dedup, language, licenses, mixing, near_dedup, packing, quality, url_filter,
+from terrace.llm import (exact_dedup, language, license_templates, licenses, mixing, near_dedup, packing, quality, url_filter,
                          vector_search, warc)
 from terrace.llm.components import connected_components
 
@@ -180,6 +180,7 @@ def test_languages(docs, nothing):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
     unlearned = language.fit_languages(nothing)
     assert language.add_language(docs, unlearned, keep=[]).filter("lang_pred != 'und'").count() == 0
+    assert language.keep_languages(docs, unlearned).count() == docs.count() - 3
 
 
 def test_short_texts_are_kept_however_many_languages_are_learned(spark):
@@ -231,6 +232,19 @@ def test_bad_sections_stay_apart_however_many_others_there_are(spark):
     assert [found[k] for k in range(len(found))] == ["block"] * 60 + ["allow"] * 120
 
 
+def test_urls_are_judged_by_labels_of_their_own_kind(spark):
+    """Made-up labels: everything below /free is bad but for one section, and /blog is mixed."""
+    made = [(f"http://a.com/free/{'s' * k}/{n}", True) for k in range(1, 12) for n in range(8)]
+    made += [(f"http://a.com/free/good/{n}", False) for n in range(30)]
+    made += [(f"http://a.com/blog/{'b' * k}/{n}", k % 2 == 0) for k in range(1, 12) for n in range(8)]
+    unknown = {"http://a.com/free/new/1": "block", "http://a.com/free/good/new": "allow", "http://a.com/blog/new/1": "allow",
+               "http://a.com/blog/bb/new1": "block", "http://b.com/free/s/1": "allow"}
+    pages = spark.createDataFrame([(k, u, b) for k, (u, b) in enumerate(made + [(u, None) for u in unknown])],
+                                  "page_id long, url string, known boolean")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, [], bad=F.col("known")).collect()}
+    assert [found[len(made) + k] for k in range(len(unknown))] == list(unknown.values())
+
+
 def test_urls_are_told_apart_by_every_segment(spark):
     rules = [url_filter.Rule("block", "a.com", "/a/b/c/d/bad/")]
     urls = [f"http://a.com/a/b/c/d/bad/x/{k}" for k in range(30)]
@@ -259,6 +273,36 @@ def test_archives_round_trip(spark, tmp_path):
         assert zlib.decompress(archive.read(entry["length"]), 31).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_that_are_cut_off_or_padded(tmp_path):
+    record = lambda k: f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n".encode()
+    stream = zlib.compressobj(wbits=31)
+    half = stream.compress(record(1)) + stream.flush(zlib.Z_FULL_FLUSH)
+    whole = half + stream.compress(record(2)) + stream.flush()
+    source, target = tmp_path / "in.gz", f"{tmp_path}/out.warc.gz"
+    for data in (half, whole[:-3]):
+        source.write_bytes(data)
+        with pytest.raises(ValueError, match="cut off"):
+            warc.normalise_archive(str(source), target)
+    source.write_bytes(whole + b"\0" * 700_000 + whole + b"\0" * 10)
+    warc.normalise_archive(str(source), target)
+    with open(target + ".index.json") as index:
+        assert len(index.readlines()) == 4
+
+
+def test_archive_folders_by_scheme():
+    assert warc.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and warc.arrow_uri("/tmp/a:b") == "/tmp/a:b"
+    assert warc.arrow_uri("file:/tmp/x") == "file:///tmp/x" and warc.arrow_uri("hdfs://host/x") == "hdfs://host/x"
+    for path in ("dbfs:/x", "wasb://c@a/x"):
+        with pytest.raises(ValueError):
+            warc.arrow_uri(path)
+
+
+def test_archives_of_an_empty_table(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string, digest string"), f"{tmp_path}/a")
+    warc.normalise_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+    assert warc.read_records(spark, f"{tmp_path}/b").count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.choice([0.0, 0.5, -0.25, 1.0], 6).tolist()) for k in range(300)]
@@ -327,3 +371,61 @@ def test_whole_licenses_and_notices_are_reported_as_themselves(spark):
     assert sorted(found) == [(k, name, 1.0, 22 + words(text)[0].start(), 22 + words(text)[-1].end())
                              for k, (name, text) in enumerate(whole)]
     assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT"} <= {name for name, text in whole if len(text) > 1000}
+
+
+def altered_licenses():
+    """Whole licenses with a word before each line, and with eight made-up phrases, none beside the first or last word."""
+    rng = random.Random(9)
+    for name, text in license_templates.LICENSE_TEXTS.items():
+        yield name, "\n".join("dnl " + line for line in text.splitlines())
+        words = text.split(" ")
+        for _ in range(8):
+            words.insert(rng.randrange(2, len(words) - 1), "as the makers of this work have agreed among themselves")
+        yield name, " ".join(words)
+
+
+def test_licenses_with_many_added_words_are_reported_whole(spark):
+    made = list(altered_licenses())
+    docs = spark.createDataFrame([(k, f"Invented words. {text} Further words.") for k, (_, text) in enumerate(made)], "doc_id long, text string")
+    found = {r["id"]: r for r in licenses.find_licenses(docs).collect()}
+    assert len(found) == len(made)
+    for k, (name, text) in enumerate(made):
+        assert found[k]["license"] == name and found[k]["coverage"] > 0.98
+        assert found[k]["end"] - found[k]["start"] >= 0.97 * len(text.strip())
+
+
+def test_license_alignment_equals_brute_force():
+    """Invented templates with words changed, added and left out, in text that shares no word with them."""
+    rng = np.random.default_rng(8)
+
+    def most_common(first, second):
+        row = [0] * (len(second) + 1)
+        for a in first:
+            before, row = row, [0]
+            for k, b in enumerate(second):
+                row.append(max(row[-1], before[k + 1], before[k] + (a == b)))
+        return row[-1]
+
+    for size in (12, 40, 150):
+        index = licenses.TemplateIndex({}, licenses.ScanSettings())
+        template = rng.integers(1, 60, size).astype(np.uint64)
+        index = licenses.TemplateIndex({"made-up": [" ".join(f"w{t}" for t in template)]}, licenses.ScanSettings())
+        template = index.texts[0][1]
+        for _ in range(40):
+            words = template.tolist()
+            for _ in range(rng.integers(0, size // 10 + 1)):
+                place, kind = int(rng.integers(len(words))), rng.integers(3)
+                words[place:place + (kind != 1)] = [int(rng.integers(1 << 40))] * int(kind != 0)
+            text = np.array([*range(50), *words, *range(90, 140)], np.uint64)
+            matched = most_common(template.tolist(), words)
+            assert licenses.common_words(template, text) == matched
+            found = index.findings(text)
+            assert [f[2] for f in found] == [matched]
+
+
+def test_mixing_takes_the_callers_quality(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
+    good = F.col("doc_id") % 2 == 0
+    taken = mixing.mixture_report(docs, [1], total_share=0.5, quality=F.when(good, 1.0)).groupBy(F.col("id") % 2 == 0).agg(F.sum("times")).collect()
+    shares = dict(map(tuple, taken))
+    assert abs(shares[True] + shares[False] - 2000) <= 1 and shares[True] > 2 * shares[False]
