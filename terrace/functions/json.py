@@ -1,7 +1,9 @@
 """Decoding JSON payloads.
 
-Fixed text fields are read with ``from_json``. Text is parsed as the only element of an array, so that
-anything after the first value, or a second value, is noticed. Where the type of a value matters (is it a string,
+Fixed text fields are read with ``from_json``. Spark's parsers stop after the first value and ignore the rest of a text,
+so a text is parsed as the first of two elements of an array. The second one holds a hash of the text, which
+the text itself can't foresee: where it comes second, the text was exactly one value.
+Where the type of a value matters (is it a string,
 is it a number), the payload is parsed into Spark's variant type instead; ``try_parse_json`` gives
 null for text that is not JSON, so undecodable payloads never fail a job.
 """
@@ -17,13 +19,21 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 
-def _only_element(array: Column, count: Callable[[Column], Column], first: Callable[[Column], Column]) -> Column:
-    """The element of a parsed array that holds just one, else null; the array is parsed once."""
-    return F.get(F.transform(F.array(array), lambda a: F.when(count(a), first(a))), 0)
+SEAL = "_seal"
 
 
-def _as_array(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _sealed(text: Column) -> Column:
+    """An array of the text's value and an object that holds the text's hash."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), _hash(text), F.lit('"}]'))
+
+
+def _first(text: Column, array: Column, seal: Callable[[Column], Column], first: Callable[[Column], Column]) -> Column:
+    """The first element of a parsed array if the seal comes second, else null; the array is parsed once."""
+    return F.get(F.transform(F.array(array), lambda a: F.when(seal(a) == _hash(text), first(a))), 0)
 
 
 def object_fields(text: Column, names: list[str]) -> Column:
@@ -33,8 +43,9 @@ def object_fields(text: Column, names: list[str]) -> Column:
     Use :func:`is_object` on the result to tell objects from anything else.
     """
     schema = ", ".join(f"`{name}`: string" for name in names)
-    parsed = F.from_json(_as_array(text), f"array<struct<{schema}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return _only_element(parsed, lambda a: F.size(a) == 1, lambda a: a[0])
+    parsed = F.from_json(_sealed(text), f"array<struct<{schema}, {SEAL}: string>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return _first(text, parsed, lambda a: F.get(a, F.lit(1))[SEAL], lambda a: F.get(a, F.lit(0)))
 
 
 def is_object(fields: Column) -> Column:
@@ -44,9 +55,8 @@ def is_object(fields: Column) -> Column:
 
 def parse_json(text: Column) -> Column:
     """The parsed value of ``text``, or null when it is not exactly one JSON value."""
-    return _only_element(F.try_parse_json(_as_array(text)),
-                         lambda a: F.variant_get(a, "$[1]", "variant").isNull(),
-                         lambda a: F.variant_get(a, "$[0]", "variant"))
+    return _first(text, F.try_parse_json(_sealed(text)), lambda a: F.try_variant_get(a, f"$[1].{SEAL}", "string"),
+                  lambda a: F.variant_get(a, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

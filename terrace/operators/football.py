@@ -11,6 +11,8 @@ yields the typed matches array, so a dirty file never fails the job and a file w
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,15 +128,15 @@ def football_season_totals(sides: DataFrame) -> DataFrame:
     )
 
 
-def football_standings(files: DataFrame) -> DataFrame:
-    """The football season table per league, in the stored column order.
+def standings_of_matches(matches: DataFrame) -> DataFrame:
+    """The football season table per league from completed matches, in the stored column order.
 
     win_percentage = round(100 * wins / games, 2); point_differential is total goals for minus
     against. season_rank ranks within (season, league) by wins, then win_percentage, both
     descending; ties share a rank and leave gaps. League points and goal difference do not rank.
-    With no loadable file the result is empty but keeps its columns and types.
+    Without matches the result is empty but keeps its columns and types.
     """
-    totals = football_season_totals(team_match_results(completed_matches(files)))
+    totals = football_season_totals(team_match_results(matches))
     by_league = Window.partitionBy("season", "league").orderBy(F.desc("wins"), F.desc("win_percentage"))
     standings = (totals
                  .withColumn("win_percentage", percentage(F.col("wins"), F.col("games_played")))
@@ -145,12 +147,14 @@ def football_standings(files: DataFrame) -> DataFrame:
     return standings.select(*FOOTBALL_STANDINGS_COLUMNS)
 
 
+def football_standings(files: DataFrame) -> DataFrame:
+    """The season table of the completed matches in ``files``."""
+    return standings_of_matches(completed_matches(files))
+
+
 def union_matches(*frames: DataFrame) -> DataFrame:
-    """All rows of match frames read from separate sources (UNION ALL, by column name)."""
-    combined = frames[0]
-    for other in frames[1:]:
-        combined = combined.unionByName(other)
-    return combined
+    """All rows of frames made from separate sources, by column name; repeated rows stay."""
+    return reduce(DataFrame.unionByName, frames)
 
 
 def sort_standings(standings: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from terrace.functions.json import (is_json_object, is_object, json_number, json
 from terrace.functions.metrics import first_non_empty, whole_share
 from terrace.functions.text import clean_text, scored_topic, strip_scored_prefix, topic_name, utf8_text
 from terrace.functions.time import iso_utc, relative_age
+from terrace.operators.ordering import numbered
 from terrace.schemas import POST_FIELDS
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -238,6 +239,30 @@ def recent_sentiment_mix(feed: DataFrame, n: int = 50) -> DataFrame:
     return band_shares(newest_per_team(feed, n))
 
 
+# Rows of the ordered feed that one task takes at a time.
+MIX_SPAN = 100_000
+
+
+def mix_after_each_post(feed: DataFrame, n: int = 50, span: int = MIX_SPAN) -> DataFrame:
+    """For every feed row, the polarity-band mix of that row and the n - 1 before it in its team.
+
+    The feed is numbered by team and time and cut into spans. Each span also gets the last n - 1 rows of the one
+    before, so that all rows find their predecessors there, and no task ever holds a whole team.
+    """
+    key = ["team", "partition", "offset"]
+    band = polarity_band(F.col("polarity"))
+    rows = feed.select(*key, "timestamp", band.alias("band")).distinct()
+    ordered = numbered(rows, "place", F.col("team"), F.col("timestamp"), F.col("partition"), F.col("offset"))
+    own = F.floor(F.col("place") / span)
+    spans = F.when(F.col("place") % span > span - n, F.array(own, own + 1)).otherwise(F.array(own))
+    recent = Window.partitionBy("span", "team").orderBy("place").rowsBetween(1 - n, 0)
+    counted = ordered.withColumn("span", F.explode(spans)).withColumns({
+        "total": F.count(F.lit(1)).over(recent),
+        **{name: F.count_if(F.col("band") == name).over(recent) for name in ("positive", "neutral", "negative")}})
+    return counted.filter(F.col("span") == own).select(*key, "total", *[
+        whole_share(F.col(name), F.col("total")).alias(f"{name}_share") for name in ("positive", "neutral", "negative")])
+
+
 def _is_header_line(c: str) -> Column:
     return F.col(c) == F.lit(c)
 

@@ -212,6 +212,13 @@ def recent_sentiment_mix(spark: SparkSession, tables_dir: str, as_of: datetime |
     return ops.recent_sentiment_mix(feed.select("team", "partition", "offset", "timestamp", "polarity"), n)
 
 
+def sentiment_mix_after_each_post(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,
+                                  n: int = 50) -> DataFrame:
+    """How each team's recent sentiment mix stood after every feed post: that post and the n - 1 before it."""
+    feed = ops.feed_rows(ops.envelopes(records(spark, tables_dir), dedupe=False), as_of)
+    return ops.mix_after_each_post(feed, n)
+
+
 def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per canonical team, how often the learned scorer's label equals the majority human label.
 

@@ -176,6 +176,22 @@ SELECT team, count(*) AS total,
 FROM banded GROUP BY team
 """
 
+SENTIMENT_MIX_AFTER_EACH_POST_SQL = f"""
+WITH {FEED_ROWS_CTE},
+counted AS (
+  SELECT team, "partition", "offset", count(*) OVER recent AS total,
+         count(*) FILTER (WHERE polarity > 0.2) OVER recent AS positive,
+         count(*) FILTER (WHERE polarity < -0.2) OVER recent AS negative
+  FROM feed
+  WINDOW recent AS (PARTITION BY team ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT team, "partition", "offset", total,
+       CAST(floor(100.0 * positive / total + 0.5) AS INTEGER) AS positive_share,
+       CAST(floor(100.0 * (total - positive - negative) / total + 0.5) AS INTEGER) AS neutral_share,
+       CAST(floor(100.0 * negative / total + 0.5) AS INTEGER) AS negative_share
+FROM counted
+"""
+
 # The stream buffers keep each team's 20 newest feed rows, repeats included.
 STREAM_LATEST_POSTS_SQL = f"""
 WITH {FEED_ROWS_CTE},

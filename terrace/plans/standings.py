@@ -49,22 +49,25 @@ def team_match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fb.team_match_results(completed_matches(spark, tables_dir))
 
 
-def build_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The football standings, computed (not stored)."""
-    return fb.football_standings(match_files(spark, tables_dir))
+def build_football_standings(spark: SparkSession, tables_dir: str, files: list[DataFrame] | None = None) -> DataFrame:
+    """The football standings, computed (not stored), over the matches of all ``files`` (default: the folder's)."""
+    sources = [match_files(spark, tables_dir)] if files is None else files
+    return fb.standings_of_matches(fb.union_matches(*[fb.completed_matches(source) for source in sources]))
 
 
-def store_football_standings(spark: SparkSession, tables_dir: str) -> str:
-    """Build the football standings and store them as the table's newest version; returns its location.
+def store_football_standings(spark: SparkSession, tables_dir: str, files: list[DataFrame] | None = None) -> str:
+    """Build the football standings and store them, sorted, as the table's newest version; returns its location.
 
     Skipped files (corrupt, without matches, not JSON) are counted in the log; :func:`skipped_files`
     lists them by path.
     """
+    sources = [match_files(spark, tables_dir)] if files is None else files
+    status = fb.union_matches(*[fb.match_file_status(source) for source in sources])
     skipped = {row["status"]: row["count"] for row in
-               skipped_files(spark, tables_dir).groupBy("status").count().collect()}
+               status.filter(F.col("status") != fb.STATUS_OK).groupBy("status").count().collect()}
     if skipped:
         log.warning("football files skipped: %s", skipped)
-    return write_version(build_football_standings(spark, tables_dir),
+    return write_version(fb.sort_standings(build_football_standings(spark, tables_dir, sources)),
                          table_location(spark, tables_dir, FOOTBALL_TABLE))
 
 
@@ -73,9 +76,13 @@ def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_file_status(spark, tables_dir).filter(F.col("status") != fb.STATUS_OK)
 
 
-def football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the football season table as its newest version; read it back."""
-    return spark.read.parquet(store_football_standings(spark, tables_dir))
+def football_standings(spark: SparkSession, tables_dir: str, files: list[DataFrame] | None = None) -> DataFrame:
+    """Build and store the football season table as its newest version; read it back.
+
+    ``files`` replaces the folder's match files, for example by folders read with
+    :func:`terrace.sources.match_files.read_match_folder`.
+    """
+    return spark.read.parquet(store_football_standings(spark, tables_dir, files))
 
 
 def stored_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from terrace.operators import posts as ops
 from terrace.operators.aliases import resolve_names
-from terrace.operators.social import (LABEL_COUNTS, _with_shares, envelope_facts, negative_spikes,
+from terrace.operators.social import (LABEL_COUNTS, _label_counts, _sum_counts, _with_shares, envelope_facts, negative_spikes,
                                       weekly_mentions_from_counts)
 from terrace.functions.time import day_start, utc_day, week_start_day
 from terrace.sources.tables import read_table
-from terrace.streaming.common import (Snapshots, StreamJob, StreamSettings, drop_stream_redeliveries, finish, prepare,
-                                      record_stream)
+from terrace.streaming.common import (Snapshots, SeenRecords, StreamJob, StreamSettings, finish, prepare, record_stream)
 
 def _dims(spark, tables_dir):
     return read_table(spark, tables_dir, "team_aliases"), read_table(spark, tables_dir, "teams")
@@ -21,23 +20,24 @@ def _dims(spark, tables_dir):
 def build_live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings) -> StreamJob:
     """Running per-team label counts and shares over the scored-post stream.
 
-    Counts start at zero and never expire; a redelivered record counts once. The aggregate is
-    emitted in full after every micro-batch (one row per team, so the output stays small).
+    Counts start at zero and never expire; a redelivered record counts once. Every micro-batch adds its own counts
+    to those before it, a row per team.
     """
     aliases, teams = _dims(spark, tables_dir)
-    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
-    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
-    facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
-    resolved = resolve_names(facts, "topic", aliases, teams)
-    counts = resolved.groupBy("canonical_team").agg(
-        *[F.count_if(F.col("sentiment_label") == name).alias(name) for name in LABEL_COUNTS])
-    snapshots = Snapshots(spark, f"{settings.output}/snapshots", counts.schema)
+    totals = Snapshots(spark, f"{settings.output}/totals", ", ".join(["canonical_team string", *[f"{n} bigint" for n in LABEL_COUNTS]]))
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        facts = envelope_facts(ops.envelopes(fresh, dedupe=False), once=False)
+        counts = resolve_names(facts.groupBy("topic").agg(*_label_counts(F.col("sentiment_label"))), "topic", aliases, teams)
+        both = counts.select("canonical_team", *LABEL_COUNTS).unionByName(totals.before(batch_id))
+        totals.write(both.groupBy("canonical_team").agg(*_sum_counts(LABEL_COUNTS)), batch_id)
 
     def result() -> DataFrame:
-        return _with_shares(snapshots.latest()).select("canonical_team", *LABEL_COUNTS, "total",
-                                                       *[f"{n}_share" for n in LABEL_COUNTS])
+        return _with_shares(totals.latest()).select("canonical_team", *LABEL_COUNTS, "total",
+                                                    *[f"{n}_share" for n in LABEL_COUNTS])
 
-    return StreamJob(counts.writeStream.outputMode("complete").foreachBatch(snapshots.write), settings, result)
+    records = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    return StreamJob(records.writeStream.foreachBatch(SeenRecords(spark, settings).once(write)), settings, result)
 
 
 def live_sentiment_counts(spark: SparkSession, tables_dir: str, settings: StreamSettings | None = None) -> DataFrame:
@@ -56,19 +56,21 @@ def build_stream_sentiment_spikes(spark: SparkSession, tables_dir: str, settings
     record counts on its own day and may raise or withdraw an alert.
     """
     aliases, teams = _dims(spark, tables_dir)
-    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
-    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
-    facts = envelope_facts(ops.envelopes(records, dedupe=False), once=False)
-    label = F.col("sentiment_label")
-    daily = resolve_names(facts, "topic", aliases, teams).groupBy("canonical_team", "day").agg(
-        F.count_if(label == "negative").alias("negative"), F.count_if(label.isin(LABEL_COUNTS)).alias("total"))
+    days = Snapshots(spark, f"{settings.output}/days", "canonical_team string, day int, negative bigint, total bigint")
     alerts = Snapshots(spark, f"{settings.output}/alerts", "canonical_team string, day date, negative bigint, "
                        "total bigint, base_negative bigint, base_total bigint")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alerts.write(negative_spikes(batch, min_posts, factor), batch_id)
-
-    return StreamJob(daily.writeStream.outputMode("complete").foreachBatch(write), settings, alerts.latest)
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        label = F.col("sentiment_label")
+        facts = envelope_facts(ops.envelopes(fresh, dedupe=False), once=False).groupBy("topic", "day").agg(
+            F.count_if(label == "negative").alias("negative"), F.count_if(label.isin(LABEL_COUNTS)).alias("total"))
+        daily = resolve_names(facts, "topic", aliases, teams).select("canonical_team", "day", "negative", "total")
+        days.write(daily.unionByName(days.before(batch_id)).groupBy("canonical_team", "day").agg(
+            *_sum_counts(["negative", "total"])), batch_id)
+        alerts.write(negative_spikes(days.latest(), min_posts, factor), batch_id)
+
+    records = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    return StreamJob(records.writeStream.foreachBatch(SeenRecords(spark, settings).once(write)), settings, alerts.latest)
 
 
 def stream_sentiment_spikes(spark: SparkSession, tables_dir: str, min_posts: int = 10, factor: float = 2,

@@ -19,7 +19,7 @@ from terrace.operators import posts as ops
 from terrace.operators.social import tracked_team_posts
 from terrace.plans.posts import REPORT_AS_OF
 from terrace.sources.tables import read_table, read_written
-from terrace.streaming.common import (Snapshots, StreamJob, StreamSettings, drop_stream_redeliveries, finish,
+from terrace.streaming.common import (Snapshots, SeenRecords, StreamJob, StreamSettings, finish,
                                       prepare, record_stream)
 
 
@@ -145,21 +145,25 @@ def live_team_feed(spark: SparkSession, tables_dir: str, teams: list[str] | None
     return finish(build_live_team_feed(spark, tables_dir, settings, teams, n, as_of))
 
 
+ALL_TEAMS_COLUMNS = {"team": "string", "partition": "int", "offset": "bigint", "canonical_team": "string", "timestamp": "timestamp",
+                     "text": "string", "user": "string", "sentiment_label": "string", "sentiment_score": "double"}
+
+
 def build_stream_all_teams_feed(spark: SparkSession, tables_dir: str, settings: StreamSettings,
                                 as_of: datetime | str = REPORT_AS_OF) -> StreamJob:
     """The all-teams feed: feed rows of tracked teams, merged into one stream, each with its
     canonical team."""
-    scored = ops.scored_topics(record_stream(spark, tables_dir, settings))
-    records = drop_stream_redeliveries(scored, settings.redelivery_horizon)
-    feed = ops.feed_rows(ops.envelopes(records, dedupe=False), as_of)
-    marked = tracked_team_posts(feed, read_table(spark, tables_dir, "team_aliases"),
-                                read_table(spark, tables_dir, "teams"))
-    rows = marked.filter(F.col("stream_type") == "all").select(
-        "team", "partition", "offset", "canonical_team", "timestamp", "text", "user", "sentiment_label",
-        "sentiment_score")
+    aliases, teams = read_table(spark, tables_dir, "team_aliases"), read_table(spark, tables_dir, "teams")
     path = f"{settings.output}/rows"
-    return StreamJob(rows.writeStream.format("parquet").option("path", path), settings,
-                     lambda: read_written(spark, path, rows.schema))
+    write_rows = _batch_table_sink(path)
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        marked = tracked_team_posts(ops.feed_rows(ops.envelopes(fresh, dedupe=False), as_of), aliases, teams)
+        write_rows(marked.filter(F.col("stream_type") == "all").select(*ALL_TEAMS_COLUMNS), batch_id)
+
+    records = ops.scored_topics(record_stream(spark, tables_dir, settings))
+    return StreamJob(records.writeStream.foreachBatch(SeenRecords(spark, settings).once(write)), settings,
+                     lambda: read_written(spark, path, ", ".join(f"`{name}` {kind}" for name, kind in ALL_TEAMS_COLUMNS.items())).select(*ALL_TEAMS_COLUMNS))
 
 
 def stream_all_teams_feed(spark: SparkSession, tables_dir: str, as_of: datetime | str = REPORT_AS_OF,

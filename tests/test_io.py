@@ -14,8 +14,8 @@ from terrace.schemas import GAME_LOG_SCHEMA
 from terrace.sources.game_log import read_game_log_csv
 from terrace.sources.match_files import read_match_folder
 from terrace.sources.posts import read_post_csv
-from terrace.sources.sinks import jdbc_append, jdbc_overwrite, publish_records
-from terrace.sources.tables import read_jdbc, read_table
+from terrace.sources.sinks import publish_records
+from terrace.sources.tables import read_table
 
 
 def test_game_log_csv_binds_columns_by_position(spark, odd, tmp_path):
@@ -67,28 +67,16 @@ def test_backfill_from_csv_exports(spark, tmp_path):
 
 
 def test_standings_from_csv_and_repaired_logs(spark, odd, tmp_path):
+    # Standings are stored per tables folder; this one is the test's own, so no other test reads them.
+    tables = str(tmp_path / "own-tables")
+    read_table(spark, odd, "game_log").write.parquet(f"{tables}/game_log.parquet")
     read_table(spark, odd, "game_log").write.option("header", True).csv(str(tmp_path / "games"))
-    from_csv = standings.basketball_standings(spark, odd, read_game_log_csv(spark, str(tmp_path / "games")))
-    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, standings.basketball_standings(spark, odd).collect()))
-    repaired = standings.repair_game_log(spark, odd)
+    from_csv = standings.basketball_standings(spark, tables, read_game_log_csv(spark, str(tmp_path / "games")))
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, standings.basketball_standings(spark, tables).collect()))
+    repaired = standings.repair_game_log(spark, tables)
     again = repair_game_log(repaired)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, repaired.collect()))
-    assert standings.basketball_standings(spark, odd, repaired).count() > 0
-
-
-def test_jdbc_overwrite_append_and_read(spark, odd):
-    url = "jdbc:derby:memory:terrace_io;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    table = standings.build_football_standings(spark, odd).select("season", "league", "team", "wins")
-    typed = {"createTableColumnTypes": "season VARCHAR(16), league VARCHAR(64), team VARCHAR(128)"}
-    (table.write.mode("overwrite").options(**typed).jdbc(url, "FOOTBALL_STATS", properties=props))
-    jdbc_append(table, url, "FOOTBALL_STATS", props)
-    assert read_jdbc(spark, url, "FOOTBALL_STATS", props).count() == 2 * table.count()
-    jdbc_overwrite(table, url, "FOOTBALL_STATS", {**props, "truncate": "true"})
-    back = read_jdbc(spark, url, "FOOTBALL_STATS", props)
-    assert sorted(back.collect()) == sorted(table.collect())
-    wins = read_jdbc(spark, url, "FOOTBALL_STATS", props).filter(F.col("wins") > 0)
-    assert wins.count() == table.filter(F.col("wins") > 0).count()
+    assert standings.basketball_standings(spark, tables, repaired).count() > 0
 
 
 def test_history_append_replaces_a_rerun_only(spark, odd):

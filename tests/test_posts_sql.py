@@ -19,6 +19,7 @@ CASES = [
     (posts.dedupe_team_posts, sql.DEDUPE_TEAM_POSTS_SQL),
     (posts.latest_team_posts, sql.LATEST_TEAM_POSTS_SQL),
     (posts.recent_sentiment_mix, sql.RECENT_SENTIMENT_MIX_SQL),
+    (posts.sentiment_mix_after_each_post, sql.SENTIMENT_MIX_AFTER_EACH_POST_SQL),
     (feeds.stream_latest_posts, sql.STREAM_LATEST_POSTS_SQL),
     (feeds.stream_all_teams_feed, sql.STREAM_ALL_TEAMS_FEED_SQL),
     (feeds.live_team_feed, sql.LATEST_TEAM_POSTS_SQL),
