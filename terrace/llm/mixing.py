@@ -39,11 +39,13 @@ def quality_weight(text: Column) -> Column:
     """A weight from 0.25 to 1 for how much a text looks like prose.
 
     It falls with the share of symbols, with that of digits beyond a tenth, and with mean word lengths
-    below 3 or above 12 characters. A text of up to 20 words weighs less the shorter it is.
+    below 3 or above 12 characters. A text of up to 20 words weighs less the shorter it is. Words are counted by
+    the white space between them, which is cheaper than a pattern and near enough here.
     """
     text = F.coalesce(text, F.lit(""))
-    size, words = F.greatest(F.length(text), F.lit(1)), F.greatest(word_count(text), F.lit(1))
+    size = F.greatest(F.length(text), F.lit(1))
     share = lambda characters: 1 - F.length(F.translate(text, characters, "")) / size
+    words = share(" \n\t\r") * size + 1
     mean = size / words
     odd_words = F.greatest(3 - mean, (mean - 12) / 12, F.lit(0.0))
     short = F.greatest(1 - words / 20, F.lit(0.0)) / 2
