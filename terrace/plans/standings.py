@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators import basketball as bb
 from terrace.operators import football as fb
+from terrace.operators.trends import yearly_trends
 from terrace.schemas import GAME_LOG_SCHEMA
 from terrace.session import table_location
 from terrace.sources.sinks import replace_partition, write_version
@@ -175,6 +176,19 @@ def franchise_code_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bb.franchise_code_changes(games)
 
 
+def long_term_team_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which teams of both sports became better or worse over all their seasons, and by how many points of the win
+    rate a year. The basketball archive counts with the game log."""
+    start = F.regexp_extract("season", r"^([0-9]{4})", 1)
+    football = build_football_standings(spark, tables_dir).filter(start != "").select(
+        F.lit("football").alias("sport"), "league", "team", start.cast("int").alias("year"), "wins", "games_played")
+    games = game_log(spark, tables_dir).unionByName(game_log(spark, tables_dir, "game_log_archive"))
+    basketball = bb.team_season_aggregates(games.filter("fran_id is not null")).select(
+        F.lit("basketball").alias("sport"), F.lit("NBA").alias("league"), F.col("fran_id").alias("team"),
+        F.col("year_id").alias("year"), "wins", "games_played")
+    return yearly_trends(football.unionByName(basketball), ["sport", "league", "team"])
+
+
 def basketball_team_season_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bb.team_season_detail(game_log(spark, tables_dir))
 
