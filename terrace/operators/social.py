@@ -276,6 +276,26 @@ def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame,
     return merged.select("canonical_team", F.hll_sketch_estimate("sketch").cast("double").alias("fans_estimate"))
 
 
+def fan_overlap(posts: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """For every two teams with fans in common, in both orders: how many they share, and the share of the first's fans.
+
+    A fan is a distinct non-empty screenname. The teams of a fan are gathered first, so pairs are made within one fan's
+    teams only and summed up before they are shuffled.
+    """
+    fan = F.nullif(F.col("screenname"), F.lit(""))
+    names = resolve_names(posts.select("topic").distinct(), "topic", aliases, teams).select(
+        F.col("topic").alias("its_topic"), "canonical_team")
+    followed = (posts.select("topic", fan.alias("fan")).filter("fan is not null").distinct()
+                .join(names, F.col("topic") == F.col("its_topic"))
+                .groupBy("fan").agg(F.collect_set("canonical_team").alias("teams")))
+    pairs = (followed.select("teams", F.explode("teams").alias("canonical_team"))
+             .select("canonical_team", F.explode("teams").alias("other_team"))
+             .groupBy("canonical_team", "other_team").agg(F.count(F.lit(1)).alias("shared_fans")))
+    fans = pairs.filter("canonical_team = other_team").select(F.col("canonical_team").alias("team"), F.col("shared_fans").alias("fans"))
+    return (pairs.filter("canonical_team != other_team").join(fans, F.col("canonical_team") == F.col("team"))
+            .select("canonical_team", "other_team", "fans", "shared_fans", (F.col("shared_fans") / F.col("fans")).alias("share")))
+
+
 def tracked_team_posts(feed: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
     """Feed rows with their canonical team and stream_type: 'all' for tracked teams, else 'team'."""
     tracked = teams.filter(F.col("tracked")).select(F.col("team").alias("_tracked_team")).distinct()

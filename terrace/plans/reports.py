@@ -136,3 +136,9 @@ def team_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     aliases, teams = _dims(spark, tables_dir)
     return rp.team_overview(teams, football_standings(spark, tables_dir), basketball_standings(spark, tables_dir),
                             team_sentiment_shares(spark, tables_dir), aliases)
+
+
+def fan_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each team's audience also follows another team."""
+    posts = decode_posts(raw_topics(records(spark, tables_dir))).select("topic", "screenname")
+    return social.fan_overlap(posts, *_dims(spark, tables_dir))

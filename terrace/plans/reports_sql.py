@@ -2,7 +2,7 @@
 under their names. Report figures round half to even on the exact value of the double, as number
 formatting does."""
 
-from terrace.plans.posts_sql import RECORD_TEXT, resolve_sql
+from terrace.plans.posts_sql import RAW_POSTS_CTE, RECORD_TEXT, resolve_sql
 from terrace.plans.standings_sql import (FOOTBALL_STANDINGS_CTE, MATCH_FILE_STATUS_CTE, TEAM_SEASON_CTE,
                                          TEAM_SIDES_CTE)
 
@@ -335,3 +335,13 @@ FROM teams t
 LEFT JOIN latest l ON l.canonical_team = t.team AND l.sport = t.sport
 LEFT JOIN shares2 s ON s.canonical_team = t.team
 """
+
+FAN_OVERLAP_SQL = f"""
+WITH {RAW_POSTS_CTE}, resolved AS ({resolve_sql('posts', 'topic')}),
+follows AS (SELECT DISTINCT canonical_team AS team, screenname AS fan FROM resolved WHERE screenname <> ''),
+sizes AS (SELECT team, count(*) AS fans FROM follows GROUP BY team)
+SELECT a.team AS canonical_team, b.team AS other_team, any_value(s.fans) AS fans, count(*) AS shared_fans,
+       count(*) / any_value(s.fans) AS share
+FROM follows a JOIN follows b ON a.fan = b.fan AND a.team <> b.team JOIN sizes s ON s.team = a.team
+GROUP BY a.team, b.team
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.sponsorship_ranking, sql.SPONSORSHIP_RANKING_SQL),
     (reports.team_overview, sql.TEAM_OVERVIEW_SQL),
     (reports.matchday_sentiment, sql.MATCHDAY_SENTIMENT_SQL),
+    (reports.fan_overlap, sql.FAN_OVERLAP_SQL),
 ]
 
 
