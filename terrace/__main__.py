@@ -31,6 +31,8 @@ JOBS = {
     "franchise_code_changes": standings.franchise_code_changes,
     "repair_game_log": standings.repair_game_log,
     "long_term_team_trends": standings.long_term_team_trends,
+    "refresh_football_standings": standings.refresh_football_standings,
+    "team_strength_ratings": standings.team_strength_ratings,
     "best_seasons": standings.best_seasons,
     "basketball_team_season_detail": standings.basketball_team_season_detail,
     "live_posts_with_record": records.live_posts_with_record,

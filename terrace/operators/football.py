@@ -25,6 +25,12 @@ STATUS_IGNORED = "ignored"
 STATUS_CORRUPT = "corrupt"
 STATUS_NO_MATCHES = "no_matches"
 
+TOTALS_KEY = ["season", "league", "league_name", "team"]
+TOTALS = ["games_played", "wins", "draws", "losses", "goals_scored", "goals_conceded"]
+
+# What names one state of a file.
+FILE_STATE = ["path", "modified_at"]
+
 
 def _file_name(path):
     return F.regexp_extract(path, r"([^/]+)$", 1)
@@ -84,17 +90,18 @@ def match_file_status(files: DataFrame) -> DataFrame:
     )
 
 
-def completed_matches(files: DataFrame) -> DataFrame:
+def completed_matches(files: DataFrame, *keep: str) -> DataFrame:
     """One row per completed match entry of every loadable file, with its full-time goals.
 
     A match counts when ``score.ft`` has exactly two non-null elements; extra time and penalties are
     ignored, so a cup tie level after 90 minutes is a draw. Entries listed twice give two rows.
+    ``keep`` names columns of ``files`` to carry along.
     """
     screened = screen_match_files(files).filter(F.col("status") == STATUS_OK)
-    matches = screened.select("season", "league", "league_name",
+    matches = screened.select(*keep, "season", "league", "league_name",
                               F.explode(F.filter("matches", _completed)).alias("m"))
     return matches.select(
-        "season", "league", "league_name",
+        *keep, "season", "league", "league_name",
         F.col("m.round").alias("round"), F.col("m.date").alias("date"), F.col("m.time").alias("time"),
         F.col("m.team1").alias("team1"), F.col("m.team2").alias("team2"),
         F.get(F.col("m.score.ft"), 0).alias("team1_goals"),
@@ -102,8 +109,8 @@ def completed_matches(files: DataFrame) -> DataFrame:
     )
 
 
-def team_match_results(matches: DataFrame) -> DataFrame:
-    """Both sides' view of every completed match: team, opponent, goals and result.
+def team_match_results(matches: DataFrame, *keep: str) -> DataFrame:
+    """Both sides' view of every completed match: team, opponent, goals and result, with the columns ``keep``.
 
     Generated in one pass with ``inline`` over a two-element array, rather than a union that would
     read the matches twice.
@@ -112,13 +119,13 @@ def team_match_results(matches: DataFrame) -> DataFrame:
                     F.col("team1_goals").alias("goals_scored"), F.col("team2_goals").alias("goals_conceded"))
     away = F.struct(F.col("team2").alias("team"), F.col("team1").alias("opponent"),
                     F.col("team2_goals").alias("goals_scored"), F.col("team1_goals").alias("goals_conceded"))
-    sides = matches.select("season", "league", "league_name", "date", F.inline(F.array(home, away)))
+    sides = matches.select(*keep, "season", "league", "league_name", "date", F.inline(F.array(home, away)))
     return sides.withColumn("result", match_result(F.col("goals_scored"), F.col("goals_conceded")))
 
 
-def football_season_totals(sides: DataFrame) -> DataFrame:
-    """Per (season, league, league_name, team): games, wins, draws, losses and goal sums."""
-    return sides.groupBy("season", "league", "league_name", "team").agg(
+def football_season_totals(sides: DataFrame, *keep: str) -> DataFrame:
+    """Per (season, league, league_name, team) and ``keep``: games, wins, draws, losses and goal sums."""
+    return sides.groupBy(*keep, *TOTALS_KEY).agg(
         F.count(F.lit(1)).alias("games_played"),
         F.count_if(F.col("result") == "win").alias("wins"),
         F.count_if(F.col("result") == "draw").alias("draws"),
@@ -129,14 +136,18 @@ def football_season_totals(sides: DataFrame) -> DataFrame:
 
 
 def standings_of_matches(matches: DataFrame) -> DataFrame:
-    """The football season table per league from completed matches, in the stored column order.
+    """The football season table per league from completed matches (see :func:`standings_of_totals`)."""
+    return standings_of_totals(football_season_totals(team_match_results(matches)))
+
+
+def standings_of_totals(totals: DataFrame) -> DataFrame:
+    """The football season table per league from season totals, in the stored column order.
 
     win_percentage = round(100 * wins / games, 2); point_differential is total goals for minus
     against. season_rank ranks within (season, league) by wins, then win_percentage, both
     descending; ties share a rank and leave gaps. League points and goal difference do not rank.
     Without matches the result is empty but keeps its columns and types.
     """
-    totals = football_season_totals(team_match_results(matches))
     by_league = Window.partitionBy("season", "league").orderBy(F.desc("wins"), F.desc("win_percentage"))
     standings = (totals
                  .withColumn("win_percentage", percentage(F.col("wins"), F.col("games_played")))
@@ -152,6 +163,30 @@ def football_standings(files: DataFrame) -> DataFrame:
     return standings_of_matches(completed_matches(files))
 
 
+def file_totals(files: DataFrame) -> DataFrame:
+    """What each file adds to the season totals: a row per file and team.
+
+    A file without completed matches gives one row without totals, so that it is known to have been read.
+    """
+    totals = football_season_totals(team_match_results(completed_matches(files, *FILE_STATE), *FILE_STATE), *FILE_STATE)
+    return files.select(*FILE_STATE).join(totals, FILE_STATE, "left")
+
+
+def refreshed_file_totals(known: DataFrame, files: DataFrame) -> DataFrame:
+    """``known`` file totals brought up to date with ``files``: only new and changed files are parsed.
+
+    What removed files and earlier states of changed files added is taken out.
+    """
+    unread = files.join(known.select(*FILE_STATE).distinct(), FILE_STATE, "left_anti")
+    return known.join(files.select(*FILE_STATE), FILE_STATE, "left_semi").unionByName(file_totals(unread))
+
+
+def standings_of_files(totals: DataFrame) -> DataFrame:
+    """The football season table per league from the totals of all files."""
+    sums = totals.filter("games_played is not null").groupBy(*TOTALS_KEY).agg(*[F.sum(name).alias(name) for name in TOTALS])
+    return standings_of_totals(sums)
+
+
 def union_matches(*frames: DataFrame) -> DataFrame:
     """All rows of frames made from separate sources, by column name; repeated rows stay."""
     return reduce(DataFrame.unionByName, frames)

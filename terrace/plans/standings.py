@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators import basketball as bb
 from terrace.operators import football as fb
+from terrace.operators.ratings import strength_ratings
 from terrace.operators.trends import yearly_trends
 from terrace.schemas import GAME_LOG_SCHEMA
 from terrace.session import table_location
@@ -17,6 +18,7 @@ from terrace.sources.sinks import replace_partition, write_version
 from terrace.sources.tables import latest_version, read_table
 
 FOOTBALL_TABLE = "football_stats"
+FILE_TOTALS_TABLE = "football_file_totals"
 BASKETBALL_TABLE = "nba_stats"
 HISTORY_TABLE = "football_stats_history"
 REPAIRED_LOG = "repaired_game_log"
@@ -86,6 +88,26 @@ def football_standings(spark: SparkSession, tables_dir: str, files: list[DataFra
     return spark.read.parquet(store_football_standings(spark, tables_dir, files))
 
 
+def refresh_football_standings(spark: SparkSession, tables_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Bring the stored football standings up to date with the match files, parsing only those that changed.
+
+    Each file's share of the season totals is stored with the file's ``modified_at``. The next refresh reuses it
+    unless that time differs, and drops it when the file is gone. The result equals :func:`football_standings`.
+    """
+    files = match_files(spark, tables_dir) if files is None else files
+    location = table_location(spark, tables_dir, FILE_TOTALS_TABLE)
+    stored = latest_version(spark, location)
+    totals = fb.refreshed_file_totals(spark.read.parquet(stored), files) if stored else fb.file_totals(files)
+    totals = spark.read.parquet(write_version(totals, location))
+    standings = fb.sort_standings(fb.standings_of_files(totals))
+    return spark.read.parquet(write_version(standings, table_location(spark, tables_dir, FOOTBALL_TABLE)))
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every football team's strength in its league season, by results and by how strong its opponents were."""
+    return strength_ratings(team_match_results(spark, tables_dir))
+
+
 def stored_football_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored football standings; built and stored only if there are none."""
     stored = latest_version(spark, table_location(spark, tables_dir, FOOTBALL_TABLE))
