@@ -38,10 +38,14 @@ JOBS = {
     "live_posts_with_record": records.live_posts_with_record,
     "sentiment_mix_after_each_post": posts.sentiment_mix_after_each_post,
     "fan_overlap": reports.fan_overlap,
+    "suggest_team_aliases": reports.suggest_team_aliases,
     "parse_post_records": posts.parse_post_records,
     "rejected_post_records": posts.rejected_post_records,
     "clean_post_text": posts.clean_post_text,
     "train_sentiment_scorer": posts.train_sentiment_scorer,
+    "calibrate_sentiment_confidence": posts.calibrate_sentiment_confidence,
+    "annotator_reliability": posts.annotator_reliability,
+    "consensus_post_labels": posts.consensus_post_labels,
     "score_posts_sentiment": posts.score_posts_sentiment,
     "score_raw_post_text": posts.score_raw_post_text,
     "sentiment_label_agreement": posts.sentiment_label_agreement,

@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.operators import annotators
 from terrace.operators import posts as ops
 from terrace.operators.aliases import resolve_team_aliases as resolve_topic_names
+from terrace.operators.calibration import Calibration
 from terrace.operators.sentiment import (SCORED_TEXT, SentimentScorer, fit_clean_text_scorer, fit_raw_text_scorer,
                                          held_out, majority_labels, raw_text_input, training_rows)
 from terrace.operators.social import tracked_team_posts as mark_tracked
@@ -26,6 +28,7 @@ REPORT_AS_OF = "2026-12-21T00:00:00Z"
 
 KEY = ops.RECORD_KEY
 CLEAN_TEXT_SCORER, RAW_TEXT_SCORER = "clean_text_scorer", "raw_text_scorer"
+CALIBRATION = "clean_text_scorer_calibration"
 log = logging.getLogger(__name__)
 
 
@@ -77,10 +80,15 @@ def _save_scorer(spark: SparkSession, tables_dir: str, name: str, scorer: Sentim
     return _saved_scorer(spark, tables_dir, name)
 
 
+def _scorer_folder(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    saved = latest_version(spark, table_location(spark, tables_dir, name))
+    return spark.read.parquet(saved).first()["folder"] if saved else None
+
+
 def _saved_scorer(spark: SparkSession, tables_dir: str, name: str) -> SentimentScorer | None:
     """The scorer saved last under a name, or None."""
-    saved = latest_version(spark, table_location(spark, tables_dir, name))
-    return SentimentScorer.load(spark.read.parquet(saved).first()["folder"], SCORED_TEXT) if saved else None
+    folder = _scorer_folder(spark, tables_dir, name)
+    return SentimentScorer.load(folder, SCORED_TEXT) if folder else None
 
 
 def _train_clean_text_scorer(spark: SparkSession, tables_dir: str) -> tuple[SentimentScorer, DataFrame]:
@@ -110,11 +118,53 @@ def train_sentiment_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "predicted_label", "confidence")
 
 
-def score_posts_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw post's cleaned text with a learned sentiment label and its confidence."""
+def saved_calibration(spark: SparkSession, tables_dir: str) -> Calibration | None:
+    """The calibration of the cleaned-text scorer saved last, or None if that scorer has none."""
+    saved = latest_version(spark, table_location(spark, tables_dir, CALIBRATION))
+    found = spark.read.parquet(saved).first() if saved else None
+    current = found and found["scorer"] == _scorer_folder(spark, tables_dir, CLEAN_TEXT_SCORER)
+    return Calibration.load(found["folder"]) if current else None
+
+
+def calibrate_sentiment_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the cleaned-text scorer anew and learn what its confidence is worth; save both.
+
+    Half of the held-out texts ('fit') teach the calibration, the other half ('test') shows how well it does.
+    """
+    half = F.when(F.pmod(F.xxhash64(F.lit(CALIBRATION), "clean_text"), F.lit(2)) == 0, "fit").otherwise("test")
+    rows = train_sentiment_scorer(spark, tables_dir).withColumn("used_for", F.when(F.col("held_out"), half).otherwise("train"))
+    calibration = Calibration.fit(rows.filter("used_for = 'fit'"), "confidence", F.col("predicted_label") == F.col("label"))
+    location = table_location(spark, tables_dir, CALIBRATION)
+    folder = f"{location}-models/{uuid.uuid4().hex}"
+    calibration.save(folder)
+    scorer = _scorer_folder(spark, tables_dir, CLEAN_TEXT_SCORER)
+    write_version(spark.range(1).select(F.lit(folder).alias("folder"), F.lit(scorer).alias("scorer")), location)
+    return saved_calibration(spark, tables_dir).apply(rows, "confidence", "calibrated_confidence").select(
+        *KEY, "label", "used_for", "predicted_label", "confidence", "calibrated_confidence")
+
+
+def annotator_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each human annotator's labels are right, judged by where annotators agree and disagree."""
+    return annotators.annotator_reliability(read_table(spark, tables_dir, "post_labels"), KEY)
+
+
+def consensus_post_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely true label of every labelled post, weighing its annotators by their reliability."""
+    return annotators.consensus_labels(read_table(spark, tables_dir, "post_labels"), KEY)
+
+
+def score_posts_sentiment(spark: SparkSession, tables_dir: str, calibrated: bool = False) -> DataFrame:
+    """Every raw post's cleaned text with a learned sentiment label and its confidence.
+
+    With ``calibrated`` the confidence is the chance that the label is right, as learned by
+    :func:`calibrate_sentiment_confidence`, which runs first if the scorer has no calibration yet.
+    """
+    if calibrated and saved_calibration(spark, tables_dir) is None:
+        calibrate_sentiment_confidence(spark, tables_dir)
     scorer = clean_text_scorer(spark, tables_dir)
     posts = ops.clean_posts(parse_post_records(spark, tables_dir)).select(*KEY, "text", "clean_text")
-    return scorer.score(posts, F.col("clean_text"), "sentiment_label", "sentiment_score")
+    scored = scorer.score(posts, F.col("clean_text"), "sentiment_label", "sentiment_score")
+    return saved_calibration(spark, tables_dir).apply(scored, "sentiment_score", "sentiment_score") if calibrated else scored
 
 
 def score_raw_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,14 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.operators import alias_suggestions
 from terrace.operators import reports as rp
 from terrace.operators import social
+from terrace.operators.aliases import topic_team_names
 from terrace.operators.posts import decode_posts, raw_topics
 from terrace.operators.posts import envelopes
 from terrace.plans.posts import REPORT_AS_OF, records
 from terrace.plans.standings import stored_basketball_standings as basketball_standings
 from terrace.plans.standings import stored_football_standings as football_standings
-from terrace.plans.standings import team_match_results
+from terrace.plans.standings import game_log, team_match_results
 from terrace.sources.tables import read_table
 
 
@@ -142,3 +144,11 @@ def fan_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each team's audience also follows another team."""
     posts = decode_posts(raw_topics(records(spark, tables_dir))).select("topic", "screenname")
     return social.fan_overlap(posts, *_dims(spark, tables_dir))
+
+
+def suggest_team_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical teams that the unresolved names of topics, football teams and basketball franchises may stand for."""
+    log = records(spark, tables_dir)
+    names = (topic_team_names(log).union(team_match_results(spark, tables_dir).select("team"))
+             .union(game_log(spark, tables_dir).select("fran_id")))
+    return alias_suggestions.suggest_team_aliases(names, log, *_dims(spark, tables_dir))
