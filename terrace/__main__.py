@@ -38,6 +38,7 @@ JOBS = {
     "live_posts_with_record": records.live_posts_with_record,
     "sentiment_mix_after_each_post": posts.sentiment_mix_after_each_post,
     "fan_overlap": reports.fan_overlap,
+    "explain_sentiment_spikes": reports.explain_sentiment_spikes,
     "suggest_team_aliases": reports.suggest_team_aliases,
     "parse_post_records": posts.parse_post_records,
     "rejected_post_records": posts.rejected_post_records,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.json import json_string, parse_json
 from terrace.functions.metrics import whole_share
+from terrace.functions.text import clean_text
 from terrace.functions.time import at_literal, calendar_date, day_start, utc_day, week_start_day
 from terrace.operators.aliases import resolve_names
 from terrace.session import checkpoint_root
@@ -262,6 +263,35 @@ def negative_spikes(daily: DataFrame, min_posts: int = 10, factor: float = 2) ->
                 "base_total")
 
 
+def spike_words(spikes: DataFrame, envelopes: DataFrame, aliases: DataFrame, teams: DataFrame, n: int = 5) -> DataFrame:
+    """For each of the ``spikes`` (see :func:`negative_spikes`), the ``n`` words that set its negative posts apart.
+
+    A word counts once per post. Its rise is its share of the day's negative posts less its share of those of the week
+    before; words without a rise are left out, and of equal ones those in more posts, then the smaller ones come first.
+    ``envelopes`` may hold redelivered copies.
+    """
+    days = spikes.select("canonical_team", "day", "negative", "base_negative", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("before"))
+    doc = F.col("doc")
+    words = F.array_distinct(F.filter(F.split(clean_text(json_string(doc, "$.text")), r"\s+"), lambda word: word != ""))
+    negative = envelopes.filter(json_string(doc, "$.sentiment_label") == "negative").select(
+        "topic", "original_topic", "partition", "offset", words.alias("words"),
+        F.date_from_unix_date(utc_day(F.timestamp_millis(F.col("timestamp")))).alias("posted"))
+    counted = (resolve_names(negative, "topic", aliases, teams)
+               .join(days.withColumn("posted", F.date_sub("day", F.col("before"))), ["canonical_team", "posted"])
+               .select("canonical_team", "day", "negative", "base_negative", "before", "original_topic", "partition", "offset", "words").distinct()
+               .select("canonical_team", "day", "negative", "base_negative", "before", F.explode("words").alias("word"))
+               .groupBy("canonical_team", "day", "negative", "base_negative", "word")
+               .agg(F.count_if(F.col("before") == 0).alias("posts"), F.count_if(F.col("before") > 0).alias("base_posts")))
+    # Within a spike the shares have the same denominators, so whole numbers put the words in their exact order.
+    exact = F.when(F.col("base_negative") == 0, F.col("posts")).otherwise(
+        F.col("posts") * F.col("base_negative") - F.col("base_posts") * F.col("negative"))
+    greatest_first = Window.partitionBy("canonical_team", "day").orderBy(F.desc("exact"), F.desc("posts"), "word")
+    ranked = counted.withColumn("exact", exact).filter("exact > 0").withColumn("position", F.row_number().over(greatest_first))
+    base_share = F.coalesce(F.try_divide("base_posts", "base_negative"), F.lit(0.0))
+    return ranked.filter(F.col("position") <= n).select(
+        "canonical_team", "day", "position", "word", "posts", "base_posts", (F.col("posts") / F.col("negative") - base_share).alias("rise"))
+
+
 def approx_distinct_fans(posts: DataFrame, aliases: DataFrame, teams: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-empty screennames per canonical team.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.operators import alias_suggestions
 from terrace.operators import reports as rp
@@ -146,6 +147,17 @@ def fan_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.fan_overlap(posts, *_dims(spark, tables_dir))
 
 
+def explain_sentiment_spikes(spark: SparkSession, tables_dir: str, min_posts: int = 10, factor: float = 2) -> DataFrame:
+    """The words that set the negative posts of each sentiment spike apart from those of the week before.
+
+    The spikes are those that :func:`terrace.streaming.counts.stream_sentiment_spikes` ends with.
+    """
+    posts, dims = envelopes(records(spark, tables_dir), dedupe=False), _dims(spark, tables_dir)
+    total = sum(F.col(label) for label in social.LABEL_COUNTS)
+    spikes = social.negative_spikes(social.daily_counts(posts, *dims).withColumn("total", total), min_posts, factor)
+    return social.spike_words(spikes, posts, *dims)
+
+
 def suggest_team_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical teams that the unresolved names of topics, football teams and basketball franchises may stand for."""
     log = records(spark, tables_dir)
