@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 
 from terrace.functions.text import strip_scored_prefix
 from terrace.operators.aliases import resolve_names
-from terrace.operators.posts import RECORD_KEY
 
 # One difference is allowed for this many characters of the shorter text. No piece is then longer than this.
 CHARS_PER_DIFFERENCE = 5
@@ -73,8 +72,9 @@ def suggest_team_aliases(names: DataFrame, records: DataFrame, aliases: DataFram
              .groupBy("name", "canonical_team").agg(F.min("distance").alias("distance")))
     best_first = Window.partitionBy("name").orderBy("distance", "canonical_team")
     suggestions = found.withColumn("position", F.row_number().over(best_first))
-    counts = (records.select(*RECORD_KEY, strip_scored_prefix(F.col("topic")).alias("name"))
-              .join(found.select("name").distinct(), "name", "left_semi").distinct()
-              .groupBy("name").agg(F.count(F.lit(1)).alias("records")))
+    # A bit for each offset: copies count once, and a busy topic is summed up before it is shuffled.
+    seen = (records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("offsets"))
+            .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("records")))
+    counts = seen.groupBy(strip_scored_prefix(F.col("topic")).alias("name")).agg(F.sum("records").alias("records"))
     return suggestions.join(counts, "name", "left").select(
         "name", "canonical_team", "distance", "position", F.coalesce("records", F.lit(0).cast("bigint")).alias("records"))
