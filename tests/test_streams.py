@@ -11,7 +11,7 @@ from terrace.operators import posts as ops
 from terrace.plans import posts, reports
 from terrace.streaming import counts, feeds, scoring
 from terrace.plans.reports_sql import SENTIMENT_SPIKES_SQL
-from terrace.streaming.common import Snapshots
+from terrace.streaming.common import Snapshots, StreamSettings
 from tests.oracle import assert_matches_sql, spark_rows
 from tests.streams import land, run_in_two_rounds, settings_for
 
@@ -131,6 +131,32 @@ def test_score_stream_scores_every_record_once(spark, sf001):
               batch.select(*key, "clean_text", "sentiment_label", "sentiment_score"))
 
 
+def write_posts(spark, tables_dir, topic):
+    """A log of 40 posts and their labels, made up for the test; the log is a folder of several files."""
+    spark.range(40).selectExpr(
+        f"'{topic}' AS topic", "0 AS partition", "id AS offset", "timestamp'2026-09-01 12:00:00' AS timestamp",
+        "CAST(NULL AS binary) AS key",
+        "encode(to_json(struct(concat(IF(id % 2 = 0, 'great', 'awful'), ' match ', id) AS text)), 'UTF-8') AS value",
+    ).repartition(3).write.parquet(f"{tables_dir}/post_records.parquet")
+    spark.range(40).selectExpr(
+        f"'{topic}' AS topic", "0 AS partition", "id AS offset", "'ann' AS annotator", "IF(id % 2 = 0, 'positive', 'negative') AS label",
+        "timestamp'2026-09-02 12:00:00' AS labelled_at").write.parquet(f"{tables_dir}/post_labels.parquet")
+
+
+def test_score_stream_reads_a_log_of_several_files(spark, tmp_path):
+    write_posts(spark, tmp_path, "Lions")
+    scored = scoring.score_post_stream(spark, str(tmp_path))
+    assert sorted(r.offset for r in scored.collect()) == list(range(40))
+
+
+def test_score_stream_without_raw_posts_gives_no_rows(spark, tmp_path):
+    write_posts(spark, f"{tmp_path}/tables", "Lions")
+    write_posts(spark, f"{tmp_path}/scored", "cleaned_Lions")
+    settings = StreamSettings(source=f"{tmp_path}/scored")
+    scored = scoring.score_post_stream(spark, f"{tmp_path}/tables", settings)
+    assert scored.columns == list(scoring.SCORED_COLUMNS) and scored.count() == 0
+
+
 @pytest.mark.parametrize("stream_job,batch_job", [
     (counts.live_sentiment_counts, reports.team_sentiment_shares),
     (counts.stream_weekly_mentions, reports.weekly_mentions),
