live_posts_with_record: build daily tables in one pass, decode posts once

Symptom: each start of the feed read the game log and the match files three times, and each micro-batch parsed its posts three times.
Evidence: over 0.07 GB the event log showed three scans of each results table, joined with itself to fill days on which a team did not play, and two extra parses only to learn the days of the posts.
Fix: a record now holds until the number of the team's next match day, found by a window over one scan; team names of both sports are resolved together; the days of the posts come from the log's timestamps.
Effect: at 1 GB of input CPU 948 -> 671 s, shuffle 0.75 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.97 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 638 -> 185 MB; at 6 GB of input CPU 2996 -> 1833 s, shuffle 4.57 -> 3.26 GB, spill 0.09 -> 0.00 GB, read 29.74 -> 29.82 GB, longest task 60 -> 16 s, peak JVM execution memory of a task 1799 -> 403 MB; with hot keys, at 1 GB of input CPU 942 -> 730 s, shuffle 0.75 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 638 -> 185 MB.

@@ -42,26 +42,33 @@ def basketball_results(games: DataFrame) -> DataFrame:
 def tables_by_day(results: DataFrame, rank: Column) -> DataFrame:
     """Every team's record and rank after each day on which its league played, from the team's first match on.
 
-    ``rank`` is an expression over a league's table of one day (columns ``win_percentage`` and those of the results).
+    ``rank`` is an expression over a league's table of one day: rows of the same ``season``, ``league`` and ``day_number``,
+    with ``win_percentage`` and the columns of the results. Days are numbered back from the league's last one, so a record
+    holds from its own day's number down to just above that of the team's next match. Where the season or the league has no
+    name, it holds on the day of the match only.
     """
     daily = results.filter("day is not null").groupBy(*TEAM_SEASON, "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in RESULTS])
-    teams = daily.groupBy(*TEAM_SEASON).agg(F.min("day").alias("first"))
-    idle = (teams.join(daily.select("season", "league", "day").distinct(), ["season", "league"]).filter("day >= first")
-            .select(*TEAM_SEASON, "day", *[F.lit(0).cast("bigint").alias(c) for c in RESULTS]))
     so_far = Window.partitionBy(*TEAM_SEASON).orderBy("day")
-    days = daily.unionByName(idle).groupBy(*TEAM_SEASON, "day").agg(*[F.sum(c).alias(c) for c in RESULTS])
-    records = days.withColumns({c: F.sum(c).over(so_far) for c in RESULTS})
-    return (records.withColumn("win_percentage", percentage(F.col("wins"), F.col("games_played")))
-            .withColumn("season_rank", rank))
+    records = (daily.withColumn("played", F.dense_rank().over(Window.partitionBy("season", "league").orderBy(F.desc("day"))))
+               .withColumns({c: F.sum(c).over(so_far) for c in RESULTS} | {"next": F.lead("played", 1, 0).over(so_far)})
+               .withColumn("win_percentage", percentage(F.col("wins"), F.col("games_played"))))
+    named = F.col("season").isNotNull() & F.col("league").isNotNull()
+    holds = F.when(named, F.sequence(F.col("next") + 1, F.col("played"))).otherwise(F.array("played"))
+    # A table of one day is small, however many teams and days a season has.
+    tables = records.withColumn("day_number", F.explode(holds)).repartition("season", "day_number")
+    own_day = F.when(F.col("day_number") == F.col("played"), F.col("day"))
+    return (tables.withColumn("season_rank", rank)
+            .withColumn("day", F.max(own_day).over(Window.partitionBy("season", "league", "day_number")))
+            .select(*TEAM_SEASON, "day", *RESULTS, "win_percentage", "season_rank"))
 
 
 def football_tables_by_day(sides: DataFrame) -> DataFrame:
-    table = Window.partitionBy("season", "league", "day").orderBy(F.desc("wins"), F.desc("win_percentage"))
+    table = Window.partitionBy("season", "league", "day_number").orderBy(F.desc("wins"), F.desc("win_percentage"))
     return tables_by_day(football_results(sides), F.rank().over(table))
 
 
 def basketball_tables_by_day(games: DataFrame) -> DataFrame:
-    table = Window.partitionBy("season", "day").orderBy(
+    table = Window.partitionBy("season", "league", "day_number").orderBy(
         F.desc_nulls_last("win_percentage"), F.asc_nulls_first("team"), F.asc_nulls_first("franchise"))
     return tables_by_day(basketball_results(games), F.row_number().over(table))
 
@@ -72,8 +79,9 @@ def records_by_span(football: DataFrame, basketball: DataFrame, aliases: DataFra
     Of several tables that know a team the greatest season counts, then the smaller league and the smaller name.
     ``until`` is null for a team's last record. Teams count in their own sport only.
     """
-    named = resolve_names(football, "team", aliases, teams).withColumn("table_sport", F.lit("football")).unionByName(
-        resolve_names(basketball, "franchise", aliases, teams).withColumn("table_sport", F.lit("basketball")))
+    tables = football.withColumns({"table_sport": F.lit("football"), "known_as": F.col("team")}).unionByName(
+        basketball.withColumns({"table_sport": F.lit("basketball"), "known_as": F.col("franchise")}))
+    named = resolve_names(tables, "known_as", aliases, teams)
     known = named.join(teams.select(F.col("team").alias("known_team"), F.col("sport").alias("known_sport")),
                        (F.col("canonical_team") == F.col("known_team")) & (F.col("table_sport") == F.col("known_sport")))
     in_time = Window.partitionBy("canonical_team").orderBy("day")
@@ -84,12 +92,13 @@ def records_by_span(football: DataFrame, basketball: DataFrame, aliases: DataFra
     return chosen.select("canonical_team", F.col("day").alias("after"), F.lead("day").over(in_time).alias("until"), *RECORD_COLUMNS)
 
 
-def with_record(posts: DataFrame, spans: DataFrame) -> DataFrame:
+def with_record(posts: DataFrame, spans: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """``posts`` (with ``canonical_team`` and ``day``) beside the record their team had before that day; null if none.
 
-    Records are first spread over the days that the posts take, so that the join is one on team and day.
+    Records are first spread over the days that the posts take, so that the join is one on team and day. ``days`` (column
+    ``day``, repeats allowed) has all of these days; where they are known from the log, posts are not decoded to find them.
     """
-    days = posts.select(F.col("day").alias("on")).distinct()
+    days = (posts if days is None else days).select(F.col("day").alias("on")).distinct()
     first, last = days.agg(F.min("on"), F.max("on")).first()
     near = spans.filter((F.col("after") < F.lit(last)) & (F.col("until").isNull() | (F.col("until") >= F.lit(first))))
     start = F.greatest(F.date_add("after", 1), F.lit(first))

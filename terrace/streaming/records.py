@@ -39,7 +39,8 @@ def build_live_posts_with_record(spark: SparkSession, tables_dir: str, settings:
     def write(fresh: DataFrame, batch_id: int) -> None:
         feed = ops.feed_rows(ops.envelopes(fresh, dedupe=False), REPORT_AS_OF).withColumn("day", utc_date(F.col("timestamp")))
         named = resolve_names(feed, "team", aliases, teams).join(sports, F.col("canonical_team") == F.col("sports_team"), "left")
-        rows = with_record(named, spans).select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        days = fresh.select(utc_date(F.timestamp_millis(F.unix_millis("timestamp"))).alias("day"))  # as feed rows have it
+        rows = with_record(named, spans, days).select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         replace_partitions(rows, path, ["batch_id"])
 
     records = ops.scored_topics(record_stream(spark, tables_dir, settings))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from terrace.functions.json import object_fields, parse_json
@@ -108,6 +109,43 @@ def test_a_post_sees_only_what_was_played_before_its_day(spark):
     assert all(found["C", d] == none for d in days)
 
 
+def test_tables_by_day_equal_a_loop_and_read_the_results_once(spark):
+    """Made-up results, also of a season, a league and a team without a name."""
+    seasons = [("s1", "x"), ("s1", "y"), ("s2", "x"), (None, "x"), ("s1", None)]
+    rows = [(season, league, "L", team, team, None if k % 17 == 0 else date(2020, 1, 1) + timedelta(days=k * k % 23), 1, k % 3 // 2, 0, 1 - k % 3 // 2)
+            for k in range(160) for season, league in [seasons[k % 5]] for team in [("A", "B", "C", None)[k * 7 % 11 % 4]]]
+    columns = ["season", "league", "league_name", "team", "franchise", "day", "games_played", "wins", "draws", "losses"]
+    results = spark.createDataFrame(rows, "season string, league string, league_name string, team string, franchise string, day date, "
+                                          "games_played int, wins int, draws int, losses int")
+    expected = {}
+    for season, league in seasons:
+        own = [r for r in rows if r[:2] == (season, league) and r[5]]
+        for day in {r[5] for r in own}:
+            played = {r[3] for r in own if (r[5] <= day if season and league else r[5] == day)}
+            table = {team: [sum(r[k] for r in own if r[3] == team and r[5] <= day) for k in range(6, 10)] for team in played}
+            for team, sums in table.items():
+                expected[season, league, team, day] = (*sums, 1 + sum(other[1] > sums[1] for other in table.values()))
+    by_wins = F.rank().over(Window.partitionBy("season", "league", "day_number").orderBy(F.desc("wins")))
+    tables = records.tables_by_day(results, by_wins)
+    found = [tuple(r) for r in tables.select("season", "league", "team", "day", *columns[6:], "season_rank").collect()]
+    assert len(found) == len(expected) and {r[:4]: r[4:] for r in found} == expected
+    assert tables._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_records_are_found_without_decoding_the_posts_first(spark):
+    """The day of a post can't be computed here, so looking at the posts for their days would fail."""
+    spans = spark.createDataFrame([("A", date(2020, 1, 1), None, "s", "x", 1, 1, 0, 0, 100.0, 1)],
+                                  "canonical_team string, after date, until date, season string, league string, games_played long, "
+                                  "wins long, draws long, losses long, win_percentage double, season_rank int")
+    days = spark.createDataFrame([(date(2020, 1, 1),), (date(2020, 1, 3),), (date(2020, 1, 3),), (None,)], "day date")
+    posts = days.distinct().withColumn("canonical_team", F.lit("A"))
+    undecoded = spark.range(5).select(F.lit("A").alias("canonical_team"), F.raise_error(F.col("id").cast("string")).cast("date").alias("day"))
+    plan = records.with_record(undecoded, spans, days)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 5") == 1
+    found = {r.day: r.wins for r in records.with_record(posts, spans, days).collect()}
+    assert found == {date(2020, 1, 1): None, date(2020, 1, 3): 1, None: None}
+
+
 def test_posts_with_record_after_a_restart(spark, sf001, tmp_path):
     resumed = run_in_two_rounds(spark, live_posts_with_record, sf001, str(tmp_path))
     key = ["team", "partition", "offset", "user", "text", "sentiment_label"]
