op10_mixing: count the words and symbols of a text by runs of characters

Symptom: working out how many words a document has and how much it looks like prose took nearly all the time of a mix.
Evidence: over 0.51 GB, 105 of 108 JVM CPU seconds were in the stage that reads the texts; it made a string of every character three times (translate) and of every word once (regexp_count).
Fix: regexp_replace removes whole runs of symbols, digits or spaces, and a text is split at its words to count them; counts and weights are equal to the last bit.
Effect: at 0.6 GB of input CPU 401 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1953 -> 1345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 246 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,9 +20,10 @@ from terrace.llm.common import free_names, lookup, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Characters that prose rarely holds; their share lowers a document's weight.
-SYMBOLS = "#$%&*|<>{}[]\\^~_=+@!"
-DIGITS = "0123456789"
+# Runs of characters that prose rarely holds; their share lowers a document's weight.
+SYMBOLS = r"[#$%&*|<>{}\[\]\\^~_=+@!]+"
+DIGITS = r"[0-9]+"
+SPACES = r"[ \n\t\r]+"
 LEAST_WEIGHT = 0.25
 
 # An interval of keys is cut into SLICES parts, STEPS times: a slice of the last step spans 2 ** -32
@@ -31,8 +32,8 @@ SLICES, STEPS = 256, 4
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """Words of a text; 0 for null. A text split at its words has one part more than words."""
+    return F.coalesce(F.size(F.split(text, WORD, -1)) - 1, F.lit(0)).cast("long")
 
 
 def quality_weight(text: Column) -> Column:
@@ -44,8 +45,8 @@ def quality_weight(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
-    share = lambda characters: 1 - F.length(F.translate(text, characters, "")) / size
-    words = share(" \n\t\r") * size + 1
+    share = lambda runs: 1 - F.length(F.regexp_replace(text, runs, "")) / size
+    words = share(SPACES) * size + 1
     mean = size / words
     odd_words = F.greatest(3 - mean, (mean - 12) / 12, F.lit(0.0))
     short = F.greatest(1 - words / 20, F.lit(0.0)) / 2

@@ -423,6 +423,26 @@ def test_license_alignment_equals_brute_force():
             assert [f[2] for f in found] == [matched]
 
 
+def test_words_and_weight_of_a_text_equal_plain_python(spark):
+    """Made-up texts. They are searched for runs of characters: no text is taken apart into its characters or words."""
+    def expected(text):
+        text = text or ""
+        size = max(len(text), 1)
+        share = lambda characters: 1 - sum(c not in characters for c in text) / size
+        words = share(" \n\t\r") * size + 1
+        odd_words = max(3 - size / words, (size / words - 12) / 12, 0.0)
+        weight = 1 - 5 * share("#$%&*|<>{}[]\\^~_=+@!") - max(share("0123456789") - 0.1, 0.0) - odd_words - max(1 - words / 20, 0.0) / 2
+        return len(re.findall(r"[^ \t-\r]+", text)), max(0.25, weight)
+
+    texts = [None, "", " ", "\n\t", "word", " two words\n", "a\x0bb\x0cc\r\nd", "no\u00a0break \U0001f600 \u0967\u0968 \x00", "#$%&*|<>{}[]\\^~_=+@! x",
+             "1234567890 " * 9, "The mean word of this text is as long as in prose. " * 3, "[draft] the price was 12 dollars, or 10% less than in 1999 ^_^ " * 4]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    counted = frame.select("id", mixing.word_count(F.col("text")), mixing.quality_weight(F.col("text")))
+    assert {row[0]: tuple(row)[1:] for row in counted.collect()} == dict(enumerate(map(expected, texts)))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan and "regexp_extract_all(" not in plan
+
+
 def test_mixing_takes_the_callers_quality(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
     good = F.col("doc_id") % 2 == 0
